@@ -2,34 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.session import materialize
+from stayscope.operators.ranking import global_positions
 
 
 def dense_ids(keys: DataFrame, key: str, id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """Give each distinct non-NULL ``key`` an id 0, 1, 2, ... in ascending key order.
 
-    The keys are range-partitioned and sorted within partitions, each row
-    takes its position inside its partition, and partition offsets come from
-    a prefix sum over the (few) partition counts. The id of a key is the
-    number of smaller keys, so it does not depend on the number of partitions
-    or on the sample the range bounds were drawn from. The positioned table is
-    checkpointed once so that the counts and the rows agree.
+    The id of a key is the number of smaller keys, so it does not depend on
+    the number of partitions, the row order or the sample the range bounds
+    were drawn from.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.select(key).where(F.col(key).isNotNull())
-              .repartitionByRange(n, F.col(key).asc()).sortWithinPartitions(key))
-    positioned = materialize(ranged.select(
-        key,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid")))
-    counts = positioned.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (positioned.join(F.broadcast(offsets), "_part")
-            .select(key, (F.col("_offset") + local).alias(id_col)))
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    ranked = global_positions(distinct, [F.col(key).asc()], "_pos", partitions)
+    return ranked.select(key, (F.col("_pos") - 1).alias(id_col))
