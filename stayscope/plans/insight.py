@@ -413,3 +413,6 @@ LOOKUP_HOTEL_SQL = (
     "SELECT p.pick_id, c.hotel_id, c.hotel_name FROM hotel_picks p JOIN cat c ON p.hotel_id = c.hotel_id "
     "UNION ALL SELECT p.pick_id, n.hotel_id, n.hotel_name FROM hotel_picks p JOIN n ON p.hotel_name = n.hotel_name "
     "WHERE p.hotel_id IS NULL")
+STREAM_MONTHLY_VOLUME_SQL = (
+    f"WITH {HOTEL_REVIEWS_CTE} SELECT hotel_id, last_day(review_day) AS month, count(*) AS review_count "
+    "FROM hr WHERE review_day IS NOT NULL GROUP BY ALL")

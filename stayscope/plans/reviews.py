@@ -196,3 +196,6 @@ REVIEWER_ACTIVITY_SQL = (
     f"WITH {CURRENT_CTE} SELECT pseudo_user_id, count(*) AS review_count, count(DISTINCT hotel_id) AS hotel_count, "
     "avg(score_value) AS avg_score, min(review_day) AS first_review_day, max(review_day) AS last_review_day "
     "FROM cur WHERE reviewer_name IS NOT NULL GROUP BY pseudo_user_id")
+UPSERT_REVIEWS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC) "
+    "AS rn FROM hotel_comments) WHERE rn = 1")

@@ -18,14 +18,15 @@ from stayscope.functions.text import clean_title, pseudo_user
 RAW_COLUMNS = [f.name for f in schemas.HOTEL_COMMENTS.fields]
 
 
-def latest_crawl(raw: DataFrame, key: str = "review_id", order: str = "crawled_at") -> DataFrame:
+def latest_crawl(raw: DataFrame, key: str | list[str] = "review_id", order: str = "crawled_at") -> DataFrame:
     """Keep, for each ``key``, its row with the greatest ``order`` value.
 
     Rows equal in key and crawl time are copies, so the pick among them does
     not matter. One shuffle by key; review ids are near-unique, so there is no
     hot key here.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return (raw.withColumn("_latest", F.row_number().over(w))
             .where(F.col("_latest") == 1).drop("_latest"))
 
