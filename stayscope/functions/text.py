@@ -26,30 +26,24 @@ TITLE_QUOTES = '"“”'
 
 @functools.lru_cache(maxsize=1)
 def nfc_sensitive_class() -> str:
-    """A regex class of every character that NFC composition can change.
+    """A short regex class covering every character that NFC composition can change.
 
-    Built from the Unicode database: combining marks, characters that are not
-    NFC on their own (singletons such as the Ohm sign) and the conjoining
-    Hangul vowel and trailing jamo.
+    Built from the Unicode database: combining marks (one category test) plus
+    the code points that are not NFC on their own or conjoin (singletons such
+    as the Ohm sign, Hangul jamo), merged into a few coarse ranges. A false
+    positive only sends an already-NFC value through the normaliser.
     """
-    points = []
-    for cp in range(0x80, 0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        if (unicodedata.combining(ch) or not unicodedata.is_normalized("NFC", ch)
-                or 0x1160 <= cp <= 0x11FF):
-            points.append(cp)
-    ranges = []
-    start = prev = points[0]
-    for cp in points[1:]:
-        if cp != prev + 1:
-            ranges.append((start, prev))
-            start = cp
-        prev = cp
-    ranges.append((start, prev))
-    parts = [f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges]
-    return r"[\p{M}" + "".join(parts) + "]"
+    points = [cp for cp in range(0x80, 0x110000)
+              if not 0xD800 <= cp <= 0xDFFF and not unicodedata.combining(chr(cp))
+              and (not unicodedata.is_normalized("NFC", chr(cp)) or 0x1160 <= cp <= 0x11FF)]
+    ranges: list[list[int]] = []
+    for cp in points:
+        if ranges and cp - ranges[-1][1] <= 0x400:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    parts = "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return r"[\p{M}" + parts + "]"
 
 
 @F.pandas_udf(StringType())

@@ -100,3 +100,79 @@ def top_k(left: DataFrame, right: DataFrame, owners: DataFrame, candidates: Data
         ranked = ranked.join(limits, keys + [owner]).where(F.col("rank") <= F.col(per_owner_k))
     return ranked
 
+
+
+# ---------------------------------------------------------------------------
+# Approximate nearest neighbours for catalogues too large for all pairs.
+
+SIGNATURE_BITS = 64
+
+
+def simhash(postings: DataFrame, key: str, seed: int = 17) -> DataFrame:
+    """64-bit random-hyperplane signature of each vector: (key, signature).
+
+    Bit b is the sign of the vector's projection on a pseudo-random +-1
+    hyperplane derived from a hash of (term, b); vectors at a small angle agree
+    on most bits. One aggregation per (vector, bit), then per vector.
+    """
+    bits = postings.select(key, "term", "weight",
+                           F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_BITS - 1))).alias("_bit"))
+    sign = F.when(F.pmod(F.xxhash64(F.col("term"), F.col("_bit"), F.lit(seed)), F.lit(2)) == 0,
+                  F.lit(1.0)).otherwise(F.lit(-1.0))
+    proj = bits.groupBy(key, "_bit").agg(F.sum(F.col("weight") * sign).alias("_p"))
+    return proj.groupBy(key).agg(
+        F.sum(F.when(F.col("_p") > 0, F.expr("shiftleft(1L, _bit)"))
+              .otherwise(F.lit(0).cast("long"))).alias("signature"))
+
+
+def _rotate(sig: Column, r: int) -> Column:
+    if r == 0:
+        return sig
+    return F.shiftleft(sig, r).bitwiseOR(F.shiftrightunsigned(sig, SIGNATURE_BITS - r))
+
+
+def sorted_neighbour_candidates(signatures: DataFrame, key: str, orderings: int, window: int) -> DataFrame:
+    """Candidate pairs: items within ``window`` places in any of ``orderings`` signature sorts.
+
+    Each ordering rotates the signature so a different block of bits leads
+    the sort; items sharing a long leading block sit close together. Every
+    item gets at most 2 * window * orderings candidates, however many items
+    share a signature, so no group is ever expanded into all its pairs. The
+    sorts are one global range-partitioned sort over (ordering, key).
+    """
+    from stayscope.operators.ranking import global_positions
+
+    step = SIGNATURE_BITS // orderings
+    keyed = signatures.select(key, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("l"), _rotate(F.col("signature"), i * step).alias("k"))
+        for i in range(orderings)])).alias("_o")).select(key, "_o.l", "_o.k")
+    placed = global_positions(keyed, [F.col("l"), F.col("k"), F.col(key)], "pos")
+    later = placed.select("l", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_off"),
+                          F.col("pos"), F.col(key).alias("_other"))
+    later = later.select("l", (F.col("pos") + F.col("_off")).alias("pos"), "_other")
+    pairs = placed.join(later, ["l", "pos"]).select(F.col(key).alias("_a"), F.col("_other").alias("_b"))
+    both = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+    return both.where(F.col("_a") != F.col("_b")).distinct()
+
+
+def approx_top_k(postings: DataFrame, items: DataFrame, key: str, item: str, k: int,
+                 orderings: int = 16, window: int = 32) -> DataFrame:
+    """Approximate k most similar other items, each with its exact cosine.
+
+    Candidates come from sorted signature neighbourhoods; every candidate pair
+    is rescored exactly from the postings (pairs without a shared term score
+    0), then ranked by rounded similarity and id.
+    """
+    sigs = simhash(postings, key)
+    all_items = items.select(key).join(sigs, key, "left").fillna(0, ["signature"])
+    cand = sorted_neighbour_candidates(all_items, key, orderings, window)
+    lhs = postings.select(F.col(key).alias("_a"), "term", F.col("weight").alias("_wa"))
+    rhs = postings.select(F.col(key).alias("_b"), "term", F.col("weight").alias("_wb"))
+    scored = (cand.join(lhs, "_a").join(rhs, ["_b", "term"])
+              .select("_a", "_b", (F.col("_wa") * F.col("_wb")).alias("value")))
+    zeros = cand.select("_a", "_b", F.lit(0.0).alias("value"))
+    sims = (scored.unionByName(zeros).groupBy("_a", "_b").agg(F.sum("value").alias("similarity")))
+    w = Window.partitionBy("_a").orderBy(rank_key(F.col("similarity")).desc(), F.col("_b"))
+    ranked = sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(F.col("_a").alias(key), F.col("rank").cast("int").alias("rank"),
+                         F.col("_b").alias(item), "similarity")

@@ -35,11 +35,22 @@ def idf_log2(df: Column, n: Column) -> Column:
 IDF = {"smooth": idf_smooth, "log2": idf_log2}
 
 
+def explode_tokens(df: DataFrame, keys: list[str], tokens: str = "tokens", name: str = "term") -> DataFrame:
+    """One row per token occurrence.
+
+    ``explode_outer`` plus a NULL filter on the output: a plain ``explode``
+    makes the optimizer infer a non-empty-array filter and push it below the
+    tokenizer, which then runs twice.
+    """
+    return (df.select(*keys, F.explode_outer(tokens).alias(name))
+            .where(F.col(name).isNotNull()))
+
+
 def term_counts(docs: DataFrame, doc: str, tokens: str = "tokens",
                 corpus: list[str] | None = None) -> DataFrame:
     """Raw count of each term in each document: (corpus..., doc, term, tf)."""
     keys = list(corpus or []) + [doc]
-    return (docs.select(*keys, F.explode(tokens).alias("term"))
+    return (explode_tokens(docs, keys, tokens)
             .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.dates import month_end
 from stayscope.operators import tokens
 from stayscope.operators.cleaning import parse_scores_lenient
+from stayscope.operators.tfidf import explode_tokens
 from stayscope.operators.ranking import global_positions, top_per_group
 from stayscope.plans.catalogue import CATALOGUE_CTE, LENIENT_CTE
 from stayscope.plans.inputs import Inputs
@@ -161,7 +162,7 @@ def review_tokens(inputs: Inputs, reviews: DataFrame) -> DataFrame:
 
 
 def word_counts(tokenized: DataFrame, group: list[str]) -> DataFrame:
-    return (tokenized.select(*group, F.explode("tokens").alias("word"))
+    return (explode_tokens(tokenized, group, "tokens", "word")
             .groupBy(*group, "word").agg(F.count("*").alias("count")))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.operators import similarity, tfidf, tokens
+from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
 from stayscope.plans.inputs import Inputs
 from stayscope.session import scratch_path
@@ -114,20 +114,14 @@ def query_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pairwise_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of corpus hotels with positive cosine, self pairs included."""
     corpus = Corpus(Inputs(spark, base), COSINE_SIMILARITY)
-    left = corpus.postings.withColumnRenamed("hotel_id", "left_id")
-    right = corpus.postings.withColumnRenamed("hotel_id", "right_id")
-    return similarity.cosine(left, right, "left_id", "right_id").where(F.col("similarity") > 0)
+    return blocks.blocked_pairs(corpus.postings, corpus.docs, "hotel_id", "left_id", "right_id")
 
 
 def similar_hotels_of(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
-    """The k most similar other corpus hotels of every corpus hotel."""
-    right = corpus.postings.withColumnRenamed("hotel_id", "similar_id")
-    candidates = corpus.docs.select(F.col("hotel_id").alias("similar_id"))
-    ranked = similarity.top_k(corpus.postings, right, corpus.docs.select("hotel_id"), candidates,
-                              "hotel_id", "similar_id", k, exclude_self=True)
-    return ranked.select("hotel_id", F.col("rank").cast("int").alias("rank"), "similar_id",
-                         "similarity")
+    """The k most similar other corpus hotels of every corpus hotel (exact, block products)."""
+    return blocks.blocked_top_k(corpus.postings, corpus.docs, "hotel_id", "similar_id", k)
 
 
 def similar_hotels(spark: SparkSession, base: str) -> DataFrame:
@@ -263,3 +257,9 @@ def hotel_search(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "search_results")
     ranked.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def approx_similar_hotels(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate five nearest other hotels with exact similarities (see ``approx_top_k``)."""
+    corpus = Corpus(Inputs(spark, base), COSINE_SIMILARITY)
+    return similarity.approx_top_k(corpus.postings, corpus.docs, "hotel_id", "similar_id", DEFAULT_K)
