@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscope.session import materialize
+
 RANK_DIGITS = 6
 
 
@@ -108,20 +110,32 @@ def top_k(left: DataFrame, right: DataFrame, owners: DataFrame, candidates: Data
 SIGNATURE_BITS = 64
 
 
-def simhash(postings: DataFrame, key: str, seed: int = 17) -> DataFrame:
-    """64-bit random-hyperplane signature of each vector: (key, signature).
+def simhash(postings: DataFrame, key: str, items: DataFrame | None = None, signatures: int = 1,
+            seed: int = 17) -> DataFrame:
+    """Independent 64-bit random-hyperplane signatures of each centred vector.
 
-    Bit b is the sign of the vector's projection on a pseudo-random +-1
-    hyperplane derived from a hash of (term, b); vectors at a small angle agree
-    on most bits. One aggregation per (vector, bit), then per vector.
+    Returns (key, l, signature) for l in 0..signatures-1. Bit b of signature
+    l is the sign of the vector's projection on a pseudo-random +-1
+    hyperplane (a hash of term, l, b) minus the mean projection over all
+    items. Centring removes the component every document shares (template
+    words, score tags), which would otherwise set the same bits everywhere.
+    One aggregation per (vector, hyperplane); the hyperplane means are a tiny
+    aggregate.
     """
+    planes = signatures * SIGNATURE_BITS
     bits = postings.select(key, "term", "weight",
-                           F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_BITS - 1))).alias("_bit"))
-    sign = F.when(F.pmod(F.xxhash64(F.col("term"), F.col("_bit"), F.lit(seed)), F.lit(2)) == 0,
+                           F.explode(F.sequence(F.lit(0), F.lit(planes - 1))).alias("_plane"))
+    sign = F.when(F.pmod(F.xxhash64(F.col("term"), F.col("_plane"), F.lit(seed)), F.lit(2)) == 0,
                   F.lit(1.0)).otherwise(F.lit(-1.0))
-    proj = bits.groupBy(key, "_bit").agg(F.sum(F.col("weight") * sign).alias("_p"))
-    return proj.groupBy(key).agg(
-        F.sum(F.when(F.col("_p") > 0, F.expr("shiftleft(1L, _bit)"))
+    proj = bits.groupBy(key, "_plane").agg(F.sum(F.col("weight") * sign).alias("_p"))
+    n_items = (items if items is not None else postings).select(key).distinct().count()
+    # One row per hyperplane: its mean projection (items without postings project to 0).
+    means = proj.groupBy("_plane").agg((F.sum("_p") / F.lit(max(n_items, 1))).alias("_m"))
+    centred = (proj.join(F.broadcast(means), "_plane")
+               .withColumn("l", (F.col("_plane") / SIGNATURE_BITS).cast("int"))
+               .withColumn("_bit", F.pmod(F.col("_plane"), F.lit(SIGNATURE_BITS))))
+    return centred.groupBy(key, "l").agg(
+        F.sum(F.when(F.col("_p") > F.col("_m"), F.expr("shiftleft(1L, _bit)"))
               .otherwise(F.lit(0).cast("long"))).alias("signature"))
 
 
@@ -155,24 +169,43 @@ def sorted_neighbour_candidates(signatures: DataFrame, key: str, orderings: int,
     return both.where(F.col("_a") != F.col("_b")).distinct()
 
 
-def approx_top_k(postings: DataFrame, items: DataFrame, key: str, item: str, k: int,
-                 orderings: int = 16, window: int = 32) -> DataFrame:
-    """Approximate k most similar other items, each with its exact cosine.
+def rescore(candidates: DataFrame, postings: DataFrame, key: str, k: int) -> DataFrame:
+    """Exact cosine of candidate pairs (_a, _b), ranked per _a; ranks 1..k kept.
 
-    Candidates come from sorted signature neighbourhoods; every candidate pair
-    is rescored exactly from the postings (pairs without a shared term score
-    0), then ranked by rounded similarity and id.
+    Pairs without a shared term score 0 and stay rankable.
     """
-    sigs = simhash(postings, key)
-    all_items = items.select(key).join(sigs, key, "left").fillna(0, ["signature"])
-    cand = sorted_neighbour_candidates(all_items, key, orderings, window)
     lhs = postings.select(F.col(key).alias("_a"), "term", F.col("weight").alias("_wa"))
     rhs = postings.select(F.col(key).alias("_b"), "term", F.col("weight").alias("_wb"))
-    scored = (cand.join(lhs, "_a").join(rhs, ["_b", "term"])
+    scored = (candidates.join(lhs, "_a").join(rhs, ["_b", "term"])
               .select("_a", "_b", (F.col("_wa") * F.col("_wb")).alias("value")))
-    zeros = cand.select("_a", "_b", F.lit(0.0).alias("value"))
-    sims = (scored.unionByName(zeros).groupBy("_a", "_b").agg(F.sum("value").alias("similarity")))
+    zeros = candidates.select("_a", "_b", F.lit(0.0).alias("value"))
+    sims = scored.unionByName(zeros).groupBy("_a", "_b").agg(F.sum("value").alias("similarity"))
     w = Window.partitionBy("_a").orderBy(rank_key(F.col("similarity")).desc(), F.col("_b"))
-    ranked = sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("_a").alias(key), F.col("rank").cast("int").alias("rank"),
-                         F.col("_b").alias(item), "similarity")
+    return sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def approx_top_k(postings: DataFrame, items: DataFrame, key: str, item: str, k: int,
+                 orderings: int = 16, window: int = 32, rounds: int = 2) -> DataFrame:
+    """Approximate k most similar other items, each with its exact cosine.
+
+    Start from sorted signature neighbourhoods, rescore candidates exactly and
+    keep the best k; then refine for ``rounds`` rounds by also considering the
+    neighbours of neighbours and the reverse neighbours (neighbour-descent).
+    Every round looks at about k * (k + 2) candidates per item, so the work
+    is linear in the number of items and no group is expanded into all pairs.
+    """
+    sigs = simhash(postings, key, items).select(key, "signature")
+    all_items = items.select(key).distinct().join(sigs, key, "left").fillna(0, ["signature"])
+    cand = sorted_neighbour_candidates(all_items, key, orderings, window)
+    # Each round's list is checkpointed: the next round reads it three times.
+    best = materialize(rescore(cand, postings, key, k))
+    for _ in range(rounds):
+        edges = best.select("_a", "_b")
+        hops = (edges.join(edges.select(F.col("_a").alias("_b"), F.col("_b").alias("_c")), "_b")
+                .select("_a", F.col("_c").alias("_b")))
+        reverse = edges.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))
+        cand = (edges.unionByName(hops).unionByName(reverse)
+                .where(F.col("_a") != F.col("_b")).distinct())
+        best = materialize(rescore(cand, postings, key, k))
+    return best.select(F.col("_a").alias(key), F.col("rank").cast("int").alias("rank"),
+                       F.col("_b").alias(item), "similarity")
