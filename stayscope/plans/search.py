@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
 from stayscope.plans.inputs import Inputs
-from stayscope.session import scratch_path
+from stayscope.session import materialize, scratch_path
 
 GENERATE_SIMILAR = "Generate Similar"
 COSINE_SIMILARITY = "Cosine Similarity"
@@ -44,7 +44,9 @@ class Corpus:
             self.docs = tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon,
                                                   inputs.stopwords)
             self.formula = "log2"
-        self.docs = self.docs.select("hotel_id", "tokens")
+        # The tokenized corpus feeds term counts, the document count and the
+        # candidate list; it is checkpointed once instead of re-tokenized.
+        self.docs = materialize(self.docs.select("hotel_id", "tokens"))
         self.tf = tfidf.term_counts(self.docs, "hotel_id")
         n_docs = self.docs.count()
         self.vocab = tfidf.with_idf(tfidf.document_frequency(self.tf), n_docs, self.formula)
@@ -227,7 +229,7 @@ def rank_queries(inputs: Inputs, queries: DataFrame) -> DataFrame:
             continue
         member = F.filter(F.array(*[F.lit(t) for t in sorted(thresholds)]),
                           lambda t: t < F.col("comments_count"))
-        docs = docs.select("hotel_id", "tokens", F.explode(member).alias("corpus"))
+        docs = materialize(docs.select("hotel_id", "tokens", F.explode(member).alias("corpus")))
         postings, vocab = tfidf.tfidf(docs, "hotel_id", formula, corpus=["corpus"])
         mine = queries.where((F.col("method") == method) & (F.col("k") >= 1))
         qtok = query_tokens(mine, method, inputs)
