@@ -45,4 +45,5 @@ def read_csv(spark: SparkSession, path: str, name: str, header_map: dict | None
         if old in raw.columns:
             renamed = renamed.withColumnRenamed(old, new)
     renamed = renamed.toDF(*[c.lstrip("﻿").strip() for c in renamed.columns])
-    return renamed.select(*[renamed[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Malformed numbers or times in a scraped export become NULL instead of failing the job.
+    return renamed.select(*[renamed[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
