@@ -11,8 +11,9 @@
 All of them are per-row JVM expressions (regex extraction and higher-order
 array functions), so tokenizing never shuffles. Word lists (stop words, the
 compound lexicon) are reference tables; when they are within a checked size
-they travel inside the plan as literal sets, like a broadcast. A stop list
-beyond that size is applied with an anti join instead.
+they travel inside the plan as literal sets or a trie regex, like a
+broadcast. Beyond that size a stop list is applied with an anti join and the
+lexicon with a join of candidate phrases followed by a per-row fold.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.text import nfc, segment, word_runs
+from stayscope.functions.text import SYLLABLE, WORD_CHARS, nfc, segment, word_runs
 
 # Largest word list shipped inside the plan; larger lists take the join path.
 MAX_INLINE_WORDS = 200_000
@@ -37,6 +38,7 @@ REVIEW_PUNCTUATION = ["!", "?", ".", ",", ":", ";", "(", ")", "+", "/", '"', "&"
                       "[", "]", "“", "”", "'"]
 
 DIGIT_RUN = "[0-9]+"
+WORD_RUN = rf"^[{WORD_CHARS}]+$"
 
 
 @dataclass
@@ -93,35 +95,85 @@ def tokenize_words(df: DataFrame, key: str, text: str, stop: WordList, out: str
     return remove_stopwords(df.withColumn(out, tokens), key, out, stop)
 
 
-def _lexicon(lexicon: WordList) -> list[str]:
-    if lexicon.inline is None:
-        raise ValueError(f"compound lexicon larger than {MAX_INLINE_WORDS} entries")
-    return lexicon.inline
+def segment_by_join(df: DataFrame, key: str, text: Column, lexicon: WordList, out: str = "tokens") -> DataFrame:
+    """Leftmost-longest segmentation against a lexicon table of any size.
 
-
-def segment_compounds(df: DataFrame, text: str, lexicon: WordList, out: str = "tokens") -> DataFrame:
+    Every start position of 2 to 4 consecutive word syllables yields a
+    lower-cased candidate phrase; candidates are joined to the lexicon, the
+    matched (position, length) pairs are gathered per row (bounded by the
+    row's own length) and a left-to-right fold emits the longest match at
+    each position. Gives the same tokens as the regex path.
+    """
+    base = df.withColumn("_syl", F.regexp_extract_all(text, F.lit(SYLLABLE), 0))
+    low = F.transform("_syl", F.lower)
+
+    def gram_of(n: int):
+        # One-argument lambda: a second parameter would be read as the element index.
+        return lambda i: F.struct(
+            i.alias("pos"), F.lit(n).alias("n"),
+            F.array_join(F.slice(low, i + 1, n), " ").alias("gram"),
+            F.forall(F.slice(F.col("_syl"), i + 1, n), lambda s: s.rlike(WORD_RUN)).alias("ok"))
+
+    grams = []
+    for n in (2, 3, 4):
+        starts = F.when(F.size("_syl") >= n, F.sequence(F.lit(0), F.size("_syl") - n)).otherwise(
+            F.array().cast("array<int>"))
+        grams.append(F.transform(starts, gram_of(n)))
+    cands = (base.select(key, F.explode(F.concat(*grams)).alias("_g"))
+             .where(F.col("_g.ok")).select(key, "_g.pos", "_g.n", F.col("_g.gram").alias("gram")))
+    phrases = lexicon.table.select(F.lower(nfc(F.col("word"))).alias("gram")).distinct()
+    matched = (cands.join(phrases, "gram")
+               .groupBy(key).agg(F.collect_list(F.struct("pos", "n")).alias("_m")))
+    joined = base.join(matched, key, "left").withColumn(
+        "_m", F.coalesce(F.col("_m"), F.array().cast("array<struct<pos:int,n:int>>")))
+    size = F.size("_syl")
+    lengths = F.transform(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), lambda i: F.coalesce(
+        F.array_max(F.transform(F.filter("_m", lambda m: m["pos"] == i), lambda m: m["n"])), F.lit(1)))
+    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("out"))
+
+    def step(acc, i):
+        length = F.element_at(F.col("_len"), i + 1)
+        piece = F.array_join(F.slice(F.col("_syl"), i + 1, length), "_")
+        return F.when(i < acc["next"], acc).otherwise(
+            F.struct((i + length).alias("next"), F.concat(acc["out"], F.array(piece)).alias("out")))
+
+    folded = F.when(size == 0, F.array().cast("array<string>")).otherwise(
+        F.aggregate(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), init, step)["out"])
+    return joined.withColumn("_len", lengths).withColumn(out, folded).drop("_syl", "_m", "_len")
+
+
+def segmented(df: DataFrame, key: str, text: Column, lexicon: WordList, out: str = "tokens") -> DataFrame:
+    """Add lexicon-segmented tokens of ``text``: the plan-embedded regex for a
+    bounded lexicon, the join-based fold beyond the bound."""
+    if lexicon.inline is not None:
+        return df.withColumn(out, segment(text, lexicon.inline))
+    return segment_by_join(df, key, text, lexicon, out)
+
+
+def segment_compounds(df: DataFrame, text: str, lexicon: WordList, out: str = "tokens",
+                      key: str = "hotel_id") -> DataFrame:
     """Syllables of the NFC text with lexicon words joined by '_' (leftmost-longest)."""
-    return df.withColumn(out, segment(nfc(F.col(text)), _lexicon(lexicon)))
+    return segmented(df, key, nfc(F.col(text)), lexicon, out)
 
 
 def tokenize_segmented(df: DataFrame, key: str, text: str, lexicon: WordList, stop: WordList,
                        out: str = "tokens") -> DataFrame:
     """Log2-method tokens; rows left without tokens are dropped."""
-    seg = segment(nfc(F.col(text)), _lexicon(lexicon))
-    stripped = F.transform(seg, lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
+    seg = segmented(df, key, nfc(F.col(text)), lexicon, out)
+    stripped = F.transform(F.col(out), lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
     lowered = F.transform(without(stripped, SEARCH_PUNCTUATION), F.lower)
-    result = remove_stopwords(df.withColumn(out, lowered), key, out, stop)
+    result = remove_stopwords(seg.withColumn(out, lowered), key, out, stop)
     return result.where(F.size(out) > 0)
 
 
 def tokenize_reviews(df: DataFrame, key: str, text: str, lexicon: WordList, stop: WordList,
                      out: str = "tokens") -> DataFrame:
     """Review keyword tokens: lower case first, then segment; short tokens dropped."""
-    seg = segment(F.lower(nfc(F.col(text))), _lexicon(lexicon))
-    stripped = F.transform(seg, lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
+    seg = segmented(df, key, F.lower(nfc(F.col(text))), lexicon, out)
+    stripped = F.transform(F.col(out), lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
     split = F.flatten(F.transform(stripped, lambda t: F.split(t, r"\s+")))
     cleaned = without(split, REVIEW_PUNCTUATION)
-    result = remove_stopwords(df.withColumn(out, cleaned), key, out, stop)
+    result = remove_stopwords(seg.withColumn(out, cleaned), key, out, stop)
     return result.withColumn(out, F.filter(out, lambda t: F.length(t) > 2))
 
 

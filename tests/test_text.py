@@ -209,3 +209,18 @@ def test_similar_hotels_match_pairwise(spark, sf01):
         want = [o for _, o in scores[:5]]
         mine = got[got.hotel_id == h].sort_values("rank").similar_id.tolist()
         assert mine == want, h
+
+
+def test_join_segmentation_matches_regex_path(spark, sf01, corpus):
+    inputs = corpus[0]
+    big = tokens.WordList(inputs.lexicon.table, None)
+    content = catalogue_jobs.build_content(spark, sf01)
+    via_regex = {r.hotel_id: r.tokens for r in tokens.segment_compounds(content, "content", inputs.lexicon).collect()}
+    via_join = {r.hotel_id: r.tokens for r in tokens.segment_compounds(content, "content", big).collect()}
+    assert via_join == via_regex
+    bodies = inputs.reviews.where(F.col("body").isNotNull()).limit(300)
+    a = {r.review_id: r.tokens for r in tokens.tokenize_reviews(bodies, "review_id", "body", inputs.lexicon,
+                                                                   inputs.stopwords).collect()}
+    b = {r.review_id: r.tokens for r in tokens.tokenize_reviews(bodies, "review_id", "body", big,
+                                                                   inputs.stopwords).collect()}
+    assert a == b
