@@ -216,7 +216,7 @@ def approx_distinct_reviewers(spark: SparkSession, base: str) -> DataFrame:
     """
     named = Inputs(spark, base).hotel_reviews.where(F.col("reviewer_name").isNotNull())
     return (named.groupBy("hotel_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pseudo_user_id", 16)).alias("guest_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pseudo_user_id", 14)).alias("guest_estimate")))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
