@@ -224,3 +224,68 @@ def test_join_segmentation_matches_regex_path(spark, sf01, corpus):
     b = {r.review_id: r.tokens for r in tokens.tokenize_reviews(bodies, "review_id", "body", big,
                                                                    inputs.stopwords).collect()}
     assert a == b
+
+
+SEARCH_DROP = {"", ",", ".", "...", "-", ":", ";", "?", "%", "(", ")", "+", "/", "'", "&"}
+
+
+def py_segmented_tokens(text, lexicon, stop):
+    toks = [regex.sub(r"[0-9]+", "", t) for t in py_segment(text, lexicon)]
+    toks = [t.lower() for t in toks if t not in SEARCH_DROP]
+    return [t for t in toks if t not in stop]
+
+
+def test_search_log2_matches_python(spark, sf01, corpus):
+    inputs, content, lexicon, stop = corpus
+    docs = {h: py_segmented_tokens(t, lexicon, stop) for h, t in content.items()}
+    docs = {h: t for h, t in docs.items() if t}
+    n = len(docs)
+    df = {}
+    for toks in docs.values():
+        for t in set(toks):
+            df[t] = df.get(t, 0) + 1
+    idf = {t: math.log2(n / d) for t, d in df.items()}
+
+    def vec(toks):
+        raw = {}
+        for t in toks:
+            if t in idf:
+                raw[t] = raw.get(t, 0) + idf[t]
+        raw = {t: v for t, v in raw.items() if v != 0}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        return {t: v / norm for t, v in raw.items()} if norm else {}
+
+    dvec = {h: vec(t) for h, t in docs.items()}
+    expected = {}
+    for q in inputs.raw("search_queries").toPandas().itertuples():
+        qv = vec(py_segmented_tokens((q.query_text or "")[:250], lexicon, stop))
+        scores = sorted(((round(sum(w * dvec[h].get(t, 0.0) for t, w in qv.items()), 6), h) for h in dvec),
+                        key=lambda s: (-s[0], s[1]))
+        expected[q.query_id] = [h for _, h in scores[:5]]
+    got = {}
+    for r in search.search_log2(spark, sf01).collect():
+        got.setdefault(r.query_id, {})[r.rank] = r.hotel_id
+    assert set(got) == set(expected)
+    for qid, hotels in expected.items():
+        assert [got[qid][i + 1] for i in range(len(hotels))] == hotels, qid
+
+
+def test_hotel_search_uses_each_query_settings(spark, sf01):
+    full = search.hotel_search(spark, sf01).toPandas()
+    queries = Inputs(spark, sf01).raw("search_queries").toPandas()
+    method = queries.method.fillna("Generate Similar")
+    k = queries.top_k.fillna(5)
+    plain = queries[(queries.min_reviews.fillna(5) == 5) & (k == 5)]
+    for name, job in (("Cosine Similarity", search.search_smooth), ("Generate Similar", search.search_log2)):
+        ids = set(plain[method[plain.index] == name].query_id)
+        single = job(spark, sf01).toPandas()
+        a = full[full.query_id.isin(ids)].sort_values(["query_id", "rank"])
+        b = single[single.query_id.isin(ids)].sort_values(["query_id", "rank"])
+        assert a.hotel_id.tolist() == b.hotel_id.tolist()
+    counts = full.groupby("query_id").size()
+    for q in queries.itertuples():
+        want_k = 5 if q.top_k != q.top_k or q.top_k is None else int(q.top_k)
+        if want_k < 1:
+            assert q.query_id not in counts.index
+        else:
+            assert counts.get(q.query_id, 0) <= want_k
