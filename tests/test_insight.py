@@ -26,3 +26,37 @@ CASES = [
 def test_insight_job_matches_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), duck(base, sql))
+
+
+def test_insight_table_equals_its_parts(spark, sf01):
+    table = jobs.hotel_insight(spark, sf01).toPandas()
+    by_panel = {p: g for p, g in table.groupby("panel")}
+    nat = jobs.count_by_nationality(spark, sf01).toPandas()
+    got = sorted(zip(by_panel["nationality"].hotel_id, by_panel["nationality"].label, by_panel["nationality"].value))
+    assert got == sorted(zip(nat.hotel_id, nat.value, nat.review_count.astype(float)))
+    vol = jobs.monthly_review_volume(spark, sf01).toPandas()
+    got = sorted(zip(by_panel["monthly_volume"].hotel_id, by_panel["monthly_volume"].label,
+                     by_panel["monthly_volume"].value))
+    assert got == sorted(zip(vol.hotel_id, vol.month.astype(str), vol.review_count.astype(float)))
+    kw = jobs.level_keywords(spark, sf01).toPandas()
+    for pol in ("high", "low"):
+        part = by_panel.get(f"keywords_{pol}")
+        mine = sorted(zip(part.hotel_id, part.label, part.value)) if part is not None else []
+        sub = kw[kw.polarity == pol]
+        assert mine == sorted(zip(sub.hotel_id, sub.word, sub["count"].astype(float)))
+    score = by_panel["score"]
+    assert all(len(lbl.split(".")[1]) == 1 for lbl in score.label)
+    assert table[table.panel != "vs_all"].series.isna().all()
+    vs = by_panel["vs_all"]
+    assert (vs.groupby("hotel_id").size() == 10).all()
+
+
+def test_pick_insights_follow_resolved_picks(spark, sf01):
+    picks = jobs.lookup_hotel(spark, sf01).toPandas()
+    rows = jobs.pick_insights(spark, sf01).toPandas()
+    assert set(rows.pick_id) <= set(picks.pick_id)
+    table = jobs.hotel_insight(spark, sf01).toPandas()
+    for p in picks.itertuples():
+        mine = rows[rows.pick_id == p.pick_id]
+        theirs = table[table.hotel_id == p.hotel_id]
+        assert len(mine) == len(theirs)
