@@ -10,7 +10,7 @@
 
 All of them are per-row JVM expressions (regex extraction and higher-order
 array functions), so tokenizing never shuffles. Word lists (stop words, the
-compound lexicon) are reference tables; when they are within a checked size
+compound lexicon) are lookup tables; when they are within a checked size
 they travel inside the plan as literal sets or a trie regex, like a
 broadcast. Beyond that size a stop list is applied with an anti join and the
 lexicon with a join of candidate phrases followed by a per-row fold.
