@@ -206,30 +206,55 @@ def _corpus_plan(queries: DataFrame) -> dict[str, tuple[list[int], int]]:
     return plan
 
 
-def rank_queries(inputs: Inputs, queries: DataFrame) -> DataFrame:
+class SearchIndex:
+    """Tokenized catalogue documents per method, built once and reused.
+
+    Medians come from the whole lenient population, so the documents do not
+    depend on any query's review threshold; every batch of queries (a
+    stream's micro-batches included) ranks against the same checkpointed
+    documents and only builds the per-threshold weights it needs.
+    """
+
+    FORMULA = {COSINE_SIMILARITY: "smooth", GENERATE_SIMILAR: "log2"}
+
+    def __init__(self, inputs: Inputs):
+        self.inputs = inputs
+        self._docs: dict[str, DataFrame] = {}
+
+    def documents(self, method: str) -> DataFrame:
+        """(hotel_id, comments_count, tokens) of every imputed hotel for ``method``."""
+        if method not in self._docs:
+            inputs = self.inputs
+            base_hotels = lenient_base(inputs.catalogue)
+            content = build_content(base_hotels).join(base_hotels.select("hotel_id", "comments_count"),
+                                                      "hotel_id")
+            if method == COSINE_SIMILARITY:
+                docs = tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords)
+            else:
+                docs = tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon,
+                                                 inputs.stopwords)
+            self._docs[method] = materialize(docs.select("hotel_id", "comments_count", "tokens"))
+        return self._docs[method]
+
+
+def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Ranked hotels for normalised queries (see ``normalized_queries``).
 
-    Medians come from the whole lenient population; each threshold's corpus
-    is the set of imputed hotels above it, with its own document count and
-    document frequencies (corpus key = threshold). Documents are tokenized
-    once and then replicated to the corpora they belong to.
+    Each threshold's corpus is the set of imputed hotels above it, with its
+    own document count and document frequencies (corpus key = threshold).
+    Documents come tokenized from ``index`` and are replicated only to the
+    corpora in use.
     """
+    index = index or SearchIndex(inputs)
     plan = _corpus_plan(queries)
-    base_hotels = lenient_base(inputs.catalogue)
-    content = build_content(base_hotels).join(base_hotels.select("hotel_id", "comments_count"), "hotel_id")
     results = []
     for method, (thresholds, max_k) in sorted(plan.items()):
-        if method == COSINE_SIMILARITY:
-            docs = tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords)
-            formula = "smooth"
-        elif method == GENERATE_SIMILAR:
-            docs = tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon, inputs.stopwords)
-            formula = "log2"
-        else:
+        if method not in SearchIndex.FORMULA:
             continue
+        formula = SearchIndex.FORMULA[method]
         member = F.filter(F.array(*[F.lit(t) for t in sorted(thresholds)]),
                           lambda t: t < F.col("comments_count"))
-        docs = materialize(docs.select("hotel_id", "tokens", F.explode(member).alias("corpus")))
+        docs = index.documents(method).select("hotel_id", "tokens", F.explode(member).alias("corpus"))
         postings, vocab = tfidf.tfidf(docs, "hotel_id", formula, corpus=["corpus"])
         mine = queries.where((F.col("method") == method) & (F.col("k") >= 1))
         qtok = query_tokens(mine, method, inputs)

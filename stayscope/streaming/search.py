@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.plans.inputs import Inputs
-from stayscope.plans.search import normalized_queries, rank_queries
+from stayscope.plans.search import SearchIndex, normalized_queries, rank_queries
 
 
 class SearchAnswers:
@@ -23,9 +23,11 @@ class SearchAnswers:
         self.root = root.rstrip("/")
         self.results = f"{self.root}/results"
         self.checkpoint = f"{self.root}/_checkpoint"
+        # The catalogue is static: its tokenized documents are built once for all batches.
+        self.index = SearchIndex(inputs)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_queries(self.inputs, normalized_queries(batch))
+        ranked = rank_queries(self.inputs, normalized_queries(batch), self.index)
         (ranked.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.results))
