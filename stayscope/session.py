@@ -67,12 +67,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{token}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Used where a plan would otherwise be evaluated twice with results that
-    must agree (dense ids) or where an iterative job must survive lost
-    executors without recomputing from the raw tables.
+    must agree (dense ids), where several branches read the same costly
+    intermediate, or where an iterative job must survive lost executors
+    without recomputing from the raw tables. One write job; unlike an RDD
+    checkpoint the data is not computed a second time to be saved.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
         if not isinstance(v, list):
@@ -85,7 +85,16 @@ def rows(pdf: pd.DataFrame, columns) -> list:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x))
+                                           for x in r))
+
+
+def same_values(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_values(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, duck_pdf, columns=None):
@@ -94,4 +103,4 @@ def assert_same(spark_df, duck_pdf, columns=None):
     want = rows(duck_pdf, columns)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_values(g, w), f"{g} != {w}"

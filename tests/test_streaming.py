@@ -12,7 +12,7 @@ from stayscope.plans.inputs import Inputs
 from stayscope.sources.reviews import RAW_COLUMNS
 from stayscope.streaming.reviews import ReviewIngest, table_stream
 from stayscope.streaming.store import ReviewStore
-from tests.conftest import rows
+from tests.conftest import same_values, rows
 
 
 def _raw(spark, data):
@@ -60,11 +60,11 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, odd, tmp_path)
     got = again.current_reviews()
     want = review_jobs.load_reviews(spark, odd)
     cols = schemas.CURRENT_REVIEW_COLUMNS
-    assert rows(got.toPandas(), cols) == rows(want.toPandas(), cols)
+    assert same_values(tuple(rows(got.toPandas(), cols)), tuple(rows(want.toPandas(), cols)))
     from stayscope.plans.insight import monthly
     volume = monthly(inputs.hotel_reviews).where(F.col("review_count") > 0)
-    assert rows(again.monthly_volume().toPandas(), ["hotel_id", "month", "review_count"]) == \
-        rows(volume.select("hotel_id", "month", "review_count").toPandas(), ["hotel_id", "month", "review_count"])
+    cols = ["hotel_id", "month", "review_count"]
+    assert rows(again.monthly_volume().toPandas(), cols) == rows(volume.select(*cols).toPandas(), cols)
 
 
 def test_monthly_upsert_is_resumable(spark, odd, tmp_path):
@@ -77,11 +77,11 @@ def test_monthly_upsert_is_resumable(spark, odd, tmp_path):
     got1 = rows(first.toPandas(), ["review_id", "crawled_at", "score", "body"])
     got2 = rows(second.toPandas(), ["review_id", "crawled_at", "score", "body"])
     exp = rows(want.toPandas(), ["review_id", "crawled_at", "score", "body"])
-    assert got1 == got2 == exp
+    assert same_values(tuple(got1), tuple(got2)) and same_values(tuple(got1), tuple(exp))
 
 
 def test_stream_search_answers_equal_batch_search(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     cols = ["query_id", "method", "rank", "hotel_id", "hotel_name", "similarity"]
-    assert rows(streams.stream_search_answers(spark, base).toPandas(), cols) == \
-        rows(search.hotel_search(spark, base).toPandas(), cols)
+    assert same_values(tuple(rows(streams.stream_search_answers(spark, base).toPandas(), cols)),
+                 tuple(rows(search.hotel_search(spark, base).toPandas(), cols)))
