@@ -25,8 +25,8 @@ COSINE_SIMILARITY = "Cosine Similarity"
 DEFAULT_K = 5
 DEFAULT_MIN_REVIEWS = 5
 QUERY_CHARS = 250
-# Largest number of distinct (method, threshold) corpora one search run builds.
-MAX_CORPORA = 10_000
+# Distinct review thresholds handled in one pass; more thresholds take more passes.
+CORPORA_PER_PASS = 256
 
 
 class Corpus:
@@ -192,18 +192,25 @@ def normalized_queries(queries: DataFrame) -> DataFrame:
         F.coalesce(F.col("top_k"), F.lit(DEFAULT_K)).alias("k"))
 
 
-def _corpus_plan(queries: DataFrame) -> dict[str, tuple[list[int], int]]:
-    """Per method: the distinct thresholds in use and the largest k (bounded, collected)."""
+def _corpus_plan(queries: DataFrame) -> list[tuple[str, list[int], int]]:
+    """Passes over the distinct (method, threshold) corpora in use, with each pass's largest k.
+
+    One small row per distinct threshold of the log is collected; thresholds
+    are grouped into passes of at most ``CORPORA_PER_PASS`` so the document
+    replication of one pass stays bounded however many thresholds exist.
+    """
     rows = (queries.where(F.col("k") >= 1)
-            .groupBy("method", "corpus").agg(F.max("k").alias("k"))
-            .limit(MAX_CORPORA + 1).collect())
-    if len(rows) > MAX_CORPORA:
-        raise ValueError(f"more than {MAX_CORPORA} distinct search corpora")
-    plan: dict[str, tuple[list[int], int]] = {}
+            .groupBy("method", "corpus").agg(F.max("k").alias("k")).collect())
+    by_method: dict[str, list[tuple[int, int]]] = {}
     for r in rows:
-        thresholds, k = plan.get(r["method"], ([], 0))
-        plan[r["method"]] = (thresholds + [r["corpus"]], max(k, r["k"]))
-    return plan
+        by_method.setdefault(r["method"], []).append((r["corpus"], r["k"]))
+    passes = []
+    for method, items in sorted(by_method.items()):
+        items.sort()
+        for start in range(0, len(items), CORPORA_PER_PASS):
+            chunk = items[start:start + CORPORA_PER_PASS]
+            passes.append((method, [t for t, _ in chunk], max(k for _, k in chunk)))
+    return passes
 
 
 class SearchIndex:
@@ -248,7 +255,7 @@ def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None =
     index = index or SearchIndex(inputs)
     plan = _corpus_plan(queries)
     results = []
-    for method, (thresholds, max_k) in sorted(plan.items()):
+    for method, thresholds, max_k in plan:
         if method not in SearchIndex.FORMULA:
             continue
         formula = SearchIndex.FORMULA[method]
@@ -256,7 +263,8 @@ def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None =
                           lambda t: t < F.col("comments_count"))
         docs = index.documents(method).select("hotel_id", "tokens", F.explode(member).alias("corpus"))
         postings, vocab = tfidf.tfidf(docs, "hotel_id", formula, corpus=["corpus"])
-        mine = queries.where((F.col("method") == method) & (F.col("k") >= 1))
+        mine = queries.where((F.col("method") == method) & (F.col("k") >= 1)
+                             & F.col("corpus").isin(thresholds))
         qtok = query_tokens(mine, method, inputs)
         qpost = tfidf.weigh(tfidf.term_counts(qtok, "query_id", corpus=["corpus"]), vocab, "query_id",
                             corpus=["corpus"])

@@ -13,6 +13,7 @@ from stayscope.operators.similarity import cosine, top_k
 from stayscope.plans import catalogue as catalogue_jobs
 from stayscope.plans import search
 from stayscope.plans.inputs import Inputs
+from tests.conftest import same_values
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -289,3 +290,15 @@ def test_hotel_search_uses_each_query_settings(spark, sf01):
             assert q.query_id not in counts.index
         else:
             assert counts.get(q.query_id, 0) <= want_k
+
+
+def test_search_passes_do_not_change_answers(spark, sf01, monkeypatch):
+    inputs = Inputs(spark, sf01)
+    queries = search.normalized_queries(inputs.raw("search_queries"))
+    cols = ["query_id", "method", "rank", "hotel_id", "similarity"]
+    one = search.rank_queries(inputs, queries).toPandas().sort_values(["query_id", "rank"])
+    monkeypatch.setattr(search, "CORPORA_PER_PASS", 2)
+    many = search.rank_queries(inputs, queries).toPandas().sort_values(["query_id", "rank"])
+    a = [tuple(r) for r in one[cols].values.tolist()]
+    b = [tuple(r) for r in many[cols].values.tolist()]
+    assert same_values(tuple(a), tuple(b))
