@@ -18,7 +18,7 @@ from stayscope.sources.reviews import RAW_COLUMNS
 from stayscope.sources.tables import table_path
 from stayscope.streaming.reviews import ReviewIngest, table_stream
 from stayscope.streaming.search import SearchAnswers
-from stayscope.streaming.store import ReviewStore, path_exists
+from stayscope.streaming.store import ReviewStore, done_names, mark_done
 
 
 def _ingest(spark: SparkSession, base: str) -> ReviewIngest:
@@ -53,23 +53,21 @@ def crawl_month(ts: F.Column) -> F.Column:
 def merge_monthly_crawls(spark: SparkSession, raw: DataFrame, root: str) -> ReviewStore:
     """Merge crawls into the store one calendar month at a time, oldest first.
 
-    Finished months are recorded in a manifest; a rerun skips them, and a
-    month merged again (after a stop before its manifest entry) merges to
-    the same rows.
+    Finished months are recorded as marker files in a manifest folder; a
+    rerun skips them, and a month merged again (after a stop before its
+    marker was written) merges to the same rows.
     """
     store = ReviewStore(spark, f"{root.rstrip('/')}/target")
     manifest = f"{root.rstrip('/')}/_applied"
     rows = raw.select(*RAW_COLUMNS).withColumn("_month", crawl_month(F.col("crawled_at")))
     # One row per calendar month present in the crawl log.
     months = sorted(r[0] for r in rows.select("_month").distinct().collect())
-    done = set()
-    if path_exists(spark, manifest):
-        done = {r[0] for r in spark.read.parquet(manifest).collect()}
+    done = done_names(spark, manifest)
     for month in months:
         if month in done:
             continue
         store.merge(rows.where(F.col("_month") == month).drop("_month"))
-        spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(manifest)
+        mark_done(spark, manifest, month)
     return store
 
 

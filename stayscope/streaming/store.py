@@ -34,6 +34,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def mark_done(spark: SparkSession, folder: str, name: str) -> None:
+    """Record ``name`` as finished by creating an empty marker file in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
+def done_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names recorded by ``mark_done`` in ``folder``."""
+    if not path_exists(spark, folder):
+        return set()
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
