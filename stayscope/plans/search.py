@@ -227,14 +227,21 @@ class SearchIndex:
     def __init__(self, inputs: Inputs):
         self.inputs = inputs
         self._docs: dict[str, DataFrame] = {}
+        self._content: DataFrame | None = None
+
+    def content(self) -> DataFrame:
+        """(hotel_id, content, comments_count) of every imputed hotel, shared by both methods."""
+        if self._content is None:
+            base_hotels = lenient_base(self.inputs.catalogue)
+            self._content = build_content(base_hotels).join(
+                base_hotels.select("hotel_id", "comments_count"), "hotel_id")
+        return self._content
 
     def documents(self, method: str) -> DataFrame:
         """(hotel_id, comments_count, tokens) of every imputed hotel for ``method``."""
         if method not in self._docs:
             inputs = self.inputs
-            base_hotels = lenient_base(inputs.catalogue)
-            content = build_content(base_hotels).join(base_hotels.select("hotel_id", "comments_count"),
-                                                      "hotel_id")
+            content = self.content()
             if method == COSINE_SIMILARITY:
                 docs = tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords)
             else:
