@@ -51,3 +51,27 @@ def test_clamp_bounds(spark):
     df = spark.createDataFrame([(-0.5,), (7.2,), (10.4,), (None,)], "p double")
     got = [r[0] for r in df.select(recommend.clamp(F.col("p"))).collect()]
     assert got[:3] == [0.0, 7.2, 10.0] and got[3] is None
+
+
+def test_holdout_counts_add_up(spark, sf01):
+    row = jobs.evaluate_holdout(spark, sf01).first()
+    ratings = jobs.build_ratings(spark, sf01).count()
+    assert row.train_rows + row.test_rows == ratings
+    assert 0 < row.predicted_rows <= row.test_rows
+    assert row.rmse is not None and row.rmse >= 0
+
+
+def test_requests_follow_their_k(spark, sf01):
+    recs = jobs.recommend_for_users(spark, sf01).toPandas()
+    requests = Inputs(spark, sf01).raw("rec_requests").toPandas()
+    rm = recommend.RatingModel(valid_hotel_reviews(Inputs(spark, sf01)))
+    trained = set(rm.trained_users().toPandas().pseudo_user_id)
+    n_hotels = rm.train.select("hotel_idx").distinct().count()
+    for q in requests.itertuples():
+        k = 5 if q.top_k != q.top_k or q.top_k is None else int(q.top_k)
+        mine = recs[recs.request_id == q.request_id].sort_values("rank")
+        if q.user_key not in trained or k < 1:
+            assert mine.empty
+        else:
+            assert mine["rank"].tolist() == list(range(1, min(k, n_hotels) + 1))
+            assert mine.rating.tolist() == sorted(mine.rating.tolist(), reverse=True)
