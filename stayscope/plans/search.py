@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
+from stayscope.plans.catalogue import BUILD_CONTENT_SQL
 from stayscope.plans.inputs import Inputs
 from stayscope.session import materialize, scratch_path
 
@@ -305,3 +306,49 @@ def approx_similar_hotels(spark: SparkSession, base: str) -> DataFrame:
     """Approximate five nearest other hotels with exact similarities (see ``approx_top_k``)."""
     corpus = Corpus(Inputs(spark, base), COSINE_SIMILARITY)
     return similarity.approx_top_k(corpus.postings, corpus.docs, "hotel_id", "similar_id", DEFAULT_K)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the cosine-method results (word tokens need no lexicon).
+
+
+_WORDS = "regexp_extract_all(lower(nfc_normalize({})), '[\\pL\\pN_]{{2,}}')"
+SMOOTH_CTE = (
+    "content AS (" + BUILD_CONTENT_SQL + "), "
+    "stop AS (SELECT DISTINCT word FROM stopwords WHERE word IS NOT NULL), "
+    "dtok AS (SELECT hotel_id, unnest(" + _WORDS.format("content") + ") AS term FROM content), "
+    "dkept AS (SELECT * FROM dtok WHERE term NOT IN (SELECT word FROM stop)), "
+    "tf AS (SELECT hotel_id, term, count(*) AS tf FROM dkept GROUP BY ALL), "
+    "n AS (SELECT count(*) AS n FROM content), "
+    "vocab AS (SELECT term, count(*) AS df, ln((1 + (SELECT n FROM n)) / (1 + count(*))) + 1 AS idf "
+    "FROM tf GROUP BY term), "
+    "raw AS (SELECT hotel_id, term, tf * idf AS raw FROM tf JOIN vocab USING (term)), "
+    "post AS (SELECT hotel_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY hotel_id)) AS weight FROM raw), "
+    "q AS (SELECT query_id, substr(coalesce(query_text, ''), 1, 250) AS text FROM search_queries), "
+    "qtok AS (SELECT query_id, unnest(" + _WORDS.format("text") + ") AS term FROM q), "
+    "qtf AS (SELECT query_id, term, count(*) AS tf FROM qtok WHERE term NOT IN (SELECT word FROM stop) GROUP BY ALL), "
+    "qraw AS (SELECT query_id, term, tf * idf AS raw FROM qtf JOIN vocab USING (term)), "
+    "qpost AS (SELECT query_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY query_id)) AS weight FROM qraw), "
+    "qsim AS (SELECT query_id, hotel_id, sum(q.weight * d.weight) AS similarity FROM qpost q JOIN post d "
+    "USING (term) GROUP BY ALL)")
+TERM_COUNTS_SQL = f"WITH {SMOOTH_CTE} SELECT hotel_id, term, tf FROM tf"
+BUILD_VOCABULARY_SQL = f"WITH {SMOOTH_CTE} SELECT term, df FROM vocab"
+TFIDF_SMOOTH_SQL = f"WITH {SMOOTH_CTE} SELECT hotel_id, term, weight FROM post"
+VECTORIZE_QUERIES_SQL = f"WITH {SMOOTH_CTE} SELECT query_id, term, weight FROM qpost"
+QUERY_SIMILARITY_SQL = f"WITH {SMOOTH_CTE} SELECT query_id, hotel_id, similarity FROM qsim WHERE similarity > 0"
+PAIRWISE_SIMILARITY_SQL = (
+    f"WITH {SMOOTH_CTE} SELECT a.hotel_id AS left_id, b.hotel_id AS right_id, sum(a.weight * b.weight) AS similarity "
+    "FROM post a JOIN post b USING (term) GROUP BY ALL HAVING sum(a.weight * b.weight) > 0")
+SEARCH_SMOOTH_SQL = (
+    f"WITH {SMOOTH_CTE}, cand AS (SELECT q.query_id, c.hotel_id, coalesce(s.similarity, 0) AS similarity "
+    "FROM q CROSS JOIN content c LEFT JOIN qsim s ON s.query_id = q.query_id AND s.hotel_id = c.hotel_id), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(similarity, 6) DESC, hotel_id) AS rank "
+    "FROM cand) SELECT query_id, CAST(rank AS INTEGER) AS rank, r.hotel_id, h.hotel_name, round(similarity, 6) "
+    "AS similarity FROM r JOIN (SELECT DISTINCT hotel_id, hotel_name FROM hotel_info) h USING (hotel_id) WHERE rank <= 5")
+SIMILAR_HOTELS_SQL = (
+    f"WITH {SMOOTH_CTE}, pairs AS (SELECT a.hotel_id AS l, b.hotel_id AS r, sum(a.weight * b.weight) AS s "
+    "FROM post a JOIN post b USING (term) GROUP BY ALL), "
+    "cand AS (SELECT x.hotel_id, y.hotel_id AS similar_id, coalesce(p.s, 0) AS similarity FROM content x "
+    "JOIN content y ON x.hotel_id <> y.hotel_id LEFT JOIN pairs p ON p.l = x.hotel_id AND p.r = y.hotel_id), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY round(similarity, 6) DESC, similar_id) AS rank "
+    "FROM cand) SELECT hotel_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 5")
