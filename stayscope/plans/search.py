@@ -352,3 +352,12 @@ SIMILAR_HOTELS_SQL = (
     "JOIN content y ON x.hotel_id <> y.hotel_id LEFT JOIN pairs p ON p.l = x.hotel_id AND p.r = y.hotel_id), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY round(similarity, 6) DESC, similar_id) AS rank "
     "FROM cand) SELECT hotel_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 5")
+_STOP_LIST = "(SELECT list(DISTINCT word) AS sl FROM stopwords WHERE word IS NOT NULL) s"
+TOKENIZE_WORDS_SQL = (
+    "WITH content AS (" + BUILD_CONTENT_SQL + ") SELECT hotel_id, list_filter(" + _WORDS.format("content")
+    + ", lambda t: NOT list_contains(s.sl, t)) AS tokens FROM content, " + _STOP_LIST)
+REMOVE_STOPWORDS_SQL = (
+    "WITH content AS (" + BUILD_CONTENT_SQL + ") SELECT hotel_id, list_filter(list_filter("
+    "regexp_split_to_array(lower(content), '\\s+'), lambda x: x <> ''), lambda t: NOT list_contains(s.sl, t)) "
+    "AS tokens "
+    "FROM content, " + _STOP_LIST)
