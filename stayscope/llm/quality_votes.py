@@ -74,26 +74,23 @@ def text_counts(text: Column) -> Column:
     return let(F.coalesce(text, F.lit("")), counts)
 
 
-def share(part: str, whole: str = "n_words") -> Column:
-    return F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
-
-
-def vote(bad: Column, good: Column) -> Column:
-    return F.when(bad, BAD).when(good, GOOD).otherwise(ABSTAIN)
+# Each rule looks at one habit of machine-made or broken text: when it votes bad,
+# and when it votes good. Between the two a count says little, and it abstains.
+RULES = {
+    "word_length": ("word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words", "word_chars BETWEEN 3.5 * n_words AND 9 * n_words"),
+    "symbols": ("n_symbols > 0.2 * n_words", "n_symbols < 0.02 * n_words"),
+    "line_repeats": ("n_dup_lines > 0.05 * n_words", "n_dup_lines = 0"),
+    "phrase_repeats": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
+    "sentences": ("n_stops NOT BETWEEN 0.01 * n_words AND 0.6 * n_words", "n_stops BETWEEN 0.03 * n_words AND 0.35 * n_words"),
+    "marks": ("n_marks > 0.14 * word_chars", "n_marks < 0.05 * word_chars"),
+    "mark_pairs": ("n_mark_pairs > 0.2 * n_words", "n_mark_pairs < 0.05 * n_words"),
+    "capitals": ("n_capitals > 0.5 * word_chars", "n_capitals < 0.1 * word_chars"),
+}
 
 
-# Each rule votes on one habit of machine-made or broken text. Between the two
-# bounds a count says little, and the rule abstains.
-RULES: dict[str, Column] = {
-    "word_length": vote(~share("word_chars").between(2.5, 12), share("word_chars").between(3.5, 9)),
-    "symbols": vote(share("n_symbols") > 0.2, share("n_symbols") < 0.02),
-    "line_repeats": vote(F.col("n_dup_lines") * 20 > F.col("n_words"), F.col("n_dup_lines") == 0),
-    "phrase_repeats": vote(share("n_repeat_words") > 0.3, share("n_repeat_words") < 0.1),
-    "sentences": vote(~share("n_stops").between(0.01, 0.6), share("n_stops").between(0.03, 0.35)),
-    "marks": vote(share("n_marks", "word_chars") > 0.14, share("n_marks", "word_chars") < 0.05),
-    "mark_pairs": vote(share("n_mark_pairs") > 0.2, share("n_mark_pairs") < 0.05),
-    "capitals": vote(share("n_capitals", "word_chars") > 0.5, share("n_capitals", "word_chars") < 0.1),
-}
+def vote(rule: tuple[str, str]) -> Column:
+    bad, good = rule
+    return F.when(F.expr(bad), BAD).when(F.expr(good), GOOD).otherwise(ABSTAIN)
 
 
 def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict[int, tuple[float, float]]]]:
@@ -125,19 +122,19 @@ def log_odds(votes: tuple[int, ...], prior: float, likely: list[dict[int, tuple[
     return log(prior / (1 - prior)) + sum(log(table[v][0] / table[v][1]) for v, table in zip(votes, likely))
 
 
-def quality_posterior(counts: DataFrame, rules: dict[str, Column] = RULES) -> Column:
+def quality_posterior(counts: DataFrame, rules: dict[str, tuple[str, str]] = RULES) -> Column:
     """Probability of good text for every row of ``counts``, fitted on all of them.
 
     Only the distinct vote patterns, at most three to the number of rules,
     reach the driver.
     """
-    names = list(rules)
-    patterns = counts.select(*[vote.alias(name) for name, vote in rules.items()]).groupBy(*names).count().collect()
-    prior, likely = fit_votes(sorted((tuple(row[name] for name in names), row["count"]) for row in patterns))
+    votes = [vote(rule) for rule in rules.values()]
+    patterns = counts.select(F.array(*votes).alias("votes")).groupBy("votes").count().collect()
+    prior, likely = fit_votes(sorted((tuple(row["votes"]), row["count"]) for row in patterns))
     odds = F.lit(log(prior / (1 - prior)))
-    for rule, table in zip(rules.values(), likely):
-        odds += F.when(rule == GOOD, log(table[GOOD][0] / table[GOOD][1])).when(rule == BAD, log(table[BAD][0] / table[BAD][1])).otherwise(
-            log(table[ABSTAIN][0] / table[ABSTAIN][1]))
+    for cast, table in zip(votes, likely):
+        weight = {value: log(good / bad) for value, (good, bad) in table.items()}
+        odds += F.when(cast == GOOD, weight[GOOD]).when(cast == BAD, weight[BAD]).otherwise(weight[ABSTAIN])
     return 1 / (1 + F.exp(-odds))
 
 
