@@ -211,7 +211,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Equal sets are one case from here on, however many documents hold them.
     filled = described.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    compared = candidate_blocks(sets).join(texts, "doc_id").select("hub", "i", "j", "block", "doc_id", shingle_bytes("text").alias("packed"))
+    # The candidates grow with the corpus, so the plan must not count on broadcasting them.
+    compared = candidate_blocks(sets).hint("merge").join(texts, "doc_id").select("hub", "i", "j", "block", "doc_id", shingle_bytes("text").alias("packed"))
     links = (compared.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "doc_id")
              .mapInArrow(confirm_groups, "a long, b long"))
     components = connected_components(links)
