@@ -8,6 +8,8 @@ under the shared checkpoint folder, then returns the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,29 +47,25 @@ def stream_search_answers(spark: SparkSession, base: str) -> DataFrame:
     return answers.answers()
 
 
-def crawl_month(ts: F.Column) -> F.Column:
-    """Calendar month (UTC) of a crawl time, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM")
-
-
 def merge_monthly_crawls(spark: SparkSession, raw: DataFrame, root: str) -> ReviewStore:
-    """Merge crawls into the store one calendar month at a time, oldest first.
+    """Merge crawls into the store one calendar month (UTC) at a time, oldest first.
 
-    Finished months are recorded as marker files in a manifest folder; a
-    rerun skips them, and a month merged again (after a stop before its
-    marker was written) merges to the same rows.
+    Finished months are recorded as marker files; a rerun skips them, and a
+    month merged again after a stop changes nothing. Each month is read by a
+    range of crawl times, which the files' own statistics can narrow down.
     """
     store = ReviewStore(spark, f"{root.rstrip('/')}/target")
     manifest = f"{root.rstrip('/')}/_applied"
-    rows = raw.select(*RAW_COLUMNS).withColumn("_month", crawl_month(F.col("crawled_at")))
-    # One row per calendar month present in the crawl log.
-    months = sorted(r[0] for r in rows.select("_month").distinct().collect())
+    rows = raw.select(*RAW_COLUMNS)
     done = done_names(spark, manifest)
-    for month in months:
-        if month in done:
-            continue
-        store.merge(rows.where(F.col("_month") == month).drop("_month"))
-        mark_done(spark, manifest, month)
+    utc = F.to_utc_timestamp("crawled_at", F.current_timezone())
+    # One row per calendar month present in the crawl log.
+    for month in sorted(r[0] for r in rows.select(F.date_format(utc, "yyyy-MM")).distinct().collect()):
+        if month not in done:
+            start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+            end = (start + dt.timedelta(days=31)).replace(day=1)
+            store.merge(rows.where((F.col("crawled_at") >= F.lit(start)) & (F.col("crawled_at") < F.lit(end))))
+            mark_done(spark, manifest, month)
     return store
 
 

@@ -1,15 +1,13 @@
 """Streaming review ingestion and streaming monthly review counts.
 
 Scraped reviews arrive as a file stream in micro-batches. Each batch is
-merged into the bucketed current-reviews store (see ``store``); a batch that
-is replayed after a restart merges to the same result, so the checkpointed
+merged into the current-reviews store (see ``store``); a batch that is replayed after a restart merges to the same result, so the checkpointed
 stream plus the idempotent merge give exactly-once results. Rows whose hotel
 is NULL or not catalogued are copied to a quarantine folder keyed by batch.
 
-Monthly counts are a per-bucket summary of the store: after a merge the
-touched buckets' (hotel, month) counts are recomputed from their current
-rows, so a re-crawl that moves a review to another month or hotel moves its
-count, and late rows are counted like any other.
+Monthly counts come from the current rows of the store, of which they read
+four narrow columns: a re-crawl that moves a review to another month or hotel
+moves its count, and late rows are counted like any other.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from stayscope import schemas
 from stayscope.functions.dates import month_end
 from stayscope.sources.reviews import RAW_COLUMNS, quarantined, with_review_fields
-from stayscope.streaming.store import DEFAULT_BUCKETS, ReviewStore, is_directory
+from stayscope.streaming.store import ReviewStore, is_directory
 
 
 def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -34,31 +32,14 @@ def table_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-def monthly_counts(merged: DataFrame, catalogue_ids: DataFrame) -> DataFrame:
-    """(bucket, hotel_id, month, review_count) over dated reviews of catalogued hotels.
-
-    Every touched bucket also gets one empty marker row, so a bucket whose
-    last counted review moved away is overwritten rather than left stale.
-    """
-    dated = (merged.where(F.col("review_day").isNotNull())
-             .join(catalogue_ids, "hotel_id", "left_semi"))
-    counts = (dated.groupBy("bucket", "hotel_id", month_end(F.col("review_day")).alias("month"))
-              .agg(F.count("*").alias("review_count")))
-    markers = merged.select("bucket").distinct().select(
-        "bucket", F.lit(None).cast("long").alias("hotel_id"), F.lit(None).cast("date").alias("month"),
-        F.lit(0).cast("long").alias("review_count"))
-    return counts.unionByName(markers)
-
-
 class ReviewIngest:
-    """Folders of one ingestion: store, quarantine, monthly counts and stream checkpoint."""
+    """Folders of one ingestion: store, quarantine and stream checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: str, catalogue: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, catalogue: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = ReviewStore(spark, f"{self.root}/current", buckets)
+        self.store = ReviewStore(spark, f"{self.root}/current")
         self.quarantine = f"{self.root}/quarantine"
-        self.monthly = f"{self.root}/monthly_counts"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.catalogue_ids = catalogue.select("hotel_id").distinct()
 
@@ -67,7 +48,7 @@ class ReviewIngest:
         (quarantined(rows, self.catalogue_ids).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine))
-        self.store.merge(rows, [(self.monthly, lambda m: monthly_counts(m, self.catalogue_ids))])
+        self.store.merge(rows)
 
     def run(self, stream: DataFrame, available_now: bool = True):
         """Start the ingestion stream; with ``available_now`` it stops when caught up."""
@@ -79,7 +60,6 @@ class ReviewIngest:
         return self.store.current().select(*schemas.CURRENT_REVIEW_COLUMNS)
 
     def monthly_volume(self) -> DataFrame:
-        counts = self.spark.read.parquet(self.monthly)
-        return (counts.where(F.col("hotel_id").isNotNull())
-                .groupBy("hotel_id", "month").agg(F.sum("review_count").alias("review_count"))
-                .where(F.col("review_count") > 0))
+        """Dated reviews of catalogued hotels per hotel and month."""
+        dated = self.store.current().where(F.col("review_day").isNotNull()).join(self.catalogue_ids, "hotel_id", "left_semi")
+        return dated.groupBy("hotel_id", month_end(F.col("review_day")).alias("month")).agg(F.count("*").alias("review_count"))

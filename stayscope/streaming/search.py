@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.plans.inputs import Inputs
-from stayscope.plans.search import SearchIndex, normalized_queries, rank_queries
+from stayscope.plans.search import ANSWERS, SearchIndex, normalized_queries, rank_queries
+from stayscope.streaming.store import path_exists
 
 
 class SearchAnswers:
@@ -38,4 +39,7 @@ class SearchAnswers:
         return writer.start()
 
     def answers(self) -> DataFrame:
-        return self.spark.read.parquet(self.results).drop("batch_id")
+        """All answers so far; no rows before the first one."""
+        if not path_exists(self.spark, self.results):
+            return self.spark.createDataFrame([], ANSWERS)
+        return self.spark.read.schema(ANSWERS).parquet(self.results).drop("batch_id")

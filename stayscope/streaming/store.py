@@ -1,31 +1,23 @@
 """A current-reviews table that accepts crawls in any order, any number of times.
 
-The table is stored as Parquet partitioned by a hash bucket of the review id.
-Merging a batch rewrites only the buckets the batch touches: their stored
-rows and the batch rows are reduced to the latest crawl per review id, and
-those buckets are overwritten in place (dynamic partition overwrite). The
-result of a merge depends only on the union of all rows ever merged, so
+Merging a batch only appends its rows. The latest crawl of every review is
+picked when the table is read, so the result depends only on the set of rows
+ever merged:
 
 * an older crawl never replaces a newer one, whatever the arrival order;
-* re-applying a batch changes nothing (idempotent);
-* a merge interrupted half-way is completed by merging the batch again.
+* a batch merged twice, or half-way and then again, changes nothing;
+* no merge rewrites or removes what is stored.
 
-Per-bucket summaries (such as monthly counts) are maintained the same way:
-recomputed for the touched buckets from their merged rows.
+``compact`` writes the current rows as a new version of the table beside the
+old one, which stays in use until the new one is complete.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stayscope.session import materialize
 from stayscope.sources.reviews import latest_crawl
 
-DEFAULT_BUCKETS = 16
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -59,63 +51,32 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the bucket partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+class ReviewStore:
+    """Appended crawls of reviews, read as the latest crawl of every review id.
 
+    Version 0 of the table grows from its first merge. A compacted version
+    counts once ``mark_done`` has named it; merges then go on there. Compact
+    while no merge runs.
+    """
 
-class ReviewStore:
-    """Bucketed table of the latest crawl of every review id."""
+    def __init__(self, spark: SparkSession, path: str, key: str = "review_id", order: str = "crawled_at"):
+        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS,
-                 key: str = "review_id", order: str = "crawled_at"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.key = key
-        self.order = order
+    def version(self) -> int:
+        return max(map(int, done_names(self.spark, f"{self.path}/_versions")), default=0)
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def table(self) -> str:
+        return f"{self.path}/v{self.version()}"
 
-    def table(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+    def merge(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.table())
 
     def current(self) -> DataFrame:
-        """The stored rows without the bucket column."""
-        table = self.table()
-        if table is None:
-            raise FileNotFoundError(self.path)
-        return table.drop("bucket")
-
-    def merge(self, rows: DataFrame,
-              summaries: list[tuple[str, Callable[[DataFrame], DataFrame]]] = ()) -> DataFrame:
-        """Merge ``rows`` (same columns as the table) and refresh per-bucket summaries.
-
-        ``summaries`` pairs a folder with a function from merged bucket rows
-        (including ``bucket``) to summary rows (also carrying ``bucket``).
-        Returns the merged rows of the touched buckets. The input must be
-        deterministic (a table or a stream micro-batch); the merged rows are
-        checkpointed before the buckets they were read from are overwritten.
-        """
-        incoming = rows.withColumn("bucket", self.bucket())
-        # At most one row per bucket value.
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return incoming
-        stored = self.table()
-        combined = incoming
-        if stored is not None:
-            combined = stored.where(F.col("bucket").isin(touched)).unionByName(incoming)
-        # Bucket is a function of the key, so grouping by (bucket, key) after
-        # one shuffle by bucket leaves each bucket in one task: one file per
-        # bucket on write, and summaries group without another shuffle.
-        combined = combined.repartition("bucket")
-        merged = materialize(latest_crawl(combined, ["bucket", self.key], self.order))
-        write_buckets(merged, self.path)
-        for folder, summarize in summaries:
-            write_buckets(summarize(merged), folder)
-        return merged
+        """The latest crawl of every review."""
+        return latest_crawl(self.spark.read.parquet(self.table()), [self.key], self.order)
+
+    def compact(self) -> None:
+        """Store current rows only, as the next version; one that a stop left unfinished is written again."""
+        following = self.version() + 1
+        self.current().write.mode("overwrite").parquet(f"{self.path}/v{following}")
+        mark_done(self.spark, f"{self.path}/_versions", str(following))

@@ -11,6 +11,7 @@ from stayscope.plans import search, streams
 from stayscope.plans.inputs import Inputs
 from stayscope.sources.reviews import RAW_COLUMNS
 from stayscope.streaming.reviews import ReviewIngest, table_stream
+from stayscope.streaming.search import SearchAnswers
 from stayscope.streaming.store import ReviewStore
 from tests.conftest import same_values, rows
 
@@ -26,7 +27,7 @@ def _row(review_id, body, day):
 
 
 def test_store_keeps_latest_crawl_whatever_the_order(spark, tmp_path):
-    store = ReviewStore(spark, str(tmp_path / "store"), buckets=4)
+    store = ReviewStore(spark, str(tmp_path / "store"))
     newer = [_row(1, "edited", 20), _row(2, "only", 5)]
     older = [_row(1, "first", 10)]
     store.merge(_raw(spark, newer))
@@ -34,6 +35,30 @@ def test_store_keeps_latest_crawl_whatever_the_order(spark, tmp_path):
     store.merge(_raw(spark, newer))
     got = {r.review_id: r.body for r in store.current().collect()}
     assert got == {1: "edited", 2: "only"}
+    store.compact()
+    store.merge(_raw(spark, [_row(2, "newest", 21)]))
+    assert {r.review_id: r.body for r in store.current().collect()} == {1: "edited", 2: "newest"}
+
+
+def test_stopped_merges_lose_nothing(spark, odd, tmp_path):
+    """Stops after part of a month was stored, and before a compacted version was complete."""
+    raw = Inputs(spark, odd).raw("hotel_comments").select(*RAW_COLUMNS)
+    store = ReviewStore(spark, str(tmp_path / "upsert" / "target"))
+    store.merge(raw.where("review_id % 3 = 0"))
+    raw.limit(5).write.parquet(f"{store.path}/v1")
+    merged = streams.merge_monthly_crawls(spark, raw, str(tmp_path / "upsert"))
+    merged.compact()
+    want = Inputs(spark, odd).raw("hotel_comments").groupBy("review_id").agg(F.max("crawled_at").alias("crawled_at"))
+    cols = ["review_id", "crawled_at"]
+    assert rows(merged.current().toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_stream_without_answerable_query(spark, data_root, tmp_path):
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    answers = SearchAnswers(inputs, str(tmp_path / "answers"))
+    assert answers.answers().count() == 0
+    answers.apply(inputs.raw("search_queries").withColumn("top_k", F.lit(0)), 0)
+    assert answers.answers().count() == 0
 
 
 def _landing(spark, odd, folder, months):
@@ -52,10 +77,10 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, odd, tmp_path)
     landing = str(tmp_path / "landing")
     total = _landing(spark, odd, landing, 3)
     inputs = Inputs(spark, odd)
-    ingest = ReviewIngest(spark, str(tmp_path / "ingest"), inputs.catalogue, buckets=4)
+    ingest = ReviewIngest(spark, str(tmp_path / "ingest"), inputs.catalogue)
     ingest.run(table_stream(spark, landing, schemas.HOTEL_COMMENTS, max_files=1)).awaitTermination()
     _landing(spark, odd, landing, total)
-    again = ReviewIngest(spark, str(tmp_path / "ingest"), inputs.catalogue, buckets=4)
+    again = ReviewIngest(spark, str(tmp_path / "ingest"), inputs.catalogue)
     again.run(table_stream(spark, landing, schemas.HOTEL_COMMENTS, max_files=2)).awaitTermination()
     got = again.current_reviews()
     want = review_jobs.load_reviews(spark, odd)
