@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent numeral after ',' became '.': optional sign, digits
 # with an optional fraction or a fraction alone, optional exponent.
-LENIENT_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LENIENT_NUMERAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Unsigned digits with one optional '.' or ',' fraction, the whole string untrimmed.
-STRICT_NUMERAL = r"^[0-9]+([.,][0-9]+)?$"
+STRICT_NUMERAL = r"\A[0-9]+([.,][0-9]+)?\z"
+# White space at either end of a text: ASCII white space and Unicode separators.
+EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 # Class thresholds: below 6 is low, below 8 is medium, 8 and above is high.
 LOW_BELOW = 6.0
@@ -32,7 +34,7 @@ def lenient_score(raw: Column) -> Column:
     'NaN', 'inf', '8d' and numbers with more than one separator. Non-finite
     results (an overflowing exponent) are NULL as well.
     """
-    text = F.regexp_replace(F.translate(raw, ",", "."), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.translate(raw, ",", "."), EDGE_SPACE, "")
     parsed = F.when(text.rlike(LENIENT_NUMERAL), text.try_cast("double"))
     return _finite(parsed)
 

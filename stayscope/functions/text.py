@@ -18,8 +18,10 @@ from pyspark.sql.types import StringType
 
 # Letters, digits and '_' form word runs; Java's \w is ASCII-only, so spell it out.
 WORD_CHARS = r"\p{L}\p{N}_"
+# White space of any kind, no-break spaces included; Java's \s is ASCII-only.
+ANY_SPACE = r"[\s\p{Z}]"
 # Syllables: a word run, the ellipsis '...', or any other single non-space character.
-SYLLABLE = rf"[{WORD_CHARS}]+|\.\.\.|\S"
+SYLLABLE = rf"[{WORD_CHARS}]+|\.\.\.|[^\s\p{{Z}}]"
 # Quote characters removed from review titles: straight, left and right double quotes.
 TITLE_QUOTES = '"“”'
 
@@ -100,7 +102,7 @@ def segment_pattern(phrases: list[str]) -> str:
         node[""] = {}
 
     def branch(node: dict) -> str:
-        alts = [r"\s+" + s + branch(child) for s, child in sorted(node.items()) if s]
+        alts = [ANY_SPACE + "+" + s + branch(child) for s, child in sorted(node.items()) if s]
         if "" in node:
             alts.append(_END_OF_WORD)
         return "(?:" + "|".join(alts) + ")"
@@ -118,7 +120,7 @@ def segment(text: Column, phrases: list[str]) -> Column:
     word becomes a single '_'.
     """
     found = F.regexp_extract_all(text, F.lit(segment_pattern(phrases)), 0)
-    return F.transform(found, lambda t: F.regexp_replace(t, r"\s+", "_"))
+    return F.transform(found, lambda t: F.regexp_replace(t, ANY_SPACE + "+", "_"))
 
 
 def word_runs(text: Column, min_length: int = 2) -> Column:

@@ -16,15 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.scores import lenient_score, score_class, strict_score
+from stayscope.functions.scores import EDGE_SPACE, lenient_score, score_class, strict_score
 from stayscope.schemas import SCORES
 
 ATTRIBUTES = ["hotel_id", "hotel_name", "hotel_rank", "hotel_address", "description", "comments_count"]
 CLASSES = [f"{c}_class" for c in SCORES]
 PROFILE_COLUMNS = ATTRIBUTES + SCORES + CLASSES
 DEFAULT_MIN_REVIEWS = 5
-# Edge white space stripped from descriptions: ASCII white space and Unicode separators.
-EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def parse_scores_lenient(catalogue: DataFrame, columns: list[str] = SCORES) -> DataFrame:

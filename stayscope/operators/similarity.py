@@ -40,7 +40,7 @@ def cosine(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """Similarity of every pair sharing a term: (corpus..., left_key, right_key, similarity)."""
     keys = list(corpus or [])
     return (products(left, right, left_key, right_key, keys)
-            .groupBy(*keys, left_key, right_key).agg(F.sum("value").alias("similarity")))
+            .groupBy(*keys, left_key, right_key).agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity")))
 
 
 def smallest_ids(candidates: DataFrame, item: str, k: int, corpus: list[str] | None = None):
@@ -94,7 +94,7 @@ def top_k(left: DataFrame, right: DataFrame, owners: DataFrame, candidates: Data
         prods = prods.where(F.col(owner) != F.col(item))
     fill = fill_rows(owners, candidates, owner, item, k, keys, exclude_self)
     scores = (prods.unionByName(fill)
-              .groupBy(*keys, owner, item).agg(F.sum("value").alias("similarity")))
+              .groupBy(*keys, owner, item).agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity")))
     w = Window.partitionBy(*keys, owner).orderBy(rank_key(F.col("similarity")).desc(), F.col(item))
     ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     if per_owner_k:
@@ -179,7 +179,7 @@ def rescore(candidates: DataFrame, postings: DataFrame, key: str, k: int) -> Dat
     scored = (candidates.join(lhs, "_a").join(rhs, ["_b", "term"])
               .select("_a", "_b", (F.col("_wa") * F.col("_wb")).alias("value")))
     zeros = candidates.select("_a", "_b", F.lit(0.0).alias("value"))
-    sims = scored.unionByName(zeros).groupBy("_a", "_b").agg(F.sum("value").alias("similarity"))
+    sims = scored.unionByName(zeros).groupBy("_a", "_b").agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity"))
     w = Window.partitionBy("_a").orderBy(rank_key(F.col("similarity")).desc(), F.col("_b"))
     return sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

@@ -39,11 +39,15 @@ def aspect_means_of(catalogue: DataFrame) -> DataFrame:
     """One row: each aspect's mean over all parsed hotels, 2 decimals, ties to even.
 
     Values are summed as decimals so the rounded mean does not depend on the
-    order in which partial sums are combined.
+    order in which partial sums are combined. A column with a number too large
+    for a decimal is summed as doubles.
     """
-    parsed = parse_scores_lenient(catalogue, ASPECTS)
-    return parsed.agg(*[
-        F.bround(F.avg(F.col(c).cast("decimal(30,10)")), 2).cast("double").alias(c) for c in ASPECTS])
+    def mean(column: str) -> Column:
+        exact = F.col(column).try_cast("decimal(30,10)")
+        return (F.when(F.count(exact) == F.count(column), F.bround(F.avg(exact), 2).cast("double"))
+                .otherwise(F.bround(F.avg(column), 2)).alias(column))
+
+    return parse_scores_lenient(catalogue, ASPECTS).agg(*map(mean, ASPECTS))
 
 
 def aspect_means(spark: SparkSession, base: str) -> DataFrame:
@@ -212,11 +216,12 @@ def approx_distinct_reviewers(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct pseudo users per hotel from mergeable HLL sketches.
 
     Sketches merge across tasks, so a hot hotel is estimated without moving
-    its reviews to one task; small counts stay exact (list mode).
+    its reviews to one task; small counts stay exact (list mode). Sketches
+    ignore empty strings, so every key gets a prefix.
     """
     named = Inputs(spark, base).hotel_reviews.where(F.col("reviewer_name").isNotNull())
     return (named.groupBy("hotel_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pseudo_user_id", 14)).alias("guest_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "pseudo_user_id"), 14)).alias("guest_estimate")))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:

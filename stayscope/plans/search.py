@@ -19,6 +19,7 @@ from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
 from stayscope.plans.catalogue import BUILD_CONTENT_SQL
 from stayscope.plans.inputs import Inputs
+from stayscope.plans.insight import lookup_hotel
 from stayscope.session import materialize, scratch_path
 
 GENERATE_SIMILAR = "Generate Similar"
@@ -127,6 +128,30 @@ def similar_hotels_of(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
     return blocks.blocked_top_k(corpus.postings, corpus.docs, "hotel_id", "similar_id", k)
 
 
+def pick_similar_hotels(spark: SparkSession, base: str) -> DataFrame:
+    """The five hotels most similar to each logged pick; neighbours are worked out for picked hotels only."""
+    inputs = Inputs(spark, base)
+    corpus = Corpus(inputs, COSINE_SIMILARITY)
+    picks = lookup_hotel(spark, base).select("pick_id", "hotel_id")
+    picked = picks.select("hotel_id").distinct()
+    near = blocks.blocked_top_k(corpus.postings, corpus.docs, "hotel_id", "similar_id", DEFAULT_K, owners=picked)
+    names = inputs.catalogue.select(F.col("hotel_id").alias("similar_id"), F.col("hotel_name").alias("similar_name"))
+    return picks.join(near, "hotel_id").join(names, "similar_id").select(
+        "pick_id", "hotel_id", "rank", "similar_id", "similar_name", "similarity")
+
+
+def search_term_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Every searched word: searches that use it, searchable hotels that mention it, and its latest search."""
+    inputs = Inputs(spark, base)
+    searched = (query_tokens(inputs.raw("search_queries"), COSINE_SIMILARITY, inputs)
+                .select("submitted_at", F.explode(F.array_distinct("tokens")).alias("word"))
+                .groupBy("word").agg(F.count(F.lit(1)).alias("search_count"), F.max("submitted_at").alias("last_searched_at")))
+    mentioned = (tokenize_words(spark, base).select(F.explode(F.array_distinct("tokens")).alias("word"))
+                 .groupBy("word").agg(F.count(F.lit(1)).alias("hotel_count")))
+    return searched.join(mentioned, "word", "left").select(
+        "word", "search_count", F.coalesce("hotel_count", F.lit(0)).alias("hotel_count"), "last_searched_at")
+
+
 def similar_hotels(spark: SparkSession, base: str) -> DataFrame:
     return similar_hotels_of(Corpus(Inputs(spark, base), COSINE_SIMILARITY))
 
@@ -252,6 +277,9 @@ class SearchIndex:
         return self._docs[method]
 
 
+ANSWERS = "query_id bigint, method string, rank int, hotel_id bigint, hotel_name string, similarity double"
+
+
 def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Ranked hotels for normalised queries (see ``normalized_queries``).
 
@@ -265,7 +293,7 @@ def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None =
     results = []
     for method, thresholds, max_k in plan:
         if method not in SearchIndex.FORMULA:
-            continue
+            raise ValueError(f"unknown search method {method!r}; known are {', '.join(SearchIndex.FORMULA)}")
         formula = SearchIndex.FORMULA[method]
         member = F.filter(F.array(*[F.lit(t) for t in sorted(thresholds)]),
                           lambda t: t < F.col("comments_count"))
@@ -283,8 +311,7 @@ def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None =
         results.append(ranked.select("query_id", F.lit(method).alias("method"), "rank", "hotel_id",
                                      sim.alias("similarity")))
     if not results:
-        return inputs.spark.createDataFrame(
-            [], "query_id bigint, method string, rank int, hotel_id bigint, hotel_name string, similarity double")
+        return inputs.spark.createDataFrame([], ANSWERS)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -9,6 +9,7 @@ the reliable checkpoint folder that jobs use to cut long lineages.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder (HDFS, object
-    store); it is read from the session and used as is. Only when it is unset,
-    as in a local test session, a fresh local folder is created for this run.
+    store); it is read from the session and used as is. Only where it is unset
+    in a local session, a fresh local folder is created for this run; on a
+    cluster, executors could not read each other's files there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="stayscope-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
