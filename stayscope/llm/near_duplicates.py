@@ -219,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     of_set = (sets.select("set_key", F.col("doc_id").alias("node")).join(components, "node", "left")
               .select("set_key", F.coalesce("component", "node").alias("component")))
     found = described.join(of_set, "set_key", "left").withColumn(
-        "component_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")))
+        "component_id", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -31,10 +32,10 @@ def test_counts_equal_plain_python(spark):
 
 def test_votes_find_faults_without_labels():
     """Rules that err at known rates, on made-up texts of which a fifth are bad."""
-    patterns = {}
+    draw, patterns = random.Random(1), {}
     for index in range(20_000):
         good = index % 5 > 0
-        votes = tuple((1 if good else -1) * (1 if (index * 7919 + rule * 104_729) % 100 >= 10 + 5 * rule else -1) for rule in range(4))
+        votes = tuple((1 if good else -1) * (1 if draw.random() >= 0.1 + 0.05 * rule else -1) for rule in range(4))
         patterns[votes] = patterns.get(votes, 0) + 1
     prior, likely = quality_votes.fit_votes(sorted(patterns.items()))
     assert abs(prior - 0.8) < 0.1
