@@ -140,10 +140,11 @@ class TextEncoder:
         self.vocabulary, self.split, self.known = vocabulary, regex.compile(pattern), {}
 
     def chunk(self, chunk: str) -> bytes:
-        tokens = []
-        for part in self.split.findall(chunk):
-            tokens += PrefixTable(self.vocabulary, part.encode()).tokens()
-        packed = np.array(tokens, "<u4").tobytes()
+        parts = self.split.findall(chunk)
+        if len(parts) > 1:  # a word with its punctuation: the word alone may be known
+            packed = b"".join([self.known.get(part) or self.chunk(part) for part in parts])
+        else:
+            packed = np.array(PrefixTable(self.vocabulary, chunk.encode()).tokens(), "<u4").tobytes()
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self.known) >= REMEMBERED_CHUNKS:
                 self.known.clear()
