@@ -1,8 +1,8 @@
 """Text column expressions: Unicode form, titles, pseudo users and syllables.
 
-Everything here is a JVM expression except Unicode NFC composition, which
-Spark lacks; that one runs as an Arrow-batched pandas UDF that only receives
-the rare values that can change under NFC (all others pass through as NULL).
+Everything here is a JVM expression except two Arrow-batched pandas UDFs:
+Unicode NFC composition, which Spark lacks and which only receives the rare
+values that it can change, and segmentation against a lexicon.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from pyspark.sql.types import StringType
 
 # Letters, digits and '_' form word runs; Java's \w is ASCII-only, so spell it out.
 WORD_CHARS = r"\p{L}\p{N}_"
-# White space of any kind, no-break spaces included; Java's \s is ASCII-only.
-ANY_SPACE = r"[\s\p{Z}]"
 # Syllables: a word run, the ellipsis '...', or any other single non-space character.
-SYLLABLE = rf"[{WORD_CHARS}]+|\.\.\.|[^\s\p{{Z}}]"
+SYLLABLE = regex.compile(rf"[{WORD_CHARS}]+|\.\.\.|[^ \t\n\x0b\f\r\p{{Z}}]")
 # Quote characters removed from review titles: straight, left and right double quotes.
 TITLE_QUOTES = '"“”'
 
@@ -70,57 +68,45 @@ def pseudo_user(name: Column, nationality: Column, group: Column) -> Column:
 
 
 _PHRASE_SYLLABLE = regex.compile(r"^[\p{L}\p{N}_]+$")
-_END_OF_WORD = rf"(?![{WORD_CHARS}])"
 
 
-def lexicon_syllables(phrases: list[str]) -> list[tuple[str, ...]]:
-    """Valid lexicon entries as syllable tuples: 2 to 4 word runs, NFC, lower case."""
+def lexicon_phrases(phrases: list[str]) -> frozenset[str]:
+    """Valid lexicon entries: 2 to 4 word runs separated by one space, in NFC and lower case."""
     out = set()
     for phrase in phrases:
         if phrase is None:
             continue
         parts = unicodedata.normalize("NFC", phrase).lower().split(" ")
         if 2 <= len(parts) <= 4 and all(_PHRASE_SYLLABLE.match(p) for p in parts):
-            out.add(tuple(parts))
-    return sorted(out)
+            out.add(" ".join(parts))
+    return frozenset(out)
 
 
-def segment_pattern(phrases: list[str]) -> str:
-    """Java regex whose successive matches are the segmented tokens of a text.
-
-    Lexicon words are tried first, as a trie so each position costs one
-    branch per distinct first syllable; at every trie node longer
-    continuations come before the end of a word, which makes the scan
-    leftmost-longest. Matching ignores case. Anything else falls back to a
-    single syllable.
-    """
-    trie: dict = {}
-    for parts in lexicon_syllables(phrases):
-        node = trie
-        for part in parts:
-            node = node.setdefault(part, {})
-        node[""] = {}
-
-    def branch(node: dict) -> str:
-        alts = [ANY_SPACE + "+" + s + branch(child) for s, child in sorted(node.items()) if s]
-        if "" in node:
-            alts.append(_END_OF_WORD)
-        return "(?:" + "|".join(alts) + ")"
-
-    words = [s + branch(child) for s, child in sorted(trie.items())]
-    if not words:
-        return SYLLABLE
-    return "(?iu)(?:" + "|".join(words) + ")|" + SYLLABLE
+def join_compounds(syllables: list[str], phrases: frozenset[str]) -> list[str]:
+    """Join the longest phrase that starts at each syllable with '_', from left to right."""
+    lowered = [syllable.lower() for syllable in syllables]
+    tokens, at = [], 0
+    while at < len(syllables):
+        size = next((n for n in (4, 3, 2) if " ".join(lowered[at:at + n]) in phrases), 1)
+        tokens.append("_".join(syllables[at:at + size]))
+        at += size
+    return tokens
 
 
 def segment(text: Column, phrases: list[str]) -> Column:
     """Syllables of ``text`` with multi-syllable lexicon words joined by '_'.
 
     Original case is kept; white space between the syllables of a matched
-    word becomes a single '_'.
+    word becomes a single '_'. The time depends on the text alone, not on the
+    size of the lexicon.
     """
-    found = F.regexp_extract_all(text, F.lit(segment_pattern(phrases)), 0)
-    return F.transform(found, lambda t: F.regexp_replace(t, ANY_SPACE + "+", "_"))
+    known = lexicon_phrases(phrases)
+
+    @F.pandas_udf("array<string>")
+    def tokens(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: join_compounds(SYLLABLE.findall(t), known) if isinstance(t, str) else None)
+
+    return tokens(text)
 
 
 def word_runs(text: Column, min_length: int = 2) -> Column:

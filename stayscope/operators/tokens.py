@@ -8,25 +8,20 @@
   punctuation, stop words and tokens of two characters or fewer dropped
   (review keywords).
 
-All of them are per-row JVM expressions (regex extraction and higher-order
-array functions), so tokenizing never shuffles. Word lists (stop words, the
-compound lexicon) are lookup tables; when they are within a checked size
-they travel inside the plan as literal sets or a trie regex, like a
-broadcast. Beyond that size a stop list is applied with an anti join and the
-lexicon with a join of candidate phrases followed by a per-row fold.
+All of them work row by row, so tokenizing never shuffles. Word lists (stop
+words, the compound lexicon) are dictionaries: they are collected once, within
+a checked size, and looked up as hash sets whatever their length.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.text import SYLLABLE, WORD_CHARS, nfc, segment, word_runs
+from stayscope.functions.text import WORD_CHARS, nfc, segment, word_runs
 
-# Largest word list shipped inside the plan; larger lists take the join path.
-MAX_INLINE_WORDS = 200_000
+# No dictionary is longer; a table beyond this size is not a word list.
+MAX_WORDS = 1_000_000
 
 # Tokens dropped by the log2 search tokenizer (after digits are stripped):
 # empty, comma, period, ellipsis, hyphen, colon, semicolon, question mark,
@@ -38,28 +33,15 @@ REVIEW_PUNCTUATION = ["!", "?", ".", ",", ":", ";", "(", ")", "+", "/", '"', "&"
                       "[", "]", "“", "”", "'"]
 
 DIGIT_RUN = "[0-9]+"
-WORD_RUN = rf"^[{WORD_CHARS}]+$"
-
-
-@dataclass
-class WordList:
-    """A distinct word table plus, when small enough, the same words inline."""
-
-    table: DataFrame
-    inline: list[str] | None
 
-    @classmethod
-    def from_table(cls, df: DataFrame, column: str) -> "WordList":
-        """Distinct non-NULL entries of ``column``, compared exactly as stored."""
-        words = df.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
-        head = words.limit(MAX_INLINE_WORDS + 1).collect()
-        inline = sorted(r.word for r in head) if len(head) <= MAX_INLINE_WORDS else None
-        return cls(words, inline)
 
-    @classmethod
-    def of(cls, spark, words: list[str]) -> "WordList":
-        table = spark.createDataFrame([(w,) for w in words], "word string").distinct()
-        return cls(table, sorted(set(words)))
+def word_list(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-NULL entries of ``column``, exactly as stored; raises ValueError beyond ``MAX_WORDS``."""
+    words = df.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
+    found = sorted(row.word for row in words.limit(MAX_WORDS + 1).collect())
+    if len(found) > MAX_WORDS:
+        raise ValueError(f"{column} has more than {MAX_WORDS} distinct entries, too many for a word list")
+    return found
 
 
 def without(tokens: Column, words: list[str]) -> Column:
@@ -69,111 +51,40 @@ def without(tokens: Column, words: list[str]) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(words))
 
 
-def remove_stopwords(df: DataFrame, key: str | list[str], tokens: str, stop: WordList) -> DataFrame:
-    """Remove tokens equal to a stop-list entry, keeping all repeats of the others.
+def remove_stopwords(df: DataFrame, tokens: str, stop: list[str]) -> DataFrame:
+    """Remove tokens equal to a stop-list entry, keeping all repeats of the others."""
+    return df.withColumn(tokens, without(F.col(tokens), stop))
 
-    ``key`` identifies rows; it is only needed for stop lists too large to
-    inline, which are applied by exploding tokens with their positions, an
-    anti join, and reassembly in position order.
-    """
-    if stop.inline is not None:
-        return df.withColumn(tokens, without(F.col(tokens), stop.inline))
-    keys = [key] if isinstance(key, str) else list(key)
-    exploded = df.select(*keys, F.posexplode(tokens).alias("_pos", "_tok"))
-    kept = exploded.join(stop.table, exploded["_tok"] == stop.table["word"], "left_anti")
-    rebuilt = (kept.groupBy(*keys)
-               .agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_pairs"))
-               .select(*keys, F.transform("_pairs", lambda p: p["_tok"]).alias("_kept")))
-    return (df.join(rebuilt, keys, "left")
-            .withColumn(tokens, F.coalesce(F.col("_kept"), F.array().cast("array<string>")))
-            .drop("_kept"))
 
-
-def tokenize_words(df: DataFrame, key: str, text: str, stop: WordList, out: str = "tokens") -> DataFrame:
+def tokenize_words(df: DataFrame, text: str, stop: list[str], out: str = "tokens") -> DataFrame:
     """Word tokens: NFC, lower case, runs of 2+ word characters, stop words removed."""
     tokens = word_runs(F.lower(nfc(F.col(text))), 2)
-    return remove_stopwords(df.withColumn(out, tokens), key, out, stop)
-
-
-def segment_by_join(df: DataFrame, key: str, text: Column, lexicon: WordList, out: str = "tokens") -> DataFrame:
-    """Leftmost-longest segmentation against a lexicon table of any size.
-
-    Every start position of 2 to 4 consecutive word syllables yields a
-    lower-cased candidate phrase; candidates are joined to the lexicon, the
-    matched (position, length) pairs are gathered per row (bounded by the
-    row's own length) and a left-to-right fold emits the longest match at
-    each position. Gives the same tokens as the regex path.
-    """
-    base = df.withColumn("_syl", F.regexp_extract_all(text, F.lit(SYLLABLE), 0))
-    low = F.transform("_syl", F.lower)
-
-    def gram_of(n: int):
-        # One-argument lambda: a second parameter would be read as the element index.
-        return lambda i: F.struct(
-            i.alias("pos"), F.lit(n).alias("n"),
-            F.array_join(F.slice(low, i + 1, n), " ").alias("gram"),
-            F.forall(F.slice(F.col("_syl"), i + 1, n), lambda s: s.rlike(WORD_RUN)).alias("ok"))
-
-    grams = []
-    for n in (2, 3, 4):
-        starts = F.when(F.size("_syl") >= n, F.sequence(F.lit(0), F.size("_syl") - n)).otherwise(
-            F.array().cast("array<int>"))
-        grams.append(F.transform(starts, gram_of(n)))
-    cands = (base.select(key, F.explode(F.concat(*grams)).alias("_g"))
-             .where(F.col("_g.ok")).select(key, "_g.pos", "_g.n", F.col("_g.gram").alias("gram")))
-    phrases = lexicon.table.select(F.lower(nfc(F.col("word"))).alias("gram")).distinct()
-    matched = (cands.join(phrases, "gram")
-               .groupBy(key).agg(F.collect_list(F.struct("pos", "n")).alias("_m")))
-    joined = base.join(matched, key, "left").withColumn(
-        "_m", F.coalesce(F.col("_m"), F.array().cast("array<struct<pos:int,n:int>>")))
-    size = F.size("_syl")
-    lengths = F.transform(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), lambda i: F.coalesce(
-        F.array_max(F.transform(F.filter("_m", lambda m: m["pos"] == i), lambda m: m["n"])), F.lit(1)))
-    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("out"))
-
-    def step(acc, i):
-        length = F.element_at(F.col("_len"), i + 1)
-        piece = F.array_join(F.slice(F.col("_syl"), i + 1, length), "_")
-        return F.when(i < acc["next"], acc).otherwise(
-            F.struct((i + length).alias("next"), F.concat(acc["out"], F.array(piece)).alias("out")))
-
-    folded = F.when(size == 0, F.array().cast("array<string>")).otherwise(
-        F.aggregate(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), init, step)["out"])
-    return joined.withColumn("_len", lengths).withColumn(out, folded).drop("_syl", "_m", "_len")
-
-
-def segmented(df: DataFrame, key: str, text: Column, lexicon: WordList, out: str = "tokens") -> DataFrame:
-    """Add lexicon-segmented tokens of ``text``: the plan-embedded regex for a
-    bounded lexicon, the join-based fold beyond the bound."""
-    if lexicon.inline is not None:
-        return df.withColumn(out, segment(text, lexicon.inline))
-    return segment_by_join(df, key, text, lexicon, out)
-
-
-def segment_compounds(df: DataFrame, text: str, lexicon: WordList, out: str = "tokens",
-                      key: str = "hotel_id") -> DataFrame:
+    return remove_stopwords(df.withColumn(out, tokens), out, stop)
+
+
+def segment_compounds(df: DataFrame, text: str, lexicon: list[str], out: str = "tokens") -> DataFrame:
     """Syllables of the NFC text with lexicon words joined by '_' (leftmost-longest)."""
-    return segmented(df, key, nfc(F.col(text)), lexicon, out)
+    return df.withColumn(out, segment(nfc(F.col(text)), lexicon))
 
 
-def tokenize_segmented(df: DataFrame, key: str, text: str, lexicon: WordList, stop: WordList,
+def tokenize_segmented(df: DataFrame, text: str, lexicon: list[str], stop: list[str],
                        out: str = "tokens") -> DataFrame:
     """Log2-method tokens; rows left without tokens are dropped."""
-    seg = segmented(df, key, nfc(F.col(text)), lexicon, out)
+    seg = df.withColumn(out, segment(nfc(F.col(text)), lexicon))
     stripped = F.transform(F.col(out), lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
     lowered = F.transform(without(stripped, SEARCH_PUNCTUATION), F.lower)
-    result = remove_stopwords(seg.withColumn(out, lowered), key, out, stop)
+    result = remove_stopwords(seg.withColumn(out, lowered), out, stop)
     return result.where(F.size(out) > 0)
 
 
-def tokenize_reviews(df: DataFrame, key: str, text: str, lexicon: WordList, stop: WordList,
+def tokenize_reviews(df: DataFrame, text: str, lexicon: list[str], stop: list[str],
                      out: str = "tokens") -> DataFrame:
     """Review keyword tokens: lower case first, then segment; short tokens dropped."""
-    seg = segmented(df, key, F.lower(nfc(F.col(text))), lexicon, out)
+    seg = df.withColumn(out, segment(F.lower(nfc(F.col(text))), lexicon))
     stripped = F.transform(F.col(out), lambda t: F.regexp_replace(t, DIGIT_RUN, ""))
     split = F.flatten(F.transform(stripped, lambda t: F.split(t, r"\s+")))
     cleaned = without(split, REVIEW_PUNCTUATION)
-    result = remove_stopwords(seg.withColumn(out, cleaned), key, out, stop)
+    result = remove_stopwords(seg.withColumn(out, cleaned), out, stop)
     return result.withColumn(out, F.filter(out, lambda t: F.length(t) > 2))
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.cleaning import lenient_profile, strict_profile
-from stayscope.operators.tokens import WordList
+from stayscope.operators.tokens import word_list
 from stayscope.sources.catalogue import load_hotel_catalogue
 from stayscope.sources.reviews import load_reviews, of_catalogued_hotels
 from stayscope.sources.tables import read_table
@@ -42,12 +42,12 @@ class Inputs:
         return of_catalogued_hotels(self.reviews, self.catalogue)
 
     @cached_property
-    def stopwords(self) -> WordList:
-        return WordList.from_table(self.raw("stopwords"), "word")
+    def stopwords(self) -> list[str]:
+        return word_list(self.raw("stopwords"), "word")
 
     @cached_property
-    def lexicon(self) -> WordList:
-        return WordList.from_table(self.raw("compound_words"), "phrase")
+    def lexicon(self) -> list[str]:
+        return word_list(self.raw("compound_words"), "phrase")
 
     def lenient(self, min_reviews: int = 5) -> DataFrame:
         return lenient_profile(self.catalogue, min_reviews)

@@ -162,7 +162,7 @@ def top_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def review_tokens(inputs: Inputs, reviews: DataFrame) -> DataFrame:
     bodies = reviews.where(F.col("body").isNotNull())
-    return tokens.tokenize_reviews(bodies, "review_id", "body", inputs.lexicon, inputs.stopwords)
+    return tokens.tokenize_reviews(bodies, "body", inputs.lexicon, inputs.stopwords)
 
 
 def word_counts(tokenized: DataFrame, group: list[str]) -> DataFrame:

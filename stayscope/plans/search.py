@@ -40,10 +40,10 @@ class Corpus:
         content = build_content(inputs.lenient(min_reviews))
         self.content = content
         if method == COSINE_SIMILARITY:
-            self.docs = tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords)
+            self.docs = tokens.tokenize_words(content, "content", inputs.stopwords)
             self.formula = "smooth"
         else:
-            self.docs = tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon,
+            self.docs = tokens.tokenize_segmented(content, "content", inputs.lexicon,
                                                   inputs.stopwords)
             self.formula = "log2"
         # The tokenized corpus feeds term counts, the document count and the
@@ -70,8 +70,8 @@ def query_text(queries: DataFrame) -> DataFrame:
 def query_tokens(queries: DataFrame, method: str, inputs: Inputs) -> DataFrame:
     texts = query_text(queries)
     if method == COSINE_SIMILARITY:
-        return tokens.tokenize_words(texts, "query_id", "text", inputs.stopwords)
-    seg = tokens.tokenize_segmented(texts, "query_id", "text", inputs.lexicon, inputs.stopwords)
+        return tokens.tokenize_words(texts, "text", inputs.stopwords)
+    seg = tokens.tokenize_segmented(texts, "text", inputs.lexicon, inputs.stopwords)
     return seg
 
 
@@ -175,13 +175,13 @@ def tfidf_log2(spark: SparkSession, base: str) -> DataFrame:
 def tokenize_words(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     content = build_content(inputs.lenient(DEFAULT_MIN_REVIEWS))
-    return tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords).select("hotel_id", "tokens")
+    return tokens.tokenize_words(content, "content", inputs.stopwords).select("hotel_id", "tokens")
 
 
 def tokenize_segmented(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     content = build_content(inputs.lenient(DEFAULT_MIN_REVIEWS))
-    return tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon,
+    return tokens.tokenize_segmented(content, "content", inputs.lexicon,
                                      inputs.stopwords).select("hotel_id", "tokens")
 
 
@@ -195,13 +195,13 @@ def remove_stopwords(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     content = build_content(inputs.lenient(DEFAULT_MIN_REVIEWS))
     split = tokens.split_lower(content, "content")
-    return tokens.remove_stopwords(split, "hotel_id", "tokens", inputs.stopwords).select("hotel_id", "tokens")
+    return tokens.remove_stopwords(split, "tokens", inputs.stopwords).select("hotel_id", "tokens")
 
 
 def tokenize_reviews(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     bodies = inputs.reviews.where(F.col("body").isNotNull())
-    return tokens.tokenize_reviews(bodies, "review_id", "body", inputs.lexicon,
+    return tokens.tokenize_reviews(bodies, "body", inputs.lexicon,
                                    inputs.stopwords).select("review_id", "tokens")
 
 
@@ -269,9 +269,9 @@ class SearchIndex:
             inputs = self.inputs
             content = self.content()
             if method == COSINE_SIMILARITY:
-                docs = tokens.tokenize_words(content, "hotel_id", "content", inputs.stopwords)
+                docs = tokens.tokenize_words(content, "content", inputs.stopwords)
             else:
-                docs = tokens.tokenize_segmented(content, "hotel_id", "content", inputs.lexicon,
+                docs = tokens.tokenize_segmented(content, "content", inputs.lexicon,
                                                  inputs.stopwords)
             self._docs[method] = materialize(docs.select("hotel_id", "comments_count", "tokens"))
         return self._docs[method]

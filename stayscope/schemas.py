@@ -63,6 +63,7 @@ TABLES = {
     "hotel_comments": HOTEL_COMMENTS,
     "stopwords": STOPWORDS,
     "compound_words": COMPOUND_WORDS,
+    "compound_lexicon": COMPOUND_WORDS,
     "search_queries": SEARCH_QUERIES,
     "hotel_picks": HOTEL_PICKS,
     "rec_requests": REC_REQUESTS,

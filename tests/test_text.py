@@ -58,21 +58,28 @@ def test_segmentation_is_leftmost_longest(spark):
 def test_tokenize_words_and_stopwords(spark):
     df = spark.createDataFrame([(1, "khách sạn ở 5 sao 24h location_high"), (2, "a a b"),
                                 (3, unicodedata.normalize("NFD", "Khách Sạn"))], "id long, t string")
-    none = tokens.WordList.of(spark, [])
-    got = {r.id: r.tokens for r in tokens.tokenize_words(df, "id", "t", none).collect()}
+    none = []
+    got = {r.id: r.tokens for r in tokens.tokenize_words(df, "t", none).collect()}
     assert got[1] == ["khách", "sạn", "sao", "24h", "location_high"]
     assert got[3] == ["khách", "sạn"]
-    stop = tokens.WordList.of(spark, ["b"])
+    stop = ["b"]
     split = tokens.split_lower(df.where("id = 2"), "t")
-    assert tokens.remove_stopwords(split, "id", "tokens", stop).first().tokens == ["a", "a"]
+    assert tokens.remove_stopwords(split, "tokens", stop).first().tokens == ["a", "a"]
 
 
-def test_large_stop_list_takes_the_join_path(spark, monkeypatch):
-    df = spark.createDataFrame([(1, ["a", "b", "a", "c"]), (2, ["b"])], "id long, tokens array<string>")
-    stop = tokens.WordList.of(spark, ["b"])
-    big = tokens.WordList(stop.table, None)
-    got = {r.id: r.tokens for r in tokens.remove_stopwords(df, "id", "tokens", big).collect()}
-    assert got == {1: ["a", "a", "c"], 2: []}
+def test_long_stop_list(spark):
+    df = spark.createDataFrame([(1, ["a", "b", "a", "c"]), (2, ["b"]), (3, None)], "id long, tokens array<string>")
+    stop = ["b"] + [f"word{i}" for i in range(20_000)]
+    got = {r.id: r.tokens for r in tokens.remove_stopwords(df, "tokens", stop).collect()}
+    assert got == {1: ["a", "a", "c"], 2: [], 3: None}
+
+
+def test_word_list_refuses_tables_that_are_no_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 2)
+    words = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "word string")
+    assert tokens.word_list(words, "word") == ["a", "b"]
+    with pytest.raises(ValueError):
+        tokens.word_list(words.union(spark.createDataFrame([("c",)], "word string")), "word")
 
 
 DOCS = [(1, "pool beach beach hotel"), (2, "pool city hotel"), (3, "city market hotel")]
@@ -150,8 +157,8 @@ def py_words(text, stop):
 def corpus(spark, sf01):
     inputs = Inputs(spark, sf01)
     content = {r.hotel_id: r.content for r in catalogue_jobs.build_content(spark, sf01).collect()}
-    lexicon = {unicodedata.normalize("NFC", p).lower() for p in inputs.lexicon.inline}
-    stop = set(inputs.stopwords.inline)
+    lexicon = {unicodedata.normalize("NFC", p).lower() for p in inputs.lexicon}
+    stop = set(inputs.stopwords)
     return inputs, content, lexicon, stop
 
 
@@ -212,19 +219,29 @@ def test_similar_hotels_match_pairwise(spark, sf01):
         assert mine == want, h
 
 
-def test_join_segmentation_matches_regex_path(spark, sf01, corpus):
-    inputs = corpus[0]
-    big = tokens.WordList(inputs.lexicon.table, None)
-    content = catalogue_jobs.build_content(spark, sf01)
-    via_regex = {r.hotel_id: r.tokens for r in tokens.segment_compounds(content, "content", inputs.lexicon).collect()}
-    via_join = {r.hotel_id: r.tokens for r in tokens.segment_compounds(content, "content", big).collect()}
-    assert via_join == via_regex
-    bodies = inputs.reviews.where(F.col("body").isNotNull()).limit(300)
-    a = {r.review_id: r.tokens for r in tokens.tokenize_reviews(bodies, "review_id", "body", inputs.lexicon,
-                                                                   inputs.stopwords).collect()}
-    b = {r.review_id: r.tokens for r in tokens.tokenize_reviews(bodies, "review_id", "body", big,
-                                                                   inputs.stopwords).collect()}
-    assert a == b
+def test_segmentation_with_a_full_size_lexicon(spark, sf01, corpus):
+    inputs, content, small, _ = corpus
+    made_up = [f"khách {i} sạn" for i in range(15_000)]
+    phrases = [r.phrase for r in inputs.raw("compound_lexicon").collect()] + sorted(small) + made_up
+    assert len(set(phrases)) > 50_000
+    texts = catalogue_jobs.build_content(spark, sf01)
+    got = {r.hotel_id: r.tokens for r in tokens.segment_compounds(texts, "content", phrases).collect()}
+    known = {unicodedata.normalize("NFC", p).lower() for p in phrases}
+    assert got == {hotel: py_segment(text, known) for hotel, text in content.items()}
+
+
+REVIEW_DROP = set("!?.,:;()+/\"&%-_[]“”'")
+
+
+def test_review_tokens_match_python(spark, sf01, corpus):
+    inputs, _, lexicon, stop = corpus
+    bodies = {r.review_id: r.body for r in inputs.reviews.where("body IS NOT NULL").collect()}
+    got = {r.review_id: r.tokens for r in search.tokenize_reviews(spark, sf01).collect()}
+    assert got
+    for review, found in got.items():
+        lowered = unicodedata.normalize("NFC", bodies[review]).lower()
+        kept = [regex.sub("[0-9]+", "", t) for t in py_segment(lowered, lexicon)]
+        assert found == [t for t in kept if t not in REVIEW_DROP and t not in stop and len(t) > 2], review
 
 
 SEARCH_DROP = {"", ",", ".", "...", "-", ":", ";", "?", "%", "(", ")", "+", "/", "'", "&"}
