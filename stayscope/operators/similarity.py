@@ -169,43 +169,62 @@ def sorted_neighbour_candidates(signatures: DataFrame, key: str, orderings: int,
     return both.where(F.col("_a") != F.col("_b")).distinct()
 
 
-def rescore(candidates: DataFrame, postings: DataFrame, key: str, k: int) -> DataFrame:
-    """Exact cosine of candidate pairs (_a, _b), ranked per _a; ranks 1..k kept.
-
-    Pairs without a shared term score 0 and stay rankable.
-    """
+def rescore(candidates: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+    """Exact cosine of candidate pairs: (_a, _b, similarity); 0 without a shared term."""
     lhs = postings.select(F.col(key).alias("_a"), "term", F.col("weight").alias("_wa"))
     rhs = postings.select(F.col(key).alias("_b"), "term", F.col("weight").alias("_wb"))
     scored = (candidates.join(lhs, "_a").join(rhs, ["_b", "term"])
               .select("_a", "_b", (F.col("_wa") * F.col("_wb")).alias("value")))
     zeros = candidates.select("_a", "_b", F.lit(0.0).alias("value"))
-    sims = scored.unionByName(zeros).groupBy("_a", "_b").agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity"))
+    return scored.unionByName(zeros).groupBy("_a", "_b").agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity"))
+
+
+def best_of(scored: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most similar ``_b`` of each ``_a``, with their rank."""
     w = Window.partitionBy("_a").orderBy(rank_key(F.col("similarity")).desc(), F.col("_b"))
-    return sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
+
+
+def two_steps_away(best: DataFrame, size: int) -> DataFrame:
+    """Unseen pairs (_a, _b) that are linked directly or through one item, by at least one new link.
+
+    Links count in both directions. An item that very many others list passes
+    on only ``size`` of those, chosen by hash, so each item meets a bounded
+    number of candidates.
+    """
+    w = Window.partitionBy("_a").orderBy(F.col("new").desc(), F.xxhash64("_a", "_b"))
+    listed_by = (best.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "new")
+                 .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= size).drop("_n"))
+    links = best.select("_a", "_b", "new").unionByName(listed_by)
+    onward = links.select(F.col("_a").alias("_via"), F.col("_b").alias("_c"), F.col("new").alias("_new"))
+    through = (links.join(onward, F.col("_b") == F.col("_via")).where(F.col("new") | F.col("_new"))
+               .select("_a", F.col("_c").alias("_b")))
+    pairs = through.unionByName(listed_by.select("_a", "_b")).where(F.col("_a") != F.col("_b")).distinct()
+    return pairs.join(best.select("_a", "_b"), ["_a", "_b"], "left_anti")
 
 
 def approx_top_k(postings: DataFrame, items: DataFrame, key: str, item: str, k: int,
-                 orderings: int = 16, window: int = 32, rounds: int = 2) -> DataFrame:
+                 orderings: int = 16, window: int = 3, settled: float = 0.01) -> DataFrame:
     """Approximate k most similar other items, each with its exact cosine.
 
-    Start from sorted signature neighbourhoods, rescore candidates exactly and
-    keep the best k; then refine for ``rounds`` rounds by also considering the
-    neighbours of neighbours and the reverse neighbours (neighbour-descent).
-    Every round looks at about k * (k + 2) candidates per item, so the work
-    is linear in the number of items and no group is expanded into all pairs.
+    Starts from sorted signature neighbourhoods and then lets every item look
+    at the neighbours of its neighbours, round after round, until a round
+    replaces less than the share ``settled`` of all list entries. Lists hold
+    3 * k items on the way, which keeps the search from stopping early. The
+    number of rounds follows the data; each costs time in proportion to the
+    number of items.
     """
+    size = 3 * k
     sigs = simhash(postings, key, items).select(key, "signature")
     all_items = items.select(key).distinct().join(sigs, key, "left").fillna(0, ["signature"])
-    cand = sorted_neighbour_candidates(all_items, key, orderings, window)
-    # Each round's list is checkpointed: the next round reads it three times.
-    best = materialize(rescore(cand, postings, key, k))
-    for _ in range(rounds):
-        edges = best.select("_a", "_b")
-        hops = (edges.join(edges.select(F.col("_a").alias("_b"), F.col("_b").alias("_c")), "_b")
-                .select("_a", F.col("_c").alias("_b")))
-        reverse = edges.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))
-        cand = (edges.unionByName(hops).unionByName(reverse)
-                .where(F.col("_a") != F.col("_b")).distinct())
-        best = materialize(rescore(cand, postings, key, k))
-    return best.select(F.col("_a").alias(key), F.col("rank").cast("int").alias("rank"),
-                       F.col("_b").alias(item), "similarity")
+    seeds = sorted_neighbour_candidates(all_items, key, orderings, window)
+    best = materialize(best_of(rescore(seeds, postings, key), size).withColumn("new", F.lit(True)), "neighbours")
+    while True:
+        found = rescore(two_steps_away(best, size), postings, key).withColumn("new", F.lit(True))
+        known = best.select("_a", "_b", "similarity", F.lit(False).alias("new"))
+        best = materialize(best_of(known.unionByName(found), size), "neighbours")
+        entries, replaced = best.agg(F.count(F.lit(1)), F.count_if("new")).first()
+        if replaced <= settled * entries:
+            break
+    return best.where(F.col("rank") <= k).select(
+        F.col("_a").alias(key), F.col("rank").cast("int").alias("rank"), F.col("_b").alias(item), "similarity")

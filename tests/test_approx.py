@@ -1,8 +1,11 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.operators.similarity import approx_top_k
 from stayscope.plans import insight
 from stayscope.plans.inputs import Inputs
 
@@ -52,3 +55,31 @@ def test_level_top_words_exact(spark, sf01):
         mine = sorted((r for r in got if r.polarity == pol), key=lambda r: r.rank)
         want = sorted(((w, c) for (p, w), c in counts.items() if p == pol), key=lambda x: (-x[1], x[0]))[:100]
         assert [(r.word, r.count_estimate) for r in mine] == want
+
+
+def test_neighbours_of_a_large_catalogue(spark):
+    """Recall and exact similarities on 10,000 made-up hotels, against all pairs in NumPy."""
+    rng = np.random.default_rng(5)
+    hotels, terms, words, k = 10_000, 3_000, 12, 5
+    # Each hotel takes most words from one of 400 places and the rest from anywhere.
+    places = rng.integers(0, terms, (400, 25))
+    place = rng.integers(0, len(places), hotels)
+    vectors = np.zeros((hotels, terms), np.float32)
+    for hotel in range(hotels):
+        own = rng.choice(places[place[hotel]], words - 4)
+        vectors[hotel, np.concatenate([own, rng.integers(0, terms, 4)])] = rng.uniform(0.5, 2, words)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows, columns = vectors.nonzero()
+    postings = spark.createDataFrame(pd.DataFrame({
+        "hotel_id": rows, "term": columns.astype(str), "weight": vectors[rows, columns].astype(float)}))
+    found = approx_top_k(postings, postings.select("hotel_id"), "hotel_id", "similar_id", k).toPandas()
+
+    assert len(found) == hotels * k and (found.hotel_id != found.similar_id).all()
+    exact = np.einsum("ij,ij->i", vectors[found.hotel_id], vectors[found.similar_id])
+    assert np.abs(exact - found.similarity).max() < 1e-5
+    similarity = vectors @ vectors.T
+    np.fill_diagonal(similarity, -1)
+    nearest = np.argpartition(-similarity, k, axis=1)[:, :k]
+    wanted = {(hotel, other) for hotel in range(hotels) for other in nearest[hotel]}
+    recall = len(wanted & set(zip(found.hotel_id, found.similar_id))) / len(wanted)
+    assert recall >= 0.9, recall
