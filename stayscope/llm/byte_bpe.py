@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -88,6 +89,10 @@ class Vocabulary:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.texts.__getitem__, ids))
 
+    def decode_packed(self, ids: bytes) -> bytes:
+        """Decode ids packed as little-endian unsigned 32-bit integers."""
+        return self.decode(np.frombuffer(ids, "<u4").tolist())
+
     @cached_property
     def encoder(self) -> TextEncoder:
         return TextEncoder(self)
@@ -177,7 +182,7 @@ def decode_tokens(ids: Column | str, vocabulary: Vocabulary) -> Column:
     @pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for packed in batches:
-            yield packed.map(lambda ids: shared.value.decode(np.frombuffer(ids, "<u4").tolist()), na_action="ignore")
+            yield packed.map(shared.value.decode_packed, na_action="ignore")
 
     return decode(ids)
 
@@ -196,9 +201,28 @@ def load_vocabulary(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.
     return Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
+def round_trip_digests(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """Struct of a text's number of tokens and the SHA-256 of its packed ids and of the bytes they decode to.
+
+    Both are digested where they are made, so neither leaves the Python worker. Null counts as empty.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+
+    @pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = shared.value.encoder
+
+        def of_text(text: str) -> tuple[int, str, str]:
+            packed = encoder.encode(text)
+            return len(packed) // 4, sha256(packed).hexdigest(), sha256(shared.value.decode_packed(packed)).hexdigest()
+
+        for texts in batches:
+            yield pd.DataFrame(map(of_text, texts.fillna("")), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
+
+
 def document_token_digests(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to, to compare encoders across systems."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = encode_documents(read_text_table(spark, base, "documents"), vocabulary)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    digests = round_trip_digests(F.col("text"), load_vocabulary(tokenizer_dir))
+    return read_text_table(spark, base, "documents").select("doc_id", digests.alias("found")).select("doc_id", "found.*")
