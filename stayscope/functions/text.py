@@ -67,6 +67,25 @@ def pseudo_user(name: Column, nationality: Column, group: Column) -> Column:
     return F.concat_ws("_", *[F.trim(F.lower(c)) for c in (name, nationality, group)])
 
 
+# Letters that only Vietnamese uses: its own seven, and every vowel with one of the
+# five tone marks (grave, acute, tilde, hook above, dot below).
+VIETNAMESE_LETTERS = "đăâêôơư" + "".join(
+    unicodedata.normalize("NFC", vowel + mark) for vowel in "aăâeêioôơuưy" for mark in "\u0300\u0301\u0303\u0309\u0323")
+
+
+def text_language(text: Column) -> Column:
+    """'vietnamese', 'english', 'other', or NULL for a text that is NULL or has no word.
+
+    Vietnamese has marked letters in at least a fifth of its words; otherwise
+    a text is English if at least half of its words are plain a-z.
+    """
+    words = F.regexp_extract_all(F.lower(nfc(text)), F.lit(r"\p{L}+"), 0)
+    marked = F.size(F.filter(words, lambda w: w.rlike(f"[{VIETNAMESE_LETTERS}]")))
+    plain = F.size(F.filter(words, lambda w: w.rlike("^[a-z]+$")))
+    return (F.when(F.size(words) > 0, F.when(5 * marked >= F.size(words), "vietnamese")
+                                       .when(2 * plain >= F.size(words), "english").otherwise("other")))
+
+
 _PHRASE_SYLLABLE = regex.compile(r"^[\p{L}\p{N}_]+$")
 
 

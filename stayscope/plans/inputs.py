@@ -49,6 +49,11 @@ class Inputs:
     def lexicon(self) -> list[str]:
         return word_list(self.raw("compound_words"), "phrase")
 
+    @cached_property
+    def full_lexicon(self) -> list[str]:
+        """The full-size segmentation lexicon."""
+        return word_list(self.raw("compound_lexicon"), "phrase")
+
     def lenient(self, min_reviews: int = 5) -> DataFrame:
         return lenient_profile(self.catalogue, min_reviews)
 

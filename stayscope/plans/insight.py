@@ -9,10 +9,11 @@ use literal limits that Spark applies before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.dates import month_end
+from stayscope.functions.text import VIETNAMESE_LETTERS, text_language
 from stayscope.operators import tokens
 from stayscope.operators.cleaning import parse_scores_lenient
 from stayscope.operators.tfidf import explode_tokens
@@ -21,7 +22,7 @@ from stayscope.plans.catalogue import CATALOGUE_CTE, LENIENT_CTE
 from stayscope.plans.inputs import Inputs
 from stayscope.plans.reviews import HOTEL_REVIEWS_CTE, level_polarity
 from stayscope.schemas import ASPECTS
-from stayscope.session import scratch_path
+from stayscope.session import materialize, scratch_path
 
 ALL_HOTELS = "All Hotels"
 TOP_REVIEWS = 3
@@ -146,6 +147,18 @@ def segment_monthly_trends(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count("*").alias("review_count"), F.avg("score_value").alias("avg_score")))
 
 
+def review_language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per hotel and month, the share of review bodies written in Vietnamese and in English."""
+    dated = Inputs(spark, base).hotel_reviews.where(F.col("review_day").isNotNull())
+    judged = dated.select("hotel_id", month_end(F.col("review_day")).alias("month"), text_language(F.col("body")).alias("language"))
+
+    def share(language: str) -> Column:
+        return F.avg((F.col("language") == language).cast("int")).alias(f"{language}_share")
+
+    return (judged.where(F.col("language").isNotNull()).groupBy("hotel_id", "month")
+            .agg(F.count("*").alias("review_count"), share("vietnamese"), share("english")))
+
+
 # ---------------------------------------------------------------------------
 # Reviews and words
 
@@ -193,6 +206,31 @@ def level_keywords(spark: SparkSession, base: str) -> DataFrame:
     return level_keywords_of(inputs, inputs.hotel_reviews)
 
 
+def keyword_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly counts of each hotel's ten top words in high-level and in low-level reviews.
+
+    Shows when a complaint started. Words are segmented with the full-size
+    lexicon and ranked over all reviews, dated or not; months without the word
+    between its first and last one count 0.
+    """
+    inputs = Inputs(spark, base)
+    tagged = level_polarity(inputs.hotel_reviews).where(F.col("body").isNotNull()).select(
+        "hotel_id", "polarity", month_end(F.col("review_day")).alias("month"), "body")
+    tokenized = tokens.tokenize_reviews(tagged, "body", inputs.full_lexicon, inputs.stopwords)
+    per_month = materialize(word_counts(tokenized, ["hotel_id", "polarity", "month"]), "monthly-words")
+    keyword = ["hotel_id", "polarity", "word"]
+    totals = per_month.groupBy(*keyword).agg(F.sum("count").alias("total"))
+    top = top_per_group(totals, keyword[:2], [F.col("total").desc(), F.col("word").asc()], TOP_WORDS)
+    dated = per_month.where(F.col("month").isNotNull()).join(top.select(*keyword, "rank"), keyword)
+    # Each count is followed by the empty months up to the next one.
+    following = F.lead("month").over(Window.partitionBy(*keyword).orderBy("month"))
+    gap = F.coalesce(F.months_between(F.trunc(following, "month"), F.trunc("month", "month")).cast("int"), F.lit(1))
+    months = dated.withColumn("gap", gap).select("*", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("after"))
+    return months.select("hotel_id", "polarity", F.col("rank").cast("int").alias("rank"), "word",
+                         F.last_day(F.add_months("month", F.col("after"))).alias("month"),
+                         F.when(F.col("after") == 0, F.col("count")).otherwise(F.lit(0)).cast("long").alias("count"))
+
+
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue-wide top 100 words of high-level and of low-level reviews.
 
@@ -396,6 +434,14 @@ MONTHLY_REVIEW_VOLUME_SQL = f"WITH {HOTEL_REVIEWS_CTE}, {MONTHLY_CTE} SELECT hot
 SEGMENT_MONTHLY_TRENDS_SQL = (
     f"WITH {HOTEL_REVIEWS_CTE} SELECT group_name, last_day(review_day) AS month, count(*) AS review_count, "
     "avg(score_value) AS avg_score FROM hr WHERE review_day IS NOT NULL AND group_name IS NOT NULL GROUP BY ALL")
+REVIEW_LANGUAGE_MIX_SQL = (
+    f"WITH {HOTEL_REVIEWS_CTE}, w AS (SELECT hotel_id, last_day(review_day) AS month, "
+    "regexp_extract_all(lower(nfc_normalize(body)), '\\pL+') AS words FROM hr WHERE review_day IS NOT NULL AND body IS NOT NULL), "
+    "n AS (SELECT hotel_id, month, len(words) AS n, "
+    f"len(list_filter(words, lambda x: regexp_matches(x, '[{VIETNAMESE_LETTERS}]'))) AS marked, "
+    "len(list_filter(words, lambda x: regexp_full_match(x, '[a-z]+'))) AS plain FROM w WHERE len(words) > 0) "
+    "SELECT hotel_id, month, count(*) AS review_count, avg(CASE WHEN 5 * marked >= n THEN 1 ELSE 0 END) AS vietnamese_share, "
+    "avg(CASE WHEN 5 * marked < n AND 2 * plain >= n THEN 1 ELSE 0 END) AS english_share FROM n GROUP BY ALL")
 TOP_REVIEWS_SQL = (
     f"WITH {HOTEL_REVIEWS_CTE}, r AS (SELECT hotel_id, CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY "
     "score_value DESC NULLS LAST, review_id) AS INTEGER) AS rank, review_id, score_value AS score, title, body "

@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions.scores import EDGE_SPACE, strict_score
 from stayscope.operators import recommend
+from stayscope.operators.ranking import top_per_group
 from stayscope.plans.catalogue import CATALOGUE_CTE, _strict_sql
 from stayscope.plans.inputs import Inputs
 from stayscope.plans.reviews import CURRENT_CTE, STRICT_IDS_CTE, valid_hotel_reviews
-from stayscope.session import scratch_path
+from stayscope.session import materialize, scratch_path
 
 DEFAULT_K = 5
+# A group's mean counts for a hotel that it rated more often than this.
+MIN_GROUP_RATINGS = 5
 
 
 def rating_model(spark: SparkSession, base: str) -> tuple[Inputs, recommend.RatingModel]:
@@ -109,6 +113,48 @@ def user_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def group_favourites(rated: DataFrame, k: int) -> DataFrame:
+    """The k best rated hotels of every traveller group, and of all guests (a NULL group)."""
+    def means(*group: str) -> DataFrame:
+        return (rated.groupBy(*group, "hotel_id").agg(F.avg("score").alias("rating"), F.count("*").alias("n"))
+                .where(F.col("n") > MIN_GROUP_RATINGS).drop("n"))
+
+    of_groups = means("traveller_group").where(F.col("traveller_group") != "")
+    of_all = means().withColumn("traveller_group", F.lit(None).cast("string"))
+    order = [F.round("rating", 6).desc(), F.col("hotel_id").asc()]
+    return top_per_group(of_groups.unionByName(of_all), ["traveller_group"], order, k)
+
+
+def new_guest_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Hotels for requests of guests without any rating: those that their traveller group rates best.
+
+    The group is the longest known one that ends the request's user key. Keys
+    that end with none get the hotels that all guests rate best.
+    """
+    inputs = Inputs(spark, base)
+
+    def plain(text):
+        return F.regexp_replace(F.lower(text), EDGE_SPACE, "")
+
+    rated = materialize(valid_hotel_reviews(inputs).select(
+        "pseudo_user_id", "hotel_id", plain(F.col("group_name")).alias("traveller_group"),
+        strict_score(F.col("score")).alias("score")).where(F.col("score").isNotNull()), "group-ratings")
+    requests = inputs.raw("rec_requests").select("request_id", "user_key", F.coalesce("top_k", F.lit(DEFAULT_K)).alias("k"))
+    new = requests.where(F.col("k") >= 1).join(rated.select(F.col("pseudo_user_id").alias("user_key")).distinct(), "user_key", "left_anti")
+    # Whatever follows a '_' of the key may be a group; the longest known one counts.
+    parts = F.split(plain(F.col("user_key")), "_")
+    endings = new.select("request_id", F.posexplode(F.transform(
+        parts, lambda _, i: F.array_join(F.slice(parts, i + 1, F.size(parts)), "_"))).alias("at", "traveller_group")).where("at > 0")
+    groups = rated.select("traveller_group").where(F.col("traveller_group") != "").distinct()
+    of_request = endings.join(groups, "traveller_group").groupBy("request_id").agg(F.min_by("traveller_group", "at").alias("traveller_group"))
+    most = new.agg(F.max("k")).first()[0] or 0
+    best = group_favourites(rated, most).withColumnRenamed("traveller_group", "of_group")
+    wanted = new.join(of_request, "request_id", "left")
+    answers = wanted.join(best, F.col("traveller_group").eqNullSafe(F.col("of_group")) & (F.col("rank") <= F.col("k")))
+    return answers.join(inputs.catalogue.select("hotel_id", "hotel_name"), "hotel_id").select(
+        "request_id", "traveller_group", F.col("rank").cast("int").alias("rank"), "hotel_id", "hotel_name", "rating")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the deterministic parts.
 
@@ -124,3 +170,17 @@ ASSIGN_IDS_SQL = (f"WITH {VALID_CTE} SELECT 'user' AS kind, pseudo_user_id AS ke
 BUILD_RATINGS_SQL = (f"WITH {VALID_CTE} SELECT review_id, user_id, hotel_idx, CAST({_strict_sql('score')} AS FLOAT) "
                      "AS rating FROM valid JOIN users USING (pseudo_user_id) JOIN hotels USING (hotel_id) "
                      f"WHERE {_strict_sql('score')} IS NOT NULL")
+_PLAIN = "regexp_replace(lower({}), '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"
+NEW_GUEST_RECOMMENDATIONS_SQL = (
+    f"WITH {VALID_CTE}, rated AS (SELECT pseudo_user_id, hotel_id, {_PLAIN.format('group_name')} AS g, "
+    f"{_strict_sql('score')} AS score FROM valid WHERE {_strict_sql('score')} IS NOT NULL), "
+    "groups AS (SELECT DISTINCT g FROM rated WHERE g <> ''), "
+    "req AS (SELECT request_id, user_key, coalesce(top_k, 5) AS k FROM rec_requests "
+    "WHERE user_key NOT IN (SELECT pseudo_user_id FROM rated)), "
+    f"named AS (SELECT request_id, k, arg_max(g, length(g)) AS g FROM req LEFT JOIN groups ON ends_with({_PLAIN.format('user_key')}, '_' || g) "
+    "GROUP BY ALL), "
+    "means AS (SELECT g, hotel_id, avg(score) AS rating FROM rated WHERE g <> '' GROUP BY ALL HAVING count(*) > 5 "
+    "UNION ALL SELECT NULL, hotel_id, avg(score) FROM rated GROUP BY hotel_id HAVING count(*) > 5), "
+    "best AS (SELECT *, row_number() OVER (PARTITION BY g ORDER BY round(rating, 6) DESC, hotel_id) AS rank FROM means) "
+    "SELECT request_id, named.g AS traveller_group, CAST(rank AS INTEGER) AS rank, hotel_id, hotel_name, rating "
+    "FROM named JOIN best ON named.g IS NOT DISTINCT FROM best.g AND rank <= k JOIN cat USING (hotel_id)")

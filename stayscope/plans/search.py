@@ -34,10 +34,12 @@ CORPORA_PER_PASS = 256
 class Corpus:
     """Documents, postings and vocabulary of one search method over one catalogue cut."""
 
-    def __init__(self, inputs: Inputs, method: str, min_reviews: int = DEFAULT_MIN_REVIEWS):
+    def __init__(self, inputs: Inputs, method: str, min_reviews: int = DEFAULT_MIN_REVIEWS,
+                 hotels: DataFrame | None = None):
+        """``hotels`` replaces the lenient profile above ``min_reviews`` by another cleaned catalogue."""
         self.inputs = inputs
         self.method = method
-        content = build_content(inputs.lenient(min_reviews))
+        content = build_content(inputs.lenient(min_reviews) if hotels is None else hotels)
         self.content = content
         if method == COSINE_SIMILARITY:
             self.docs = tokens.tokenize_words(content, "content", inputs.stopwords)
