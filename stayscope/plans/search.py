@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions.scores import EDGE_SPACE
+from stayscope.functions.text import nfc
 from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
 from stayscope.plans.catalogue import BUILD_CONTENT_SQL
@@ -154,6 +156,17 @@ def search_term_coverage(spark: SparkSession, base: str) -> DataFrame:
         "word", "search_count", F.coalesce("hotel_count", F.lit(0)).alias("hotel_count"), "last_searched_at")
 
 
+def similar_hotels_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """The five most similar other hotels in each hotel's own city, the last part of its address."""
+    inputs = Inputs(spark, base)
+    corpus = Corpus(inputs, COSINE_SIMILARITY)
+    city = F.regexp_replace(F.substring_index("hotel_address", ",", -1), EDGE_SPACE, "")
+    placed = (corpus.docs.select("hotel_id").join(inputs.catalogue.select("hotel_id", city.alias("city")), "hotel_id")
+              .where(F.col("city") != "").withColumn("city_key", F.lower(nfc(F.col("city")))))
+    near = blocks.top_k_within(corpus.postings, placed, "hotel_id", "similar_id", "city_key", DEFAULT_K)
+    return near.join(placed.select("hotel_id", "city"), "hotel_id").select("hotel_id", "city", "rank", "similar_id", "similarity")
+
+
 def similar_hotels(spark: SparkSession, base: str) -> DataFrame:
     return similar_hotels_of(Corpus(Inputs(spark, base), COSINE_SIMILARITY))
 
@@ -381,6 +394,16 @@ SIMILAR_HOTELS_SQL = (
     "JOIN content y ON x.hotel_id <> y.hotel_id LEFT JOIN pairs p ON p.l = x.hotel_id AND p.r = y.hotel_id), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY round(similarity, 6) DESC, similar_id) AS rank "
     "FROM cand) SELECT hotel_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 5")
+SIMILAR_HOTELS_BY_CITY_SQL = (
+    f"WITH {SMOOTH_CTE}, pairs AS (SELECT a.hotel_id AS l, b.hotel_id AS r, sum(a.weight * b.weight) AS s "
+    "FROM post a JOIN post b USING (term) GROUP BY ALL), "
+    "city AS (SELECT DISTINCT hotel_id, regexp_replace(regexp_extract(hotel_address, '[^,]*$'), "
+    "'^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS city FROM hotel_info WHERE hotel_id IN (SELECT hotel_id FROM content)), "
+    "cand AS (SELECT x.hotel_id, x.city, y.hotel_id AS similar_id, coalesce(p.s, 0) AS similarity FROM city x "
+    "JOIN city y ON x.hotel_id <> y.hotel_id AND lower(nfc_normalize(x.city)) = lower(nfc_normalize(y.city)) AND x.city <> '' "
+    "LEFT JOIN pairs p ON p.l = x.hotel_id AND p.r = y.hotel_id), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY round(similarity, 6) DESC, similar_id) AS rank "
+    "FROM cand) SELECT hotel_id, city, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 5")
 _STOP_LIST = "(SELECT list(DISTINCT word) AS sl FROM stopwords WHERE word IS NOT NULL) s"
 TOKENIZE_WORDS_SQL = (
     "WITH content AS (" + BUILD_CONTENT_SQL + ") SELECT hotel_id, list_filter(" + _WORDS.format("content")

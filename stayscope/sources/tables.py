@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope import schemas
 
-# Header names of the scraped review CSV, in the site's spelling, mapped to ours.
+# Header names of the site's CSV exports that differ from ours by more than case.
+HOTEL_CSV_HEADERS = {"Hotel_Description": "description"}
 REVIEW_CSV_HEADERS = {
     "Hotel ID": "hotel_id", "Reviewer Name": "reviewer_name", "Nationality": "nationality",
     "Group Name": "group_name", "Room Type": "room_type", "Score": "score",
@@ -30,20 +31,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, name: str, header_map: dict | None = None) -> DataFrame:
-    """Read a raw CSV export with the declared schema of table ``name``.
+    """Read a raw CSV export with the declared types of table ``name``.
 
-    The header row is matched by position to the declared columns after
-    renaming through ``header_map``; values are never type-inferred, so the
-    column types do not depend on the file contents.
+    Headers are matched by name after ``header_map``, whatever their case and a
+    byte order mark; declared columns that the export lacks are left out.
+    Values are never type-inferred, so column types do not depend on the file.
     """
-    schema = schemas.TABLES[name]
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
            .option("inferSchema", False).csv(path))
-    renamed = raw
-    for old, new in (header_map or {}).items():
-        if old in raw.columns:
-            renamed = renamed.withColumnRenamed(old, new)
-    renamed = renamed.toDF(*[c.lstrip("﻿").strip() for c in renamed.columns])
+    headers = [c.lstrip("\ufeff").strip() for c in raw.columns]
+    renamed = raw.toDF(*[(header_map or {}).get(c, c.lower()) for c in headers])
     # Malformed numbers or times in a scraped export become NULL instead of failing the job.
-    return renamed.select(*[renamed[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return renamed.select(*[renamed[f.name].try_cast(f.dataType).alias(f.name)
+                            for f in schemas.TABLES[name].fields if f.name in renamed.columns])

@@ -18,6 +18,7 @@ CASES = [
     (jobs.hotel_scorecard, jobs.HOTEL_SCORECARD_SQL),
     (jobs.hotel_score_drift, jobs.HOTEL_SCORE_DRIFT_SQL),
     (jobs.lookup_hotel, jobs.LOOKUP_HOTEL_SQL),
+    (jobs.review_language_mix, jobs.REVIEW_LANGUAGE_MIX_SQL),
 ]
 
 
@@ -60,3 +61,31 @@ def test_pick_insights_follow_resolved_picks(spark, sf01):
         mine = rows[rows.pick_id == p.pick_id]
         theirs = table[table.hotel_id == p.hotel_id]
         assert len(mine) == len(theirs)
+
+
+def test_keyword_trends_follow_words_by_month(spark, sf01):
+    """Against counts in plain Python over the tokens of each review."""
+    from collections import Counter, defaultdict
+
+    from pyspark.sql import functions as F
+
+    from stayscope.operators.tokens import tokenize_reviews
+    from stayscope.plans.inputs import Inputs
+    from stayscope.plans.reviews import level_polarity
+
+    inputs = Inputs(spark, sf01)
+    tagged = level_polarity(inputs.hotel_reviews).where(F.col("body").isNotNull())
+    total, dated = defaultdict(Counter), defaultdict(Counter)
+    for r in tokenize_reviews(tagged, "body", inputs.full_lexicon, inputs.stopwords).collect():
+        total[r.hotel_id, r.polarity].update(r.tokens)
+        if r.review_day:
+            for word in r.tokens:
+                dated[r.hotel_id, r.polarity, word][r.review_day.year * 12 + r.review_day.month - 1] += 1
+    want = set()
+    for (hotel, polarity), counts in total.items():
+        for rank, (word, _) in enumerate(sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:10], 1):
+            months = dated[hotel, polarity, word]
+            want |= {(hotel, polarity, rank, word, m, months[m]) for m in (range(min(months), max(months) + 1) if months else ())}
+    got = [(r.hotel_id, r.polarity, r["rank"], r.word, r.month.year * 12 + r.month.month - 1, r["count"])
+           for r in jobs.keyword_trends(spark, sf01).collect()]
+    assert len(got) == len(want) and set(got) == want

@@ -4,7 +4,7 @@ from stayscope.plans import search as jobs
 from tests.conftest import assert_same, duck
 
 NAMES = ["term_counts", "build_vocabulary", "tfidf_smooth", "vectorize_queries", "query_similarity",
-         "pairwise_similarity", "search_smooth", "similar_hotels", "tokenize_words", "remove_stopwords"]
+         "pairwise_similarity", "search_smooth", "similar_hotels", "similar_hotels_by_city", "tokenize_words", "remove_stopwords"]
 
 
 @pytest.mark.parametrize("name", NAMES)
