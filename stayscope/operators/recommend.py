@@ -100,8 +100,10 @@ class RatingModel:
     """Ratings, id maps, split and one fitted model over a set of valid reviews."""
 
     def __init__(self, valid_reviews: DataFrame, seed: int = SEED):
-        self.users, self.hotels = id_maps(valid_reviews)
-        self.ratings = materialize(ratings(valid_reviews, self.users, self.hotels))
+        # Ids and ratings all read these columns, so the reviews are worked out once.
+        rated = materialize(valid_reviews.select("review_id", "pseudo_user_id", "hotel_id", "score"), "rated-reviews")
+        self.users, self.hotels = id_maps(rated)
+        self.ratings = materialize(ratings(rated, self.users, self.hotels))
         self.split = split(self.ratings, seed)
         self.train = self.split.where(F.col("split") == "train").drop("split")
         self.test = self.split.where(F.col("split") == "test").drop("split")

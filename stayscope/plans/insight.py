@@ -327,6 +327,9 @@ def insight_rows(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
         ids = only.select("hotel_id").distinct()
         reviews = reviews.join(ids, "hotel_id", "left_semi")
         vs_all = vs_all.join(ids, "hotel_id", "left_semi")
+    # Every panel reads this narrow table, so current reviews are worked out once.
+    reviews = materialize(reviews.select("hotel_id", *[column for _, column in BREAKDOWNS], "score_value", "review_day", "body"),
+                          "insight-reviews")
     null_series = F.lit(None).cast("string").alias("series")
     parts = [vs_all.select(
         "hotel_id", F.lit("vs_all").alias("panel"), F.col("category").alias("label"), "series",

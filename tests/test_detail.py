@@ -1,5 +1,5 @@
 from stayscope.plans import detail, insight, search
-from stayscope.plans.catalogue import lenient_profile
+from stayscope.plans.catalogue import lenient_profile, strict_profile
 
 
 def test_detail_cards_carry_their_parts(spark, sf01):
@@ -18,3 +18,13 @@ def test_detail_cards_carry_their_parts(spark, sf01):
         assert [s.hotel_id for s in card.similar] == \
             similar[similar.hotel_id == h].sort_values("rank").similar_id.tolist()
         assert all(s.hotel_name for s in card.similar)
+
+
+def test_recommended_cards_compare_hotels_of_their_own_page(spark, sf01):
+    profile = {r.hotel_id: r for r in strict_profile(spark, sf01).collect()}
+    cards = {r.hotel_id: r for r in detail.recommended_hotel_detail(spark, sf01).collect()}
+    assert cards.keys() == profile.keys()
+    corpus = {h for h, r in profile.items() if r.comments_count is not None and r.comments_count > 5}
+    for h, card in cards.items():
+        assert len(card.similar) == (min(5, len(corpus) - 1) if h in corpus else 0)
+        assert {s.hotel_id for s in card.similar} <= corpus - {h}

@@ -10,8 +10,9 @@ from tests.conftest import assert_same, duck
 
 
 @pytest.mark.parametrize("job,sql", [(jobs.assign_ids, jobs.ASSIGN_IDS_SQL),
-                                     (jobs.build_ratings, jobs.BUILD_RATINGS_SQL)],
-                         ids=["assign_ids", "build_ratings"])
+                                     (jobs.build_ratings, jobs.BUILD_RATINGS_SQL),
+                                     (jobs.new_guest_recommendations, jobs.NEW_GUEST_RECOMMENDATIONS_SQL)],
+                         ids=["assign_ids", "build_ratings", "new_guest_recommendations"])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_ratings_match_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)

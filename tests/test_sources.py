@@ -1,3 +1,4 @@
+from stayscope.sources.exports import import_site_exports
 from stayscope.sources.tables import REVIEW_CSV_HEADERS, read_csv
 
 
@@ -31,3 +32,22 @@ def test_catalogue_csv_keeps_scores_as_text(spark, tmp_path):
     r = read_csv(spark, str(path), "hotel_info").first()
     assert r.total_score == "8,5" and r.hotel_rank == "4,5 sao" and r.description is None
     assert r.comments_count == 12
+
+
+def test_import_of_exports_with_the_sites_headers(spark, tmp_path):
+    # Made-up exports: two equal reviews, one of an unknown hotel, and a stop word with a blank at its end.
+    hotels, reviews, words = tmp_path / "hotels.csv", tmp_path / "reviews.csv", tmp_path / "words.txt"
+    hotels.write_text("Hotel_ID,Hotel_Name,Hotel_Rank,Hotel_Address,Hotel_Description,Total_Score,Location,Cleanliness,Service,"
+                      "Facilities,Value_for_money,Comfort_and_room_quality,comments_count\n"
+                      '1,Sen,4 sao,Huế,"Gần sông, yên tĩnh","8,5",,,,,,,12\n', encoding="utf-8")
+    row = '1,An,,Couple,,"8,0",Rất tốt, Tốt ,"a\n""b""",1 tháng 2 2024\n'
+    reviews.write_text("\ufeff" + ",".join(REVIEW_CSV_HEADERS) + "\n" + row + row + row.replace("1,An", "9,An"), encoding="utf-8")
+    words.write_text("và\ncó_thể \n", encoding="utf-8")
+    out = str(tmp_path / "tables")
+    found = import_site_exports(spark, str(hotels), str(reviews), str(words), out).collect()
+    assert len({r.review_key for r in found}) == 3
+    assert sorted((r.hotel_id, r.hotel_name) for r in found if r.hotel_name) == [(1, "Sen"), (1, "Sen")]
+    assert {(r.title, r.body, r.nationality, r.score) for r in found} == {(" Tốt ", 'a\n"b"', None, "8,0")}
+    hotel = spark.read.parquet(out + "/hotel_info.parquet").first()
+    assert (hotel.description, hotel.total_score, hotel.comments_count) == ("Gần sông, yên tĩnh", "8,5", 12)
+    assert {r.word for r in spark.read.parquet(out + "/stopwords.parquet").collect()} == {"và", "có_thể "}
