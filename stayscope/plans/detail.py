@@ -58,7 +58,7 @@ def recommended_hotel_detail(spark: SparkSession, base: str) -> DataFrame:
 
 def load_stopwords(spark: SparkSession, base: str) -> DataFrame:
     """Distinct stop-list entries exactly as stored (the empty entry included)."""
-    return Inputs(spark, base).stopwords.table
+    return Inputs(spark, base).raw("stopwords").select("word").where(F.col("word").isNotNull()).distinct()
 
 
 LOAD_STOPWORDS_SQL = "SELECT DISTINCT word FROM stopwords WHERE word IS NOT NULL"

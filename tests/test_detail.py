@@ -1,5 +1,8 @@
+import pytest
+
 from stayscope.plans import detail, insight, search
 from stayscope.plans.catalogue import lenient_profile, strict_profile
+from tests.conftest import assert_same, duck
 
 
 def test_detail_cards_carry_their_parts(spark, sf01):
@@ -28,3 +31,9 @@ def test_recommended_cards_compare_hotels_of_their_own_page(spark, sf01):
     for h, card in cards.items():
         assert len(card.similar) == (min(5, len(corpus) - 1) if h in corpus else 0)
         assert {s.hotel_id for s in card.similar} <= corpus - {h}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stop_list_as_stored(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(detail.load_stopwords(spark, base), duck(base, detail.LOAD_STOPWORDS_SQL))
