@@ -3,14 +3,16 @@
 Blocks of text that stand under the same chain of tags belong together: all
 paragraphs of an article share a path, and so do all entries of a menu. Text
 length and punctuation are added up per path, smoothed over the paths of one
-container, fused into one score, and whole paths are kept or left out. A short
-paragraph thus stays with its article, and a long menu entry goes with its menu.
+container, fused into one score, and whole paths are kept or left out. Inside
+the element that holds the article, only paths made of links can be left out:
+lists, tables and short paragraphs stay, however long the text beside them is.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,6 +32,9 @@ sponsor sponsored subscribe toolbar widget contentinfo complementary""".split())
 # An element of a group ends an open one of the same group, as closing tags may be missing.
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MARKS = re.compile(r"[.,;:!?…。，、；：！？]")
+# Elements that lay out a page, and can thus hold a whole article; headings stay with their article even as links.
+LAYOUT = set("html body div section center".split())
+HEADING = re.compile(r"h[1-6](\.|$)")
 OWN_WEIGHT = 0.5
 LEAST_SHARE = 0.1
 
@@ -38,22 +43,28 @@ LEAST_SHARE = 0.1
 class Block:
     path: tuple[str, ...]
     article: int
+    inside: tuple[int, ...]  # numbers of the layout elements around it
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
+    @cached_property
+    def free(self) -> int:
+        """Characters outside links."""
+        return max(0, len(self.text) - self.linked)
+
 
 class BlockReader(HTMLParser):
     """Collects blocks of visible text with their tag paths; tolerates missing end tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int]] = []  # tag, name in the path, hidden, number of the article
+        self.open: list[tuple[str, str, bool, int, int]] = []  # tag, name in the path, hidden, number of the article, own number
         self.blocks: list[Block] = []
-        self.articles = self.links = 0
+        self.articles = self.links = self.elements = 0
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
@@ -71,12 +82,13 @@ class BlockReader(HTMLParser):
             self.open.pop()
         named = [value or "" for key, value in attrs if key in ("class", "id", "role")]
         words = set(re.split(r"[^a-z]+", " ".join(named).lower()))
-        _, _, hidden, article = self.open[-1] if self.open else ("", "", False, 0)
+        _, _, hidden, article, _ = self.open[-1] if self.open else ("", "", False, 0, 0)
         if tag in ("article", "main") and not article:
             self.articles += 1
             article = self.articles
         hidden = hidden or tag in HIDDEN or (tag == "header" and not article) or (tag not in ("html", "body") and bool(words & ASIDE_NAMES))
-        self.open.append((tag, f"{tag}.{named[0]}" if named else tag, hidden, article))
+        self.elements += 1
+        self.open.append((tag, f"{tag}.{named[0]}" if named else tag, hidden, article, self.elements))
         self.fresh, self.links = True, 0
 
     def handle_endtag(self, tag):
@@ -88,11 +100,12 @@ class BlockReader(HTMLParser):
             self.fresh, self.links = True, 0
 
     def handle_data(self, data):
-        _, _, hidden, article = self.open[-1] if self.open else ("", "", False, 0)
+        _, _, hidden, article, _ = self.open[-1] if self.open else ("", "", False, 0, 0)
         if hidden:
             return
         if self.fresh:
-            self.blocks.append(Block(tuple(name for _, name, *_ in self.open), article))
+            inside = tuple(number for tag, *_, number in self.open[:-1] if tag in LAYOUT)
+            self.blocks.append(Block(tuple(name for _, name, *_ in self.open), article, inside))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         self.blocks[-1].linked += len(data.strip()) if self.links else 0
@@ -101,9 +114,7 @@ class BlockReader(HTMLParser):
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused and smoothed score of every path."""
     def ratios(group: list[Block]) -> tuple[float, float]:
-        texts = [block.text for block in group]
-        free = sum(max(0, len(text) - block.linked) for text, block in zip(texts, group))
-        return free / len(group), sum(len(MARKS.findall(text)) for text in texts) / len(group)
+        return sum(block.free for block in group) / len(group), sum(len(MARKS.findall(block.text)) for block in group) / len(group)
 
     paths, containers = {}, {}
     for block in blocks:
@@ -118,6 +129,24 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return scores
 
 
+def holder_of_most(blocks: list[Block]) -> int:
+    """Number of the innermost layout element around at least half of the text outside links; 0 for the whole page."""
+    held: dict[int, int] = {}
+    for block in blocks:
+        for number in block.inside:
+            held[number] = held.get(number, 0) + block.free
+    half = sum(block.free for block in blocks) / 2
+    return max((number for number, size in held.items() if size > half), default=0)
+
+
+def link_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+    """Paths with most of their text in links, headings aside."""
+    free: dict[tuple[str, ...], int] = {}
+    for block in blocks:
+        free[block.path] = free.get(block.path, 0) + 2 * block.free - len(block.text)
+    return {path for path, more in free.items() if more < 0 and not HEADING.match("".join(path[-1:]))}
+
+
 def main_text(html: str | None) -> str:
     """Article text of a page: blocks in page order, joined by single spaces; empty if there is none."""
     reader = BlockReader()
@@ -131,9 +160,13 @@ def main_text(html: str | None) -> str:
     if sizes:  # a page that marks its article needs no guess at where it is
         article = max(sizes, key=sizes.get)
         blocks = [block for block in blocks if block.article == article]
-    scores = path_scores(blocks)
+        holder = 0
+    else:
+        holder = holder_of_most(blocks)
+    scores, links = path_scores(blocks), link_paths(blocks)
     least = LEAST_SHARE * max(scores.values(), default=0)
-    return " ".join(block.text for block in blocks if scores[block.path] >= least)
+    return " ".join(block.text for block in blocks if scores[block.path] >= least
+                    or (not holder or holder in block.inside) and block.path not in links)
 
 
 def text_of_page(html: Column | str) -> Column:
