@@ -24,11 +24,13 @@ from stayscope.llm.inputs import read_text_table
 # Elements that run inside a line of text, and those without content.
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold article text, and words in a class, id or role that say the same.
+# Elements that never hold article text, and words in a class, id or role that mostly say the same.
 HIDDEN = set("script style noscript template head title nav footer aside form button select textarea iframe object svg canvas dialog".split())
 ASIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer gdpr header menu modal nav navbar navigation newsletter notice popup promo related reply replies share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget contentinfo complementary""".split())
+# Names like "has-sidebar" tell what stands in or beside an element, not what it is.
+ABOUT_OTHERS = re.compile(r"(?<!\S)(has|with|without|no)[-_]\S*")
 # An element of a group ends an open one of the same group, as closing tags may be missing.
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MARKS = re.compile(r"[.,;:!?…。，、；：！？]")
@@ -44,6 +46,7 @@ class Block:
     path: tuple[str, ...]
     article: int
     inside: tuple[int, ...]  # numbers of the layout elements around it
+    asides: tuple[int, ...]  # numbers of the elements around it that are named like an aside
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -62,7 +65,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int, int]] = []  # tag, name in the path, hidden, number of the article, own number
+        # Tag, name in the path, hidden, number of the article, numbers of the asides by name, own number.
+        self.open: list[tuple[str, str, bool, int, tuple[int, ...], int]] = []
+        self.around_articles: set[int] = set()
         self.blocks: list[Block] = []
         self.articles = self.links = self.elements = 0
         self.fresh = True
@@ -81,14 +86,19 @@ class BlockReader(HTMLParser):
         while same and self.open and self.open[-1][0] in same:
             self.open.pop()
         named = [value or "" for key, value in attrs if key in ("class", "id", "role")]
-        words = set(re.split(r"[^a-z]+", " ".join(named).lower()))
-        _, _, hidden, article, _ = self.open[-1] if self.open else ("", "", False, 0, 0)
+        words = set(re.split(r"[^a-z]+", ABOUT_OTHERS.sub(" ", " ".join(named).lower())))
+        is_aside = tag not in ("html", "body") and bool(words & ASIDE_NAMES)
+        _, _, hidden, article, asides, _ = self.open[-1] if self.open else ("", "", False, 0, (), 0)
+        self.elements += 1
         if tag in ("article", "main") and not article:
             self.articles += 1
             article = self.articles
-        hidden = hidden or tag in HIDDEN or (tag == "header" and not article) or (tag not in ("html", "body") and bool(words & ASIDE_NAMES))
-        self.elements += 1
-        self.open.append((tag, f"{tag}.{named[0]}" if named else tag, hidden, article, self.elements))
+            if tag == "main" or not is_aside:  # comments and teasers can be article elements, too
+                self.around_articles.update(asides, [self.elements])
+        if is_aside:
+            asides = *asides, self.elements
+        hidden = hidden or tag in HIDDEN or (tag == "header" and not article)
+        self.open.append((tag, f"{tag}.{named[0]}" if named else tag, hidden, article, asides, self.elements))
         self.fresh, self.links = True, 0
 
     def handle_endtag(self, tag):
@@ -100,17 +110,38 @@ class BlockReader(HTMLParser):
             self.fresh, self.links = True, 0
 
     def handle_data(self, data):
-        _, _, hidden, article, _ = self.open[-1] if self.open else ("", "", False, 0, 0)
+        _, _, hidden, article, asides, _ = self.open[-1] if self.open else ("", "", False, 0, (), 0)
         if hidden:
             return
         if self.fresh:
             inside = tuple(number for tag, *_, number in self.open[:-1] if tag in LAYOUT)
-            self.blocks.append(Block(tuple(name for _, name, *_ in self.open), article, inside))
+            self.blocks.append(Block(tuple(name for _, name, *_ in self.open), article, inside, asides))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         self.blocks[-1].linked += len(data.strip()) if self.links else 0
 
 
+def without_asides(blocks: list[Block], around_articles: set[int]) -> list[Block]:
+    """Blocks outside all elements named like an aside.
+
+    A name does not count if its element holds most of the page's text. Where no
+    article is left, neither does the name of an element around one, if that
+    element holds more than the rest of the page.
+    """
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        for number in block.asides:
+            sizes[number] = sizes.get(number, 0) + block.free
+    half = sum(block.free for block in blocks) / 2
+    shown = {number for number, size in sizes.items() if size > half}
+    left = [block for block in blocks if shown.issuperset(block.asides)]
+    if any(block.article for block in left):
+        return left
+    rest = sum(block.free for block in blocks if not block.asides)
+    shown |= {number for number in around_articles if sizes.get(number, 0) > rest}
+    return [block for block in blocks if shown.issuperset(block.asides)]
+
+
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused and smoothed score of every path."""
     def ratios(group: list[Block]) -> tuple[float, float]:
@@ -152,7 +183,7 @@ def main_text(html: str | None) -> str:
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
-    blocks = [block for block in reader.blocks if block.text]
+    blocks = without_asides([block for block in reader.blocks if block.text], reader.around_articles)
     sizes: dict[int, int] = {}
     for block in blocks:
         if block.article:
