@@ -84,21 +84,24 @@ class LeakFinder:
         """The best match of each item within its budget, in code points of ``text``."""
         words, places = plain(text or "")
         best: dict[int, tuple[int, int]] = {}
-        checked: dict[int, int] = {}
+        checked: set[tuple[int, int]] = set()
         if not self.items or not words:
             return []
         for last, owners in self.pieces.iter(words):
             for index, offset in owners:
                 item = self.items[index][1]
                 budget, start = int(len(item) * ERROR_SHARE), last + 1 - offset
-                # Windows overlap by more than an item, so one check answers for all hits close by.
-                if index in checked and start <= checked[index]:
+                # Edits before the piece move the start by up to the budget. One check answers for a whole
+                # range of starts, and every range that is hit gets its own: a phrase may occur again elsewhere.
+                first = start - start % (budget + 1)
+                if (index, first) in checked:
                     continue
-                begin = max(0, start - budget)
-                checked[index] = start + budget
-                match = nearest_end(item, words[begin:start + len(item) + 3 * budget], budget)
-                if match and (index not in best or match[0] < best[index][0]):
-                    best[index] = match[0], begin + match[1]
+                checked.add((index, first))
+                begin = max(0, first - budget)
+                match = nearest_end(item, words[begin:max(0, first + len(item) + 3 * budget)], budget)
+                if match:
+                    found = match[0], begin + match[1]
+                    best[index] = min(found, best.get(index, found))
         return [{"item_id": self.items[index][0], "distance": distance, "start": int(places[max(0, end - len(self.items[index][1]))]),
                  "end": int(places[end - 1]) + 1} for index, (distance, end) in sorted(best.items())]
 
