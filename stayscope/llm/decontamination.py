@@ -8,6 +8,7 @@ edit distance of the whole item around it.
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 import ahocorasick
@@ -21,6 +22,9 @@ from stayscope.llm.inputs import read_text_table
 
 ERROR_SHARE = 0.06
 MIN_WORDS = 5
+# Thai, Lao, Burmese, Khmer, Tai, Japanese and Chinese are written without blanks: each character counts as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u3005-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^ {UNSPACED}]+")
 BLOCK_CHARS = 10_000_000
 LEAKS = "array<struct<item_id: long, distance: int, start: int, end: int>>"
 
@@ -60,7 +64,7 @@ class LeakFinder:
     """Searches a text for all items of one block."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, words) for item_id, text in items if len((words := plain(text)[0].strip()).split()) >= MIN_WORDS]
+        self.items = [(item_id, words) for item_id, text in items if len(WORD.findall(words := plain(text)[0].strip())) >= MIN_WORDS]
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
@@ -131,8 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case, punctuation and white space do not count; of the rest, six characters
     in a hundred may differ. ``start`` is exact up to that many characters.
-    Null texts and items under five words match nothing; an item listed twice
-    is reported once. A benchmark beyond one block takes a pass over the
+    Null texts and items under five words match nothing, where a character of a
+    script without blanks counts as a word; an item listed twice is reported once. A benchmark beyond one block takes a pass over the
     documents per block.
     """
     found = [docs.select("doc_id", leaks_in(F.col("text"), finder).alias("leaks")) for finder in item_blocks(benchmark)]
