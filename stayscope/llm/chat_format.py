@@ -91,16 +91,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` all
     trainable text in order; ``formatted_chars`` is the size of the example
-    that holds the whole conversation.
+    that holds the whole conversation, and ``examples_chars`` that of all
+    examples together, each with its own prompt.
     """
     examples = prefix_examples(turns)
-    whole = F.when(F.col("last"), F.concat("prompt", F.coalesce("reply", F.lit("")), "ending"))
-    grouped = examples.select("conv_id", "example", "reply", whole.alias("whole")).groupBy("conv_id").agg(
+    full = examples.select("conv_id", "example", "reply", "last", F.concat("prompt", F.coalesce("reply", F.lit("")), "ending").alias("full"))
+    grouped = full.select("conv_id", "example", "reply", F.when(F.col("last"), F.col("full")).alias("whole"),
+                          F.char_length("full").cast("long").alias("chars")).groupBy("conv_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "reply"))), lambda e: unescape(e["reply"])), "").alias("loss"),
-        F.max("whole").alias("whole"), F.count("reply").alias("n_examples"))
+        F.max("whole").alias("whole"), F.count("reply").alias("n_examples"), F.sum("chars").alias("examples_chars"))
     plain = lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-    return grouped.select("conv_id", "loss", "whole", "n_examples", read_turns(F.col("whole")).alias("turns")).select(
+    return grouped.select("conv_id", "loss", "whole", "n_examples", "examples_chars", read_turns(F.col("whole")).alias("turns")).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", plain), "").cast("binary"), 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
-        F.char_length("whole").cast("long").alias("formatted_chars"), "n_examples")
+        F.char_length("whole").cast("long").alias("formatted_chars"), "n_examples", "examples_chars")

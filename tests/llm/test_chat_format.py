@@ -35,3 +35,13 @@ def test_one_example_per_reply(spark):
     assert [(r.conv_id, r.example, r.reply is None, r.last) for r in rows] == [(1, 0, False, False), (1, 1, False, True), (3, 0, True, True)]
     assert rows[0].prompt == "<turn user>Hi</turn>\n<turn assistant>"
     assert rows[1].prompt.startswith(rows[0].prompt + rows[0].reply + rows[0].ending)
+
+
+def test_every_prompt_counts(spark):
+    turns = spark.createDataFrame(TURNS, SCHEMA)
+    sizes = {}
+    for row in chat_format.prefix_examples(turns).collect():
+        sizes.setdefault(row.conv_id, []).append(len(row.prompt + (row.reply or "") + row.ending))
+    found = {row.conv_id: (row.examples_chars, row.formatted_chars) for row in chat_format.conversation_digests(turns).collect()}
+    assert found == {conv_id: (sum(each), max(each)) for conv_id, each in sizes.items()}
+    assert len(sizes[1]) == 2 and found[1][0] > found[1][1]
