@@ -9,16 +9,19 @@ edit distance of the whole item around it.
 from __future__ import annotations
 
 import re
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from stayscope.llm.characters import folded
 from stayscope.llm.inputs import read_text_table
+from stayscope.session import materialize
 
 ERROR_SHARE = 0.06
 MIN_WORDS = 5
@@ -110,10 +113,8 @@ class LeakFinder:
                  "end": int(places[end - 1]) + 1} for index, (distance, end) in sorted(best.items())]
 
 
-def leaks_in(text: Column | str, finder: LeakFinder) -> Column:
-    """List of leaked items in a text column; empty for a null text."""
-    shared = SparkSession.active().sparkContext.broadcast(finder)
-
+def leaks_in(text: Column | str, shared: Broadcast) -> Column:
+    """List of leaked items in a text column, by a shared ``LeakFinder``; empty for a null text."""
     @pandas_udf(LEAKS)
     def find(texts: pd.Series) -> pd.Series:
         return texts.map(shared.value.find)
@@ -121,13 +122,45 @@ def leaks_in(text: Column | str, finder: LeakFinder) -> Column:
     return find(text)
 
 
-def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[LeakFinder]:
+class ItemBlocks(Sequence):
+    """Finders for all items of a benchmark, each collected only when it is asked for."""
+
+    def __init__(self, benchmark: DataFrame, block_chars: int):
+        self.items = benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").distinct()
+        self.count = (self.items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block_chars + 1
+
+    def __len__(self) -> int:
+        return self.count
+
+    def __getitem__(self, block: int) -> LeakFinder:
+        if not 0 <= block < self.count:
+            raise IndexError(block)
+        chosen = self.items.filter(F.pmod(F.xxhash64("text"), F.lit(self.count)) == block)
+        return LeakFinder([tuple(row) for row in chosen.orderBy("item_id", "text").collect()])
+
+    def share(self, block: int) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(self[block])
+
+
+def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> ItemBlocks:
     """Finders for all items of (``item_id``, ``text``), each small enough to send to every executor."""
-    items = benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").distinct()
-    total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    blocks = total // block_chars + 1
-    return [LeakFinder([tuple(row) for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()])
-            for block in range(blocks)]
+    return ItemBlocks(benchmark, block_chars)
+
+
+def search_blocks(blocks: ItemBlocks, report: Callable[[Column], DataFrame]) -> tuple[list[DataFrame], Column]:
+    """``report`` of the leaks of each block but the last, and the leaks of the last as a column.
+
+    Each report is written to the shared folder and its block let go before
+    the next is collected, so that one block at a time is held. The last one,
+    mostly the only one, needs no table in between.
+    """
+    def written(block: int) -> DataFrame:
+        shared = blocks.share(block)
+        table = materialize(report(leaks_in("text", shared)), "leaks")
+        shared.destroy()
+        return table
+
+    return [written(block) for block in range(len(blocks) - 1)], leaks_in("text", blocks.share(len(blocks) - 1))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -136,22 +169,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case, punctuation and white space do not count; of the rest, six characters
     in a hundred may differ. ``start`` is exact up to that many characters.
     Null texts and items under five words match nothing, where a character of a
-    script without blanks counts as a word; an item listed twice is reported once. A benchmark beyond one block takes a pass over the
-    documents per block.
+    script without blanks counts as a word; an item listed twice is reported once.
+    A benchmark beyond one block takes a pass over the documents per block.
     """
-    found = [docs.select("doc_id", leaks_in(F.col("text"), finder).alias("leaks")) for finder in item_blocks(benchmark)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result.select("doc_id", F.inline("leaks"))
+    def report(leaks: Column) -> DataFrame:
+        return docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+    written, last = search_blocks(item_blocks(benchmark), report)
+    return reduce(DataFrame.union, written, report(last))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs``, with all columns, whose text holds no benchmark item."""
-    for finder in item_blocks(benchmark):
-        checked = docs.select(F.struct("*").alias("row"), leaks_in(F.col("text"), finder).alias("leaks"))
-        docs = checked.filter(F.size("leaks") == 0).select("row.*")
-    return docs
+    def report(leaks: Column) -> DataFrame:
+        found = docs.select("text", leaks.alias("leaks")).filter(F.size("leaks") > 0)
+        return found.select(F.sha2(F.col("text").cast("binary"), 256).alias("digest")).distinct()
+
+    written, last = search_blocks(item_blocks(benchmark), report)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    if written:
+        rows = rows.join(reduce(DataFrame.union, written), F.sha2(F.col("text").cast("binary"), 256) == F.col("digest"), "left_anti")
+    return rows.select("row", last.alias("leaks")).filter(F.size("leaks") == 0).select("row.*")
 
 
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
