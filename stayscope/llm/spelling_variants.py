@@ -11,7 +11,6 @@ words that begin with it are skipped.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -21,9 +20,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from stayscope.session import materialize
 
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 MIN_CHARS = 6
+# Whole runs of letters that are long enough.
+RUN = re.compile(f"[A-Za-zÀ-ÿ]{{{MIN_CHARS},}}")
 MIN_COUNT = 5
 # A word is a misspelling of a near word that is at least this many times as frequent.
 FORM_RATIO = 5
@@ -31,18 +30,20 @@ FORM_RATIO = 5
 HELD_WORDS = 500_000
 # Words of one list that a task holds; longer lists are cut, and every word is compared with each part.
 LIST_WORDS = 50_000
+# Looking words up takes long for its few bytes, so tasks are dealt by words.
+TASK_WORDS = 5_000
 
 
 def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(``word``, ``n``) of the texts in the first column, summed up as far as memory allows."""
     def send(held: Counter) -> pa.RecordBatch:
-        words = [word.translate(LOWER) for word in held]
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
     held: Counter = Counter()
     for batch in batches:
         for text in batch.column(0):
-            held.update(RUN.findall(text.as_py() or ""))
+            # Bytes know no case but that of A-Z.
+            held.update(RUN.findall((text.as_py() or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")))
             if len(held) > HELD_WORDS:
                 yield send(held)
                 held = Counter()
@@ -55,53 +56,71 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     Words are runs of Latin letters with A-Z in lower case.
     """
-    runs = docs.select("text").mapInArrow(count_runs, "word string, n long").filter(F.char_length("word") >= MIN_CHARS)
+    runs = docs.select("text").mapInArrow(count_runs, "word string, n long")
     return runs.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
 
 
-def next_row(row: tuple[int, int, int], word: str, depth: int, letter: str) -> tuple[int, int, int]:
-    """The next row of the table between ``word`` and a text whose letter at ``depth`` is ``letter``.
-
-    A row holds three distances: of the text's first letters to one letter of
-    ``word`` less than that, as many, and one more. Further off, it is over one.
-    """
-    less, same, more = row
-    size = len(word)
-    first = min(less + (not 0 < depth <= size or word[depth - 1] != letter), same + 1)
-    second = min(same + (depth >= size or word[depth] != letter), more + 1, first + 1)
-    third = min(more + (depth + 1 >= size or word[depth + 1] != letter), second + 1)
-    return first, second, third
-
-
-def one_edit_away(word: str, words: list[str], shared: list[int]) -> list[str]:
-    """Those of the sorted ``words`` that differ from ``word`` by exactly one inserted, deleted or replaced letter.
-
-    ``shared`` holds how many first letters each word has in common with the one before it.
-    """
-    found = []
-    rows = [(2, 0, 1)]
-    index = 0
-    while index < len(words):
-        other = words[index]
-        depth = len(rows) - 1
-        while depth < len(other):
-            row = next_row(rows[depth], word, depth, other[depth])
-            rows.append(row)
-            depth += 1
-            if min(row) > 1:
-                break
-        if min(rows[-1]) > 1:
-            # Whatever begins like this is too far away.
-            index = bisect_left(words, other[:depth] + "\U0010ffff", index + 1)
-            kept = min(depth - 1, common(other, words[index])) if index < len(words) else 0
-        else:
-            offset = len(word) - len(other)
-            if -1 <= offset <= 1 and rows[-1][offset + 1] == 1:
-                found.append(other)
+class SortedWords:
+    """Sorted distinct words that can be searched for neighbours, one edit apart."""
+
+    def __init__(self, words: list[str]):
+        self.words = words
+        # First letters that each word has in common with the one before it.
+        self.shared = [common(a, b) for a, b in zip(["", *words], words)] + [-1]
+        # The next word that has fewer in common with its own neighbour.
+        self.onward = [0] * len(words)
+        waiting: list[int] = []
+        for index, letters in enumerate(self.shared):
+            while waiting and self.shared[waiting[-1]] > letters:
+                self.onward[waiting.pop()] = index
+            waiting.append(index)
+
+    def one_edit_away(self, word: str) -> list[str]:
+        """Those that differ from ``word`` by exactly one inserted, deleted or replaced letter.
+
+        A row of the table holds three distances: of the first letters of the
+        listed word to one letter of ``word`` less than that, as many, and one
+        more. Further off the diagonal all distances exceed one edit.
+        """
+        found = []
+        size, padded = len(word), f"\0{word}\0\0\0"
+        words, shared, onward = self.words, self.shared, self.onward
+        rows = [(2, 0, 1)]
+        index = 0
+        while index < len(words):
+            other = words[index]
+            depth = len(rows) - 1
+            less, same, more = rows[depth]
+            for letter in other[depth:]:
+                if padded[depth] != letter:
+                    less += 1
+                if less > same + 1:
+                    less = same + 1
+                if padded[depth + 1] != letter:
+                    same += 1
+                if same > more + 1:
+                    same = more + 1
+                if same > less + 1:
+                    same = less + 1
+                if padded[depth + 2] != letter:
+                    more += 1
+                if more > same + 1:
+                    more = same + 1
+                depth += 1
+                rows.append((less, same, more))
+                if less > 1 and same > 1 and more > 1:
+                    break
+            else:
+                offset = size - len(other)
+                if -1 <= offset <= 1 and rows[-1][offset + 1] == 1:
+                    found.append(other)
+            # Whatever shares a prefix that is too far away, or all of this word, is passed over or goes on from here.
             index += 1
-            kept = shared[index] if index < len(words) else 0
-        del rows[kept + 1:]
-    return found
+            if less > 1 and same > 1 and more > 1:
+                while shared[index] >= depth:
+                    index = onward[index]
+            del rows[shared[index] + 1:]
+        return found
 
 
 def common(one: str, other: str) -> int:
@@ -124,18 +143,19 @@ def search_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left: list[str] = []
     right: list[str] = []
     for (half, _), members in groupby(rows(), key=lambda row: row[:2]):
-        backward = half[0] == "<"
         words: list[str] = []
-        shared: list[int] = []
+        index = None
         for _, _, sought, spelled in members:
             if not sought:
                 words.append(spelled)
                 continue
-            if len(shared) < len(words):
-                shared = [0] + [common(a, b) for a, b in zip(words, words[1:])]
-            for near in one_edit_away(spelled, words, shared):
-                left.append(spelled[::-1] if backward else spelled)
-                right.append(near[::-1] if backward else near)
+            index = index or SortedWords(words)
+            # Pairs of different length are found by the shorter word alone.
+            near = [other for other in index.one_edit_away(spelled) if len(other) >= len(spelled)]
+            longer = [other for other in near if len(other) > len(spelled)]
+            found = [spelled] * len(near) + longer, near + [spelled] * len(longer)
+            for column, side in zip((left, right), found):
+                column += [word[::-1] for word in side] if half[0] == "<" else side
         if len(left) > 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string())], ["word", "near"])
             left, right = [], []
@@ -146,21 +166,21 @@ def search_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """Every ordered pair (``word``, ``near``) of the distinct words of ``words`` that are one edit apart.
 
-    Words have at least two letters. The half that two words share has half the letters of the shorter one,
-    so each word is listed by halves of its own length and of one letter less.
+    Words have at least two letters. The half that two words share has half the
+    letters of the shorter one, so each word is listed by halves of its own
+    length and of one letter less, and looked up by the first of these.
     """
     size = F.char_length("word")
     halves = F.array_distinct(F.array(F.floor(size / 2), F.floor((size - 1) / 2)))
-    sides = F.explode(F.array(F.struct(F.lit(">").alias("side"), F.col("word").alias("spelled")), F.struct(F.lit("<").alias("side"), F.reverse("word").alias("spelled"))))
-    listed = (words.select(halves.alias("halves"), sides.alias("one")).select("one.*", F.explode("halves").alias("length"))
-              .select(F.concat("side", "length", F.lit(":"), F.expr("substring(spelled, 1, cast(length as int))")).alias("half"), "spelled"))
-    sizes = listed.groupBy("half").agg(F.ceil(F.count(F.lit(1)) / list_words).cast("int").alias("parts"))
-    # A word on its own in its list has no near word there.
-    placed = listed.join(sizes.hint("merge"), "half")
-    own = placed.select("half", F.pmod(F.xxhash64("spelled"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("sought"), "spelled")
-    looked_up = placed.select("half", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("sought"), "spelled")
-    order = ["half", "part", "sought", "spelled"]
-    return (own.unionByName(looked_up).repartition("half", "part").sortWithinPartitions(*order)
+    sides = F.array(F.struct(F.lit(">").alias("side"), F.col("word").alias("spelled")), F.struct(F.lit("<").alias("side"), F.reverse("word").alias("spelled")))
+    half = F.concat("side", F.col("letters").cast("string"), F.lit(":"), F.expr("substring(spelled, 1, cast(letters as int))"))
+    listed = (words.select(halves.alias("halves"), F.explode(sides).alias("one")).select("one.*", F.posexplode("halves").alias("number", "letters"))
+              .select(half.alias("half"), "spelled", (F.col("number") == 0).alias("own")))
+    parts = listed.groupBy("half").agg(F.ceil(F.count(F.lit(1)) / list_words).cast("int").alias("parts"))
+    placed = listed.join(parts.hint("merge"), "half")
+    held = placed.select("half", F.pmod(F.xxhash64("spelled"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("sought"), "spelled")
+    looked_up = placed.filter("own").select("half", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("sought"), "spelled")
+    return (held.unionByName(looked_up).repartition(words.count() // TASK_WORDS + 1, "half", "part").sortWithinPartitions("half", "part", "sought", "spelled")
             .mapInArrow(search_lists, "word string, near string").distinct())
 
 

@@ -48,15 +48,15 @@ def test_scan_finds_all_near_words():
     draw = random.Random(9)
     for _ in range(300):
         words = sorted({"".join(draw.choice("ab") for _ in range(draw.randint(1, 7))) for _ in range(draw.randint(1, 60))})
-        shared = [0] + [spelling_variants.common(a, b) for a, b in zip(words, words[1:])]
+        index = spelling_variants.SortedWords(words)
         word = "".join(draw.choice("ab") for _ in range(draw.randint(1, 7)))
-        assert spelling_variants.one_edit_away(word, words, shared) == [other for other in words if is_near(word, other)]
+        assert index.one_edit_away(word) == [other for other in words if is_near(word, other)]
 
 
 def test_words_of_documents(spark):
     texts = [None, "", "Zürich-ZÜRICH zÜrich ", "colour " * 30, "color colour's COLOUR", "colours " * 6, "seldom " * 4, "naïveté×Ā " * 5, "longest" * 200_000]
     docs = spark.createDataFrame([(text, "x", 1) for text in texts * 2], "text string, word string, n int")
-    counts = Counter(run.translate(spelling_variants.LOWER) for text in texts * 2 for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
+    counts = Counter(re.sub("[A-Z]", lambda letter: letter[0].lower(), run) for text in texts * 2 for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     expected = expected_variants({word: n for word, n in counts.items() if len(word) >= 6 and n >= 5})
     found = sorted(map(tuple, spelling_variants.document_spellings(docs).collect()))
     assert found == expected and ("colours", 12, 1, "colour", 64, "colour") in found
