@@ -9,10 +9,11 @@ Spark ML's alternating least squares, fitted once per job.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.scores import strict_score
+from stayscope.operators.factors import best_items
 from stayscope.operators.ids import dense_ids
 from stayscope.session import materialize
 
@@ -65,16 +66,20 @@ def split(rated: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) ->
     return rated.withColumn("split", F.when(bucket < int(test_share * SPLIT_BUCKETS), "test").otherwise("train"))
 
 
-def fit(train: DataFrame, seed: int = SEED) -> ALSModel:
-    """Explicit-feedback ALS: rank 10, 10 iterations, regularisation 0.5, cold start dropped."""
-    als = ALS(rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, userCol="user_id", itemCol="hotel_idx",
+def fit(train: DataFrame, seed: int = SEED, rank: int = RANK, regularisation: float = REG_PARAM) -> ALSModel | None:
+    """Explicit-feedback ALS with 10 iterations, cold start dropped; None without ratings."""
+    if train.isEmpty():
+        return None
+    als = ALS(rank=rank, maxIter=MAX_ITER, regParam=regularisation, userCol="user_id", itemCol="hotel_idx",
               ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False, nonnegative=False,
               seed=seed)
     return als.fit(train)
 
 
-def predict(model: ALSModel, test: DataFrame) -> DataFrame:
+def predict(model: ALSModel | None, test: DataFrame) -> DataFrame:
     """Predictions for test pairs whose user and hotel were trained; others are dropped."""
+    if model is None:
+        return test.withColumn("prediction", F.lit(None).cast("float")).limit(0)
     return model.transform(test).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
 
 
@@ -85,17 +90,6 @@ def clamp(prediction):
             .otherwise(prediction.cast("double")))
 
 
-def ranked_recommendations(recs: DataFrame) -> DataFrame:
-    """Flatten (user_id, recommendations) into ranked rows, ties by hotel index.
-
-    Hotel indexes follow ascending hotel ids, so the tie-break is by hotel id.
-    """
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.hotel_idx").alias("hotel_idx"), F.col("r.rating").alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("hotel_idx").asc())
-    return flat.withColumn("rank", F.row_number().over(w))
-
-
 class RatingModel:
     """Ratings, id maps, split and one fitted model over a set of valid reviews."""
 
@@ -111,7 +105,7 @@ class RatingModel:
         self.seed = seed
 
     @property
-    def model(self) -> ALSModel:
+    def model(self) -> ALSModel | None:
         if self._model is None:
             self._model = fit(self.train, self.seed)
         return self._model
@@ -121,11 +115,58 @@ class RatingModel:
         return self.users.join(ids, "user_id")
 
     def recommend(self, users: DataFrame, k: int) -> DataFrame:
-        """Ranks 1..k for the given trained users (column user_id), with hotel ids."""
-        recs = self.model.recommendForUserSubset(users.select("user_id").distinct(), k)
-        flat = ranked_recommendations(recs).where(F.col("rank") <= k)
-        return flat.join(self.hotels, "hotel_idx")
+        """Ranks 1..k for the given trained users (column user_id), with hotel ids.
+
+        Hotels with equal scores rank by id: their indexes ascend with the ids.
+        """
+        if self.model is None:
+            return self.hotels.select("hotel_idx", F.lit(0).alias("user_id"), F.lit(0).alias("rank"),
+                                      F.lit(0.0).cast("float").alias("score"), "hotel_id").limit(0)
+        wanted = self.model.userFactors.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+        found = best_items(wanted, self.model.itemFactors, k)
+        return (found.select(F.col("item").alias("hotel_idx"), F.col("id").alias("user_id"), "rank", "score")
+                .join(self.hotels, "hotel_idx"))
 
     def recommend_all(self, k: int) -> DataFrame:
-        flat = ranked_recommendations(self.model.recommendForAllUsers(k)).where(F.col("rank") <= k)
-        return flat.join(self.hotels, "hotel_idx").join(self.users, "user_id")
+        return self.recommend(self.users, k).join(self.users, "user_id")
+
+
+SETTINGS = [(rank, regularisation) for rank in (5, 10, 20) for regularisation in (0.1, 0.5, 1.0)]
+
+
+def squared_error(predicted: DataFrame) -> float | None:
+    """Root mean square error of clamped predictions; None without rows."""
+    error = clamp(F.col("prediction")) - F.col("rating")
+    return predicted.agg(F.sqrt(F.avg(error * error))).first()[0]
+
+
+def known_pairs(rated: DataFrame, train: DataFrame) -> DataFrame:
+    """Ratings whose user and hotel both occur in ``train``."""
+    return (rated.join(train.select("user_id").distinct(), "user_id", "left_semi")
+            .join(train.select("hotel_idx").distinct(), "hotel_idx", "left_semi"))
+
+
+def compare_settings(rated: DataFrame, seed: int = SEED) -> DataFrame:
+    """Errors of the factor model under every setting, and of each hotel's mean rating.
+
+    ``rated`` holds ratings with their ``split``. A fifth of the train ratings,
+    the same for all settings, stays out of a first fit and chooses the
+    setting; the test ratings only judge a second fit on all train ratings.
+    """
+    train, test = (rated.where(F.col("split") == name).drop("split") for name in ("train", "test"))
+    halves = split(train, seed + 1)
+    fitted, kept_out = (materialize(halves.where(F.col("split") == name).drop("split"), "ratings") for name in ("train", "test"))
+    rounds = [(fitted, materialize(known_pairs(kept_out, fitted), "ratings")), (train, materialize(known_pairs(test, train), "ratings"))]
+    scored_rows = rounds[1][1].count()
+
+    def hotel_means(known: DataFrame, judged: DataFrame) -> DataFrame:
+        return judged.join(known.groupBy("hotel_idx").agg(F.avg("rating").alias("prediction")), "hotel_idx")
+
+    rows = [(f"{rank}/{regularisation}", rank, regularisation,
+             *(squared_error(predict(fit(known, seed, rank, regularisation), judged)) for known, judged in rounds))
+            for rank, regularisation in SETTINGS]
+    best = min(rows, key=lambda row: (row[3] is None, row[3] or 0.0, row[1], -row[2]))
+    rows.append(("hotel_mean", None, None, *(squared_error(hotel_means(*data)) for data in rounds)))
+    return rated.sparkSession.createDataFrame(
+        [(*row[:4], row is best, row[4], scored_rows) for row in rows],
+        "setting string, rank int, regularisation double, validation_rmse double, selected boolean, test_rmse double, scored_rows long")

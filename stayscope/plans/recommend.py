@@ -68,6 +68,11 @@ def evaluate_holdout(spark: SparkSession, base: str) -> DataFrame:
                          "predicted_rows", "rmse")
 
 
+def tune_recommender(spark: SparkSession, base: str) -> DataFrame:
+    """Nine settings of the factor model and each hotel's mean, compared on ratings kept out of the fit."""
+    return recommend.compare_settings(rating_model(spark, base)[1].split)
+
+
 def requested_users(rm: recommend.RatingModel, requests: DataFrame) -> DataFrame:
     """Requests resolved to trained users, with their k (NULL means 5, below 1 dropped)."""
     k = F.coalesce(F.col("top_k"), F.lit(DEFAULT_K))

@@ -3,9 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.operators import recommend
+from stayscope.operators.factors import best_items
 from stayscope.plans import recommend as jobs
 from stayscope.plans.inputs import Inputs
 from stayscope.plans.reviews import valid_hotel_reviews
+from stayscope.session import materialize
 from tests.conftest import assert_same, duck
 
 
@@ -76,3 +78,66 @@ def test_requests_follow_their_k(spark, sf01):
         else:
             assert mine["rank"].tolist() == list(range(1, min(k, n_hotels) + 1))
             assert mine.rating.tolist() == sorted(mine.rating.tolist(), reverse=True)
+
+
+def plain_ranking(users: dict, items: dict, k: int) -> dict:
+    """Order all items for each user by score, then id."""
+    found = {}
+    for user, vector in users.items():
+        scores = {item: np.float32(sum(float(a) * float(b) for a, b in zip(vector, other))) for item, other in items.items()}
+        found[user] = sorted(items, key=lambda item: (-scores[item], item))[:k]
+    return found
+
+
+@pytest.mark.parametrize("item_block", [100_000, 7])
+def test_best_items_in_a_total_order(spark, item_block):
+    draw = np.random.default_rng(6)
+    users = {i: draw.normal(size=4).astype(np.float32) for i in range(40)} | {90: np.zeros(4, np.float32)}
+    items = {i: draw.normal(size=4).astype(np.float32) for i in range(30)}
+    items |= {i: items[i % 5] * (1 if i % 2 else 2) for i in range(30, 60)}  # many equal vectors
+
+    def table(vectors):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "id int, features array<float>").repartition(4)
+
+    for k in (1, 5, 100):
+        got = {}
+        for row in sorted(best_items(table(users), table(items), k, item_block).collect(), key=lambda row: row["rank"]):
+            got.setdefault(row.id, []).append(row.item)
+        assert got == plain_ranking(users, items, k)
+    assert best_items(table(users), table(items), 0).count() == best_items(table(users), table(items).limit(0), 3).count() == 0
+
+
+def reviews_of(spark, rows):
+    """Made-up ratings: (guest, hotel, score)."""
+    return spark.createDataFrame([(i, user, hotel, score) for i, (user, hotel, score) in enumerate(rows)],
+                                 "review_id long, pseudo_user_id string, hotel_id long, score string")
+
+
+def test_equal_hotels_rank_by_id(spark):
+    rows = [(f"guest {user}", hotel, "8,0") for user in range(6) for hotel in range(8)]
+    model = recommend.RatingModel(reviews_of(spark, rows))
+    # Every guest rated every hotel alike; with all ratings in the fit, all hotels are equal.
+    model.train = model.ratings
+    lists = model.recommend_all(5).toPandas().sort_values("rank").groupby("pseudo_user_id")["hotel_id"].agg(list)
+    assert len(lists) == 6 and all(hotels == [0, 1, 2, 3, 4] for hotels in lists)
+
+
+def test_no_ratings(spark):
+    model = recommend.RatingModel(reviews_of(spark, []))
+    assert recommend.predict(model.model, model.test).count() == model.recommend_all(5).count() == 0
+    errors = recommend.compare_settings(model.split).collect()
+    assert len(errors) == 10 and all(row.test_rmse is None and row.scored_rows == 0 for row in errors)
+    assert [row.setting for row in errors if row.selected] == ["5/1.0"]
+
+
+def test_settings_are_compared_on_the_same_ratings(spark, sf01):
+    rated = materialize(jobs.split_ratings(spark, sf01).join(jobs.build_ratings(spark, sf01), "review_id"))
+    rows = {row.setting: row for row in recommend.compare_settings(rated).collect()}
+    frame = rated.toPandas()
+    train, test = frame[frame.split == "train"], frame[frame.split == "test"]
+    judged = test[test.user_id.isin(train.user_id) & test.hotel_idx.isin(train.hotel_idx)]
+    error = judged.hotel_idx.map(train.groupby("hotel_idx").rating.mean()) - judged.rating
+    assert len(rows) == 10 and {row.scored_rows for row in rows.values()} == {len(judged)}
+    assert abs(rows["hotel_mean"].test_rmse - np.sqrt((error ** 2).mean())) < 1e-5 and rows["hotel_mean"]["rank"] is None
+    models = [row for row in rows.values() if row["rank"]]
+    assert [row for row in models if row.selected] == [min(models, key=lambda row: (row.validation_rmse, row["rank"], -row.regularisation))]
