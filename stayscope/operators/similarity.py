@@ -1,17 +1,8 @@
-"""Cosine similarity over postings, and top-k ranking with zero-score fill.
+"""Cosine similarity over postings, exact for given pairs and approximate for nearest neighbours.
 
 Vectors are L2-normalised postings, so the cosine of two vectors is the sum
 of weight products over their shared terms: an equi-join on the term and a
 sum per pair. Pairs with no shared term are absent (similarity 0).
-
-Top-k lists keep the application's rule that zero-similarity items fill a
-short list, smallest ids first. Only the k (k + 1 when an owner must not list
-itself) smallest candidate ids can ever be needed as fill, so each owner gets
-those as zero rows; they are added to the products before the per-pair sum,
-which removes duplicates in the same aggregation. Ranking uses a window whose
-row-number limit is a literal, so Spark keeps only the top rows per owner in
-each task before shuffling (a partial window group limit), which bounds the
-work for an owner that matches every document.
 """
 
 from __future__ import annotations
@@ -24,86 +15,18 @@ from stayscope.session import materialize
 RANK_DIGITS = 6
 
 
-def products(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-             corpus: list[str] | None = None) -> DataFrame:
-    """Weight products of shared terms: (corpus..., left_key, right_key, value)."""
-    keys = list(corpus or [])
-    lhs = left.select(*keys, F.col(left_key).alias("_l"), "term", F.col("weight").alias("_wl"))
-    rhs = right.select(*keys, F.col(right_key).alias("_r"), "term", F.col("weight").alias("_wr"))
-    return (lhs.join(rhs, keys + ["term"])
-            .select(*keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key),
-                    (F.col("_wl") * F.col("_wr")).alias("value")))
-
-
-def cosine(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-           corpus: list[str] | None = None) -> DataFrame:
-    """Similarity of every pair sharing a term: (corpus..., left_key, right_key, similarity)."""
-    keys = list(corpus or [])
-    return (products(left, right, left_key, right_key, keys)
-            .groupBy(*keys, left_key, right_key).agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity")))
-
-
-def smallest_ids(candidates: DataFrame, item: str, k: int, corpus: list[str] | None = None):
-    """The ``k`` smallest candidate ids: a list for one corpus, a table per corpus key."""
-    keys = list(corpus or [])
-    if not keys:
-        return [r[0] for r in candidates.select(item).distinct().orderBy(item).limit(k).collect()]
-    w = Window.partitionBy(*keys).orderBy(item)
-    return (candidates.select(*keys, item).distinct()
-            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n"))
-
-
-def fill_rows(owners: DataFrame, candidates: DataFrame, owner: str, item: str, k: int,
-              corpus: list[str] | None = None, exclude_self: bool = False) -> DataFrame:
-    """Zero-similarity rows pairing each owner with the smallest candidate ids."""
-    keys = list(corpus or [])
-    need = k + 1 if exclude_self else k
-    pool = smallest_ids(candidates, item, need, keys)
-    base = owners.select(*keys, owner)
-    if not keys:
-        if not pool:
-            return base.select(*keys, owner, F.lit(None).cast("long").alias(item),
-                               F.lit(0.0).alias("value")).where(F.lit(False))
-        ids = F.array(*[F.lit(i) for i in pool])
-        rows = base.select(*keys, owner, F.explode(ids).alias(item))
-    else:
-        rows = base.join(pool, keys)
-    if exclude_self:
-        rows = rows.where(F.col(owner) != F.col(item))
-    return rows.select(*keys, owner, item, F.lit(0.0).alias("value"))
+def cosine(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Similarity of every pair sharing a term: (left_key, right_key, similarity)."""
+    lhs = left.select(F.col(left_key).alias("_l"), "term", F.col("weight").alias("_wl"))
+    rhs = right.select(F.col(right_key).alias("_r"), "term", F.col("weight").alias("_wr"))
+    return (lhs.join(rhs, "term").groupBy(F.col("_l").alias(left_key), F.col("_r").alias(right_key))
+            .agg(F.least(F.sum(F.col("_wl") * F.col("_wr")), F.lit(1.0)).alias("similarity")))
 
 
 def rank_key(similarity: Column) -> Column:
     return F.round(similarity, RANK_DIGITS)
 
 
-def top_k(left: DataFrame, right: DataFrame, owners: DataFrame, candidates: DataFrame,
-          owner: str, item: str, k: int, corpus: list[str] | None = None,
-          exclude_self: bool = False, per_owner_k: str | None = None) -> DataFrame:
-    """Ranks 1..k of candidates per owner by rounded similarity, then item id.
-
-    ``left`` holds the owners' postings keyed by ``owner``, ``right`` the
-    candidates' postings keyed by ``item``; ``candidates`` lists every
-    rankable ``item`` (with or without postings) and ``owners`` every owner.
-    ``per_owner_k`` names an ``owners`` column with each owner's own k (at
-    most ``k``); owners with k below 1 get no rows.
-    """
-    keys = list(corpus or [])
-    prods = products(left, right, owner, item, keys)
-    if exclude_self:
-        prods = prods.where(F.col(owner) != F.col(item))
-    fill = fill_rows(owners, candidates, owner, item, k, keys, exclude_self)
-    scores = (prods.unionByName(fill)
-              .groupBy(*keys, owner, item).agg(F.least(F.sum("value"), F.lit(1.0)).alias("similarity")))
-    w = Window.partitionBy(*keys, owner).orderBy(rank_key(F.col("similarity")).desc(), F.col(item))
-    ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    if per_owner_k:
-        limits = owners.select(*keys, owner, per_owner_k)
-        ranked = ranked.join(limits, keys + [owner]).where(F.col("rank") <= F.col(per_owner_k))
-    return ranked
-
-
-
 # ---------------------------------------------------------------------------
 # Approximate nearest neighbours for catalogues too large for all pairs.
 

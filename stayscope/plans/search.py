@@ -19,6 +19,7 @@ from stayscope.functions.scores import EDGE_SPACE
 from stayscope.functions.text import nfc
 from stayscope.operators import blocks, similarity, tfidf, tokens
 from stayscope.operators.cleaning import build_content, lenient_base
+from stayscope.operators.search_blocks import nested_search
 from stayscope.plans.catalogue import BUILD_CONTENT_SQL
 from stayscope.plans.inputs import Inputs
 from stayscope.plans.insight import lookup_hotel
@@ -79,22 +80,11 @@ def query_tokens(queries: DataFrame, method: str, inputs: Inputs) -> DataFrame:
     return seg
 
 
-def _named(ranked: DataFrame, inputs: Inputs, rounded: bool) -> DataFrame:
-    names = inputs.catalogue.select("hotel_id", "hotel_name")
-    sim = similarity.rank_key(F.col("similarity")) if rounded else F.col("similarity")
-    return (ranked.join(names, "hotel_id")
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "hotel_id", "hotel_name",
-                    sim.alias("similarity")))
-
-
 def _search(spark: SparkSession, base: str, method: str) -> DataFrame:
     inputs = Inputs(spark, base)
-    corpus = Corpus(inputs, method)
-    queries = inputs.raw("search_queries")
-    ranked = similarity.top_k(corpus.query_postings(queries), corpus.postings,
-                              queries.select("query_id"), corpus.docs.select("hotel_id"),
-                              "query_id", "hotel_id", DEFAULT_K)
-    return _named(ranked, inputs, rounded=method == COSINE_SIMILARITY)
+    queries = inputs.raw("search_queries").select(
+        "query_id", "query_text", F.lit(method).alias("method"), F.lit(DEFAULT_MIN_REVIEWS).alias("corpus"), F.lit(DEFAULT_K).alias("k"))
+    return rank_queries(inputs, queries).drop("method")
 
 
 def search_log2(spark: SparkSession, base: str) -> DataFrame:
@@ -233,25 +223,18 @@ def normalized_queries(queries: DataFrame) -> DataFrame:
         F.coalesce(F.col("top_k"), F.lit(DEFAULT_K)).alias("k"))
 
 
-def _corpus_plan(queries: DataFrame) -> list[tuple[str, list[int], int]]:
-    """Passes over the distinct (method, threshold) corpora in use, with each pass's largest k.
+def _corpus_plan(queries: DataFrame) -> list[tuple[str, list[int]]]:
+    """Passes over the distinct (method, threshold) corpora in use.
 
     One small row per distinct threshold of the log is collected; thresholds
-    are grouped into passes of at most ``CORPORA_PER_PASS`` so the document
-    replication of one pass stays bounded however many thresholds exist.
+    are grouped into passes of at most ``CORPORA_PER_PASS`` so the
+    weights of a term in all corpora of a pass fit one row.
     """
-    rows = (queries.where(F.col("k") >= 1)
-            .groupBy("method", "corpus").agg(F.max("k").alias("k")).collect())
-    by_method: dict[str, list[tuple[int, int]]] = {}
-    for r in rows:
-        by_method.setdefault(r["method"], []).append((r["corpus"], r["k"]))
-    passes = []
-    for method, items in sorted(by_method.items()):
-        items.sort()
-        for start in range(0, len(items), CORPORA_PER_PASS):
-            chunk = items[start:start + CORPORA_PER_PASS]
-            passes.append((method, [t for t, _ in chunk], max(k for _, k in chunk)))
-    return passes
+    by_method: dict[str, list[int]] = {}
+    for row in queries.where(F.col("k") >= 1).select("method", "corpus").distinct().collect():
+        by_method.setdefault(row["method"], []).append(row["corpus"])
+    return [(method, sorted(found)[start:start + CORPORA_PER_PASS])
+            for method, found in sorted(by_method.items()) for start in range(0, len(found), CORPORA_PER_PASS)]
 
 
 class SearchIndex:
@@ -267,19 +250,19 @@ class SearchIndex:
 
     def __init__(self, inputs: Inputs):
         self.inputs = inputs
-        self._docs: dict[str, DataFrame] = {}
+        self._docs: dict[str, tuple[DataFrame, DataFrame]] = {}
         self._content: DataFrame | None = None
 
     def content(self) -> DataFrame:
         """(hotel_id, content, comments_count) of every imputed hotel, shared by both methods."""
         if self._content is None:
             base_hotels = lenient_base(self.inputs.catalogue)
-            self._content = build_content(base_hotels).join(
-                base_hotels.select("hotel_id", "comments_count"), "hotel_id")
+            self._content = materialize(build_content(base_hotels).join(
+                base_hotels.select("hotel_id", "comments_count"), "hotel_id"), "content")
         return self._content
 
-    def documents(self, method: str) -> DataFrame:
-        """(hotel_id, comments_count, tokens) of every imputed hotel for ``method``."""
+    def documents(self, method: str) -> tuple[DataFrame, DataFrame]:
+        """Every imputed hotel as (doc, size), its size being its stored comments, and their term counts."""
         if method not in self._docs:
             inputs = self.inputs
             content = self.content()
@@ -288,7 +271,8 @@ class SearchIndex:
             else:
                 docs = tokens.tokenize_segmented(content, "content", inputs.lexicon,
                                                  inputs.stopwords)
-            self._docs[method] = materialize(docs.select("hotel_id", "comments_count", "tokens"))
+            docs = materialize(docs.select(F.col("hotel_id").alias("doc"), F.col("comments_count").alias("size"), "tokens"))
+            self._docs[method] = docs.select("doc", "size"), materialize(tfidf.term_counts(docs, "doc"))
         return self._docs[method]
 
 
@@ -299,32 +283,23 @@ def rank_queries(inputs: Inputs, queries: DataFrame, index: SearchIndex | None =
     """Ranked hotels for normalised queries (see ``normalized_queries``).
 
     Each threshold's corpus is the set of imputed hotels above it, with its
-    own document count and document frequencies (corpus key = threshold).
-    Documents come tokenized from ``index`` and are replicated only to the
-    corpora in use.
+    own document count and document frequencies. Terms are counted once for
+    all of them.
     """
     index = index or SearchIndex(inputs)
-    plan = _corpus_plan(queries)
     results = []
-    for method, thresholds, max_k in plan:
+    for method, thresholds in _corpus_plan(queries):
         if method not in SearchIndex.FORMULA:
             raise ValueError(f"unknown search method {method!r}; known are {', '.join(SearchIndex.FORMULA)}")
         formula = SearchIndex.FORMULA[method]
-        member = F.filter(F.array(*[F.lit(t) for t in sorted(thresholds)]),
-                          lambda t: t < F.col("comments_count"))
-        docs = index.documents(method).select("hotel_id", "tokens", F.explode(member).alias("corpus"))
-        postings, vocab = tfidf.tfidf(docs, "hotel_id", formula, corpus=["corpus"])
-        mine = queries.where((F.col("method") == method) & (F.col("k") >= 1)
-                             & F.col("corpus").isin(thresholds))
-        qtok = query_tokens(mine, method, inputs)
-        qpost = tfidf.weigh(tfidf.term_counts(qtok, "query_id", corpus=["corpus"]), vocab, "query_id",
-                            corpus=["corpus"])
-        ranked = similarity.top_k(qpost, postings, mine.select("corpus", "query_id", "k"),
-                                  docs.select("corpus", "hotel_id"), "query_id", "hotel_id", max_k,
-                                  corpus=["corpus"], per_owner_k="k")
+        docs, tf = index.documents(method)
+        mine = queries.where((F.col("method") == method) & (F.col("k") >= 1) & F.col("corpus").isin(thresholds))
+        query_tf = tfidf.term_counts(query_tokens(mine, method, inputs), "query_id").withColumnRenamed("query_id", "query")
+        asked = mine.select(F.col("query_id").alias("query"), F.col("corpus").alias("threshold"), "k")
+        ranked = nested_search(docs, tf, asked, query_tf, thresholds, formula)
         sim = similarity.rank_key(F.col("similarity")) if formula == "smooth" else F.col("similarity")
-        results.append(ranked.select("query_id", F.lit(method).alias("method"), "rank", "hotel_id",
-                                     sim.alias("similarity")))
+        results.append(ranked.select(F.col("query").alias("query_id"), F.lit(method).alias("method"), "rank",
+                                     F.col("doc").alias("hotel_id"), sim.alias("similarity")))
     if not results:
         return inputs.spark.createDataFrame([], ANSWERS)
     out = results[0]

@@ -9,7 +9,7 @@ from stayscope.functions.dates import review_day
 from stayscope.functions.scores import lenient_score, score_class, strict_score
 from stayscope.functions.text import nfc, pseudo_user, segment
 from stayscope.operators import tfidf, tokens
-from stayscope.operators.similarity import cosine, top_k
+from stayscope.operators.similarity import cosine
 from stayscope.plans import catalogue as catalogue_jobs
 from stayscope.plans import search
 from stayscope.plans.inputs import Inputs
@@ -111,18 +111,6 @@ def test_tfidf_hand_values(spark):
     assert all(abs(r.s - 1) < 1e-9 for r in sq)
 
 
-def test_query_fill_with_unknown_words(spark):
-    post, vocab = _postings(spark, "smooth")
-    queries = spark.createDataFrame([(10, "beach pool spa"), (11, "nothing known")], "query_id long, text string")
-    qtf = tfidf.term_counts(queries.withColumn("tokens", F.split("text", " ")), "query_id")
-    qpost = tfidf.weigh(qtf, vocab, "query_id")
-    cands = spark.createDataFrame([(1,), (2,), (3,)], "hotel_id long")
-    ranked = top_k(qpost, post, queries.select("query_id"), cands, "query_id", "hotel_id", 2).collect()
-    got = {(r.query_id, r.rank): (r.hotel_id, round(r.similarity, 6)) for r in ranked}
-    assert got[(10, 1)] == (1, 0.924571) and got[(10, 2)] == (2, 0.375198)
-    assert got[(11, 1)] == (1, 0.0) and got[(11, 2)] == (2, 0.0)
-
-
 # ---------------------------------------------------------------------------
 # Brute-force versions over a real folder.
 
