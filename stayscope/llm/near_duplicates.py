@@ -9,7 +9,8 @@ chance, and what may reach the bound is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -31,6 +32,8 @@ SIMILAR_PERCENT = 75
 STANDARD_ERRORS = 6
 BLOCK_SHINGLES = 400_000
 
+LINKS = pa.schema([("hub", pa.int64()), ("i", pa.int32()), ("a", pa.int64()), ("b", pa.int64())])
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POWERS = np.array([pow(0xD6E8FEB86659FD93, i, 1 << 64) for i in range(1, SHINGLE_WORDS + 2)], np.uint64)
 
@@ -125,24 +128,49 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return int(np.count_nonzero(both[1:] == both[:-1])) >= least
 
 
-def linked_pairs(ids: list[int], sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Confirmed links between members marked ``left`` and ``right``, without those that others imply."""
-    parent = list(range(len(ids)))
+class Members:
+    """Documents of one unit of work, joined as links between them are confirmed."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+        self.ids, self.sets = ids, sets
+        self.sizes = np.array(list(map(len, sets)))
+        self.parent = list(range(len(ids)))
+
+    @cached_property
+    def registers(self) -> np.ndarray:
+        return np.stack([sketch(found) for found in self.sets])
 
-    def root(index: int) -> int:
-        while parent[index] != index:
-            parent[index] = index = parent[parent[index]]
+    def root(self, index: int) -> int:
+        while self.parent[index] != index:
+            self.parent[index] = index = self.parent[self.parent[index]]
         return index
 
-    registers, sizes = np.stack([sketch(found) for found in sets]), np.array(list(map(len, sets)))
-    for one in np.flatnonzero(left):
-        others = np.flatnonzero(right & (np.arange(len(ids)) != one))
-        if len(others):
-            for other in others[may_be_similar(registers[one], registers[others], sizes[one], sizes[others])]:
-                a, b = root(int(one)), root(int(other))
-                if a != b and similar(sets[one], sets[other]):
-                    parent[a] = b
-                    yield ids[one], ids[other]
+    def link(self, one: int, others: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """Confirmed links of one member, without those that earlier ones imply."""
+        for other in others:
+            a, b = self.root(one), self.root(int(other))
+            if a != b and similar(self.sets[one], self.sets[other]):
+                self.parent[a] = b
+                yield self.ids[one], self.ids[other]
+
+    def links_between(self, left: Iterable[int], right: np.ndarray) -> Iterator[tuple[int, int]]:
+        for one in left:
+            others = right[right != one]
+            if len(others):
+                likely = may_be_similar(self.registers[one], self.registers[others], self.sizes[one], self.sizes[others])
+                yield from self.link(one, others[likely])
+
+    def links_within(self, leader: int) -> tuple[list[tuple[int, int]], list[int]]:
+        """Links among all members, and the ids that these do not lead to the leader.
+
+        Near copies of the leader are done after one comparison each; only the others are compared with all.
+        """
+        everyone = np.arange(len(self.ids))
+        found = list(self.link(leader, everyone))
+        for one in everyone:
+            if self.root(one) != self.root(leader):
+                found += self.links_between([one], everyone)
+        return found, [self.ids[one] for one in everyone if self.root(one) != self.root(leader)]
 
 
 def describe(text: Column | str) -> Column:
@@ -167,34 +195,68 @@ def shingle_bytes(text: Column | str) -> Column:
 
 
 def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside each pair of blocks, from rows sorted by (``hub``, ``i``, ``j``)."""
+    """Links inside each unit of work, from rows sorted by (``hub``, ``i``, ``j``).
+
+    A unit is a block with its hub (``i`` = ``j``), or what is left of block i
+    with all of block j. The first kind also reports, with a null ``b``, the
+    documents that are left.
+    """
     def rows() -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*(column.to_pylist() for column in batch.columns))
 
-    for (_, i, j), members in groupby(rows(), key=lambda row: row[:3]):
+    for (hub, i, j), members in groupby(rows(), key=lambda row: row[:3]):
         _, _, _, block, ids, packed = zip(*members)
-        if len(ids) > 1:
-            block = np.array(block)
-            links = list(linked_pairs(list(ids), [np.frombuffer(data, np.uint64) for data in packed], block == i, block == j))
-            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+        unit = Members(list(ids), [np.frombuffer(data, np.uint64) for data in packed])
+        if i == j:
+            links, left = unit.links_within(ids.index(hub))
+        else:
+            of_block = np.array(block)
+            links, left = list(unit.links_between(np.flatnonzero(of_block == i), np.flatnonzero(of_block == j))), []
+        found = [*links, *((doc_id, None) for doc_id in left)]
+        columns = [hub] * len(found), [i] * len(found), [a for a, _ in found], [b for _, b in found]
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, LINKS)], schema=LINKS)
 
 
-def candidate_blocks(described: DataFrame) -> DataFrame:
-    """(``hub``, ``i``, ``j``, ``block``, ``doc_id``): documents to compare, in pairs of blocks of bounded size.
+def hub_members(described: DataFrame) -> DataFrame:
+    """(``hub``, ``doc_id``, ``block``, ``blocks``): documents to compare, in blocks of bounded size.
 
     All documents that share a band have the smallest of them, their hub, in
     common, so each hub's group holds every pair that a band suggests, and a
-    document is in few groups. A large group is dealt into blocks; every pair
-    of blocks is a unit of work of its own.
+    document is in few groups. A large group is dealt into ``blocks`` blocks.
     """
     bands = described.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = materialize(bands.join(hubs, "band").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "band-members")
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    others = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return others.select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id")
+    return members.join(blocks, "hub").select("hub", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "blocks")
+
+
+def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between members of each hub's group that connect all similar ones.
+
+    Every block is first compared with the hub, and with itself where that
+    leaves something. Of different blocks, only what no link leads to the hub
+    must be compared, so a group of near copies takes time in proportion to its size.
+    """
+    def confirm(units: DataFrame) -> DataFrame:
+        # The units grow with the corpus, so the plan must not count on broadcasting them.
+        packed = units.hint("merge").join(texts, "doc_id").select("hub", "i", "j", "block", "doc_id", shingle_bytes("text").alias("packed"))
+        sorted_units = packed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "doc_id")
+        return materialize(sorted_units.mapInArrow(confirm_groups, "hub long, i int, a long, b long"), "links")
+
+    own = members.select("hub", F.col("block").alias("i"), F.col("block").alias("j"), "block", "doc_id")
+    leaders = own.filter("doc_id != hub").select("hub", "i", "j", F.lit(-1).alias("block"), F.col("hub").alias("doc_id")).distinct()
+    home = members.filter("doc_id = hub").select("hub", F.col("block").alias("i"))
+    links = confirm(own.unionByName(leaders.join(home, ["hub", "i"], "left_anti").select(*own.columns)))
+    left = links.filter("b is null").select("hub", F.col("a").alias("doc_id")).distinct()
+    spread = members.filter("blocks > 1").join(left, ["hub", "doc_id"])
+    if not spread.isEmpty():
+        apart = (spread.select("hub", F.col("block").alias("i"), "doc_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+                 .filter("i != j").select("hub", "i", "j", F.col("i").alias("block"), "doc_id"))
+        others = members.select("hub", F.col("block").alias("j"), "block", "doc_id").join(apart.select("hub", "i", "j").distinct(), ["hub", "j"])
+        links = links.unionByName(confirm(apart.unionByName(others.select(*apart.columns))))
+    return links.filter("b is not null").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -211,10 +273,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Equal sets are one case from here on, however many documents hold them.
     filled = described.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    # The candidates grow with the corpus, so the plan must not count on broadcasting them.
-    compared = candidate_blocks(sets).hint("merge").join(texts, "doc_id").select("hub", "i", "j", "block", "doc_id", shingle_bytes("text").alias("packed"))
-    links = (compared.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "doc_id")
-             .mapInArrow(confirm_groups, "a long, b long"))
+    links = confirmed_links(hub_members(sets), texts)
     components = connected_components(links)
     of_set = (sets.select("set_key", F.col("doc_id").alias("node")).join(components, "node", "left")
               .select("set_key", F.coalesce("component", "node").alias("component")))

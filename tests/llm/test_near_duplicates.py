@@ -83,3 +83,17 @@ def test_components_of_paths_stars_and_loops(spark):
     found = {row.node: row.component for row in connected_components(edges).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 3 for i in [3, 7, *range(1000, 1300)]}}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_near_copies_are_compared_with_their_leader_only(monkeypatch):
+    """A made-up group of near copies, each with a few shingles of its own, and two others."""
+    draw = np.random.default_rng(5)
+    common = draw.integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, draw.integers(0, 1 << 63, 15, dtype=np.uint64)])) for _ in range(300)]
+    sets += [draw.integers(0, 1 << 63, 50, dtype=np.uint64), common[:100].copy()]
+    for found in sets[-2:]:
+        found.sort()
+    checks, similar = [], near_duplicates.similar
+    monkeypatch.setattr(near_duplicates, "similar", lambda *given: checks.append(1) or similar(*given))
+    links, left = near_duplicates.Members(list(range(302)), sets).links_within(0)
+    assert len(links) == 299 and left == [300, 301] and len(checks) < 350
