@@ -41,10 +41,21 @@ def gram_hashes(letters: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_grams(text: str) -> Iterator[np.ndarray]:
-    """N-gram hashes of a whole text, piece by piece; no n-gram spans two pieces."""
+    """N-gram hashes of a whole text, worked out piece by piece."""
+    before = np.zeros(0, np.uint64)  # the last letters of the pieces so far
     for start in range(0, len(text), PIECE_CHARS):
-        letters = folded(text[start:start + PIECE_CHARS], str.isalpha)[0].astype(np.uint64)
-        yield from (gram_hashes(letters, size) for size in SIZES)
+        piece = text[start:start + PIECE_CHARS]
+        letters = folded(piece, str.isalpha)[0].astype(np.uint64)
+        if not len(letters):
+            letters = np.zeros(1, np.uint64)
+        # A piece has a gap at either end, which a word that runs on does not have, and two gaps count as one.
+        if start + PIECE_CHARS < len(text) and piece[-1].isalpha():
+            letters = letters[:-1]
+        if len(before) and (piece[0].isalpha() or not before[-1]):
+            letters = letters[1:]
+        for size in SIZES:
+            yield gram_hashes(np.concatenate([before[max(0, len(before) - size + 1):], letters]), size)
+        before = np.concatenate([before, letters])[1 - max(SIZES):]
 
 
 class LanguageFilters:

@@ -45,13 +45,13 @@ def cut_safely(text: str, size: int = PIECE_CHARS) -> list[str]:
 
 
 def balanced_batches(texts: list[str], limit: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
-    """Pieces of all texts with the index of their text, in batches of about ``limit`` characters."""
+    """Pieces of all texts with the index of their text, in batches of about ``limit`` bytes."""
     owners, batch, held = [], [], 0
     for index, text in enumerate(texts):
         for piece in cut_safely(text):
             owners.append(index)
             batch.append(piece)
-            held += len(piece)
+            held += len(piece) if piece.isascii() else len(piece.encode("utf-8", "surrogatepass"))
             if held >= limit:
                 yield owners, batch
                 owners, batch, held = [], [], 0

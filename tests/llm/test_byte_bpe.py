@@ -81,3 +81,9 @@ def test_cut_pieces_join_to_the_text():
     pieces = token_counts.cut_safely(text, 50)
     assert "".join(pieces) == text and len(pieces) > 10
     assert token_counts.cut_safely("x" * 500, 50) == ["x" * 500]
+
+
+def test_batches_are_balanced_by_bytes():
+    batches = list(token_counts.balanced_batches(["漢字" * 10] * 30 + ["ab" * 10] * 30, limit=300))
+    sizes = [sum(len(piece.encode()) for piece in batch) for _, batch in batches]
+    assert all(300 <= size < 360 for size in sizes[:-1]) and sum(sizes) == 30 * 60 + 30 * 20

@@ -76,3 +76,31 @@ def test_held_out_toxicity(spark, data_root):
     toxic, clean = rows.score[rows.toxic == 1].to_numpy(), rows.score[rows.toxic == 0].to_numpy()
     assert (toxic[:, None] > clean[None]).mean() > 0.95
     assert (clean < 0.5).mean() > 0.99
+
+
+def test_no_gram_is_lost_where_a_long_text_is_cut(monkeypatch):
+    text = "..Mañana, por la mañana   --- 123 el niño ÑANDÚ. " * 3 + "x"
+    sizes = range(len(language_id.SIZES))
+    whole = list(language_id.text_grams(text))
+    for piece in (1, 2, 3, 7, 50):
+        monkeypatch.setattr(language_id, "PIECE_CHARS", piece)
+        found = list(language_id.text_grams(text))
+        for size in sizes:
+            assert np.concatenate(found[size::len(sizes)]).tolist() == whole[size].tolist()
+
+
+def test_language_equals_plain_sets():
+    """With filters as good as sets, the counts are those of a plain comparison of n-grams."""
+    known = {lang: " ".join(sentences(lang, 20, 1)) for lang in WORDS}
+
+    def grams(text):
+        plain = "".join(char.lower() if char.isalpha() else " " for char in f" {text} ")
+        plain = " " + " ".join(plain.split()) + " "
+        return [plain[i:i + size] for size in language_id.SIZES for i in range(len(plain) - size + 1)]
+
+    filters = language_id.LanguageFilters({lang: np.unique(np.concatenate([*language_id.text_grams(text)])) for lang, text in known.items()})
+    for lang in WORDS:
+        text = " ".join(sentences(lang, 3, 7))
+        shares = {other: np.mean([gram in set(grams(known[other])) for gram in grams(text)]) for other in WORDS}
+        found, score = filters.identify(text)
+        assert found == max(shares, key=shares.get) and abs(score - max(shares.values())) < 0.01
