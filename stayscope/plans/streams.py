@@ -57,6 +57,7 @@ def merge_monthly_crawls(spark: SparkSession, raw: DataFrame, root: str) -> Revi
     store = ReviewStore(spark, f"{root.rstrip('/')}/target")
     manifest = f"{root.rstrip('/')}/_applied"
     rows = raw.select(*RAW_COLUMNS)
+    store.merge(rows.limit(0))  # without any crawl, the table is there and empty
     done = done_names(spark, manifest)
     utc = F.to_utc_timestamp("crawled_at", F.current_timezone())
     # One row per calendar month present in the crawl log.

@@ -110,3 +110,9 @@ def test_stream_search_answers_equal_batch_search(spark, data_root):
     cols = ["query_id", "method", "rank", "hotel_id", "hotel_name", "similarity"]
     assert same_values(tuple(rows(streams.stream_search_answers(spark, base).toPandas(), cols)),
                  tuple(rows(search.hotel_search(spark, base).toPandas(), cols)))
+
+
+def test_merge_of_no_crawls_gives_an_empty_table(spark, sf01, tmp_path):
+    raw = Inputs(spark, sf01).raw("hotel_comments").limit(0)
+    merged = streams.merge_monthly_crawls(spark, raw, str(tmp_path)).current()
+    assert merged.count() == 0 and "review_id" in merged.columns
