@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -43,6 +44,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], halves: dict[int, tuple[int, int]] | None = None):
         self.ranks = ranks
         self.texts = {rank: text for text, rank in ranks.items()}
+        self.lengths = {rank: len(text) for text, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.halves = halves or {}
         self.known_apart = lru_cache(REMEMBERED_PAIRS)(self.stay_apart)
@@ -93,6 +95,15 @@ class Vocabulary:
         """Decode ids packed as little-endian unsigned 32-bit integers."""
         return self.decode(np.frombuffer(ids, "<u4").tolist())
 
+    @cached_property
+    def endings(self) -> ahocorasick.Automaton:
+        """Yields the tokens that end at each byte of a string, the longest first; bytes are written as characters."""
+        automaton = ahocorasick.Automaton()
+        for text, rank in self.ranks.items():
+            automaton.add_word(text.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton
+
     @cached_property
     def encoder(self) -> TextEncoder:
         return TextEncoder(self)
@@ -112,16 +123,18 @@ class PrefixTable:
         """Grow the string at its end; nothing stored so far changes."""
         start = len(self.data)
         self.data += more
-        data, last = self.data, self.last
-        ranks, longest, stay_apart = self.vocabulary.ranks, self.vocabulary.longest, self.vocabulary.known_apart
-        for end in range(start + 1, len(data) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = ranks.get(data[begin:end])
-                if token is not None and (begin == 0 or stay_apart(last[begin - 1], token)):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
+        last, stay_apart, lengths = self.last, self.vocabulary.known_apart, self.vocabulary.lengths
+        # Tokens that end in the new bytes may begin before them.
+        first = max(0, start - self.vocabulary.longest + 1)
+        for end, token in self.vocabulary.endings.iter(self.data[first:].decode("latin-1")):
+            end += first
+            if end != len(last):  # an old byte, or one whose token is found
+                continue
+            begin = end + 1 - lengths[token]
+            if begin == 0 or stay_apart(last[begin - 1], token):
+                last.append(token)
+        if len(last) < len(self.data):
+            raise ValueError(f"byte {self.data[len(last)]} is not in the vocabulary")
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Replace bytes ``start`` to ``stop``; the prefixes before them are kept."""
