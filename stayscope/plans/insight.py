@@ -113,6 +113,21 @@ def count_by_score(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Monthly series
 
+def fill_months(per_month: DataFrame, series: list[str]) -> DataFrame:
+    """Follow each row by copies for the empty months up to the next row of its ``series``.
+
+    ``filled`` tells the copies from the rows themselves. One window over the
+    months of a series, whose number is bounded by the calendar. Rows without
+    a month pass through.
+    """
+    following = F.lead("month").over(Window.partitionBy(*series).orderBy("month"))
+    gap = F.months_between(F.trunc(following, "month"), F.trunc("month", "month")).cast("int")
+    return (per_month.withColumn("_gap", F.coalesce(gap, F.lit(1)))
+            .withColumn("_after", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
+            .withColumns({"month": F.last_day(F.add_months("month", F.col("_after"))), "filled": F.col("_after") > 0})
+            .drop("_gap", "_after"))
+
+
 def monthly(reviews: DataFrame) -> DataFrame:
     """Per hotel, every month from its first to its last dated review.
 
@@ -122,13 +137,9 @@ def monthly(reviews: DataFrame) -> DataFrame:
     dated = reviews.where(F.col("review_day").isNotNull()).withColumn("month", month_end(F.col("review_day")))
     per_month = dated.groupBy("hotel_id", "month").agg(
         F.count("*").alias("review_count"), F.avg("score_value").alias("avg_score"))
-    span = per_month.groupBy("hotel_id").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    months = span.select("hotel_id", F.explode(F.sequence(
-        F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))).alias("_start"))
-    calendar = months.select("hotel_id", month_end(F.col("_start")).alias("month"))
-    return (calendar.join(per_month, ["hotel_id", "month"], "left")
-            .select("hotel_id", "month",
-                    F.coalesce(F.col("review_count"), F.lit(0)).alias("review_count"), "avg_score"))
+    return fill_months(per_month, ["hotel_id"]).select(
+        "hotel_id", "month", F.when(F.col("filled"), 0).otherwise(F.col("review_count")).alias("review_count"),
+        F.when(~F.col("filled"), F.col("avg_score")).alias("avg_score"))
 
 
 def monthly_avg_score(spark: SparkSession, base: str) -> DataFrame:
@@ -222,13 +233,9 @@ def keyword_trends(spark: SparkSession, base: str) -> DataFrame:
     totals = per_month.groupBy(*keyword).agg(F.sum("count").alias("total"))
     top = top_per_group(totals, keyword[:2], [F.col("total").desc(), F.col("word").asc()], TOP_WORDS)
     dated = per_month.where(F.col("month").isNotNull()).join(top.select(*keyword, "rank"), keyword)
-    # Each count is followed by the empty months up to the next one.
-    following = F.lead("month").over(Window.partitionBy(*keyword).orderBy("month"))
-    gap = F.coalesce(F.months_between(F.trunc(following, "month"), F.trunc("month", "month")).cast("int"), F.lit(1))
-    months = dated.withColumn("gap", gap).select("*", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("after"))
-    return months.select("hotel_id", "polarity", F.col("rank").cast("int").alias("rank"), "word",
-                         F.last_day(F.add_months("month", F.col("after"))).alias("month"),
-                         F.when(F.col("after") == 0, F.col("count")).otherwise(F.lit(0)).cast("long").alias("count"))
+    return fill_months(dated, keyword).select(
+        "hotel_id", "polarity", F.col("rank").cast("int").alias("rank"), "word", "month",
+        F.when(F.col("filled"), 0).otherwise(F.col("count")).cast("long").alias("count"))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
@@ -315,6 +322,33 @@ def hotel_score_drift(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The whole insight page
 
+def review_panels(reviews: DataFrame) -> DataFrame:
+    """Every panel that counts reviews, as (hotel_id, panel, label, value), from one aggregation.
+
+    The breakdowns and the months are grouping sets of a single pass over the
+    reviews, combined in each task before the shuffle.
+    """
+    keys = {**dict(BREAKDOWNS), "score": "score", "month": "month"}
+    narrow = reviews.select("hotel_id", *[column for _, column in BREAKDOWNS], F.col("score_value").alias("score"),
+                            month_end(F.col("review_day")).alias("month"), "score_value")
+    counts = (narrow.groupingSets([["hotel_id", column] for column in keys.values()], "hotel_id", *keys.values())
+              .agg(F.count("*").cast("double").alias("review_count"), F.avg("score_value").alias("avg_score")))
+    # A row has at most the key of its own set; without one it counts reviews that lack the value.
+    panel = F.coalesce(*[F.when(F.col(column).isNotNull(), name) for name, column in keys.items()])
+    rows = fill_months(counts.withColumn("panel", panel).where(F.col("panel").isNotNull()), ["hotel_id", "panel"])
+    label = F.coalesce(*[column for _, column in BREAKDOWNS], F.date_format("month", "yyyy-MM-dd"),
+                       F.format_string("%.1f", F.col("score")))
+    count = F.when(F.col("filled"), 0.0).otherwise(F.col("review_count"))
+    mean = F.when(~F.col("filled"), F.col("avg_score"))
+
+    def value(name: Column, amount: Column) -> Column:
+        return F.struct(name.alias("panel"), amount.alias("value"))
+
+    values = (F.when(F.col("month").isNull(), F.array(value(F.col("panel"), count)))
+              .otherwise(F.array(value(F.lit("monthly_avg"), mean), value(F.lit("monthly_volume"), count))))
+    return rows.select("hotel_id", label.alias("label"), F.inline(values))
+
+
 def insight_rows(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
     """Every insight table of every catalogued hotel as (hotel_id, panel, label, series, value).
 
@@ -327,34 +361,16 @@ def insight_rows(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
         ids = only.select("hotel_id").distinct()
         reviews = reviews.join(ids, "hotel_id", "left_semi")
         vs_all = vs_all.join(ids, "hotel_id", "left_semi")
-    # Every panel reads this narrow table, so current reviews are worked out once.
+    # Counts and keywords read this narrow table, so current reviews are worked out once.
     reviews = materialize(reviews.select("hotel_id", *[column for _, column in BREAKDOWNS], "score_value", "review_day", "body"),
                           "insight-reviews")
-    null_series = F.lit(None).cast("string").alias("series")
-    parts = [vs_all.select(
-        "hotel_id", F.lit("vs_all").alias("panel"), F.col("category").alias("label"), "series",
-        F.col("score").alias("value"))]
-    for panel, column in BREAKDOWNS:
-        parts.append(count_by(reviews, column).select(
-            "hotel_id", F.lit(panel).alias("panel"), F.col("value").alias("label"), null_series,
-            F.col("review_count").cast("double").alias("value")))
-    parts.append(count_by_score_of(reviews).select(
-        "hotel_id", F.lit("score").alias("panel"), F.format_string("%.1f", F.col("score")).alias("label"),
-        null_series, F.col("review_count").cast("double").alias("value")))
-    months = monthly(reviews)
-    label = F.date_format("month", "yyyy-MM-dd").alias("label")
-    parts.append(months.select("hotel_id", F.lit("monthly_avg").alias("panel"), label, null_series,
-                               F.col("avg_score").alias("value")))
-    parts.append(months.select("hotel_id", F.lit("monthly_volume").alias("panel"), label, null_series,
-                               F.col("review_count").cast("double").alias("value")))
-    words = level_keywords_of(inputs, reviews)
-    parts.append(words.select("hotel_id", F.concat(F.lit("keywords_"), F.col("polarity")).alias("panel"),
-                              F.col("word").alias("label"), null_series,
-                              F.col("count").cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    words = level_keywords_of(inputs, reviews).select(
+        "hotel_id", F.concat(F.lit("keywords_"), "polarity").alias("panel"), F.col("word").alias("label"),
+        F.col("count").cast("double").alias("value"))
+    compared = vs_all.select("hotel_id", F.lit("vs_all").alias("panel"), F.col("category").alias("label"),
+                             F.col("score").alias("value"), "series")
+    return (review_panels(reviews).unionByName(words).withColumn("series", F.lit(None).cast("string"))
+            .unionByName(compared).select("hotel_id", "panel", "label", "series", "value"))
 
 
 def hotel_insight(spark: SparkSession, base: str) -> DataFrame:

@@ -18,23 +18,24 @@ LOW_LEVEL = "Hài Lòng"
 USER_LIST_SIZE = 1000
 
 
-def load_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """Publish current reviews and quarantine those of unknown hotels.
+def publish_reviews(inputs: Inputs, root: str) -> DataFrame:
+    """Write current reviews to ``root``/current and those of unknown hotels to ``root``/quarantine.
 
-    Both tables are written to the shared checkpoint folder; the returned
-    DataFrame reads the published current-reviews table back. Rows with a
-    NULL or uncatalogued hotel id stay in the current table (they are real
-    reviews) and are also listed in the quarantine table for follow-up.
+    Returns the published current reviews. Rows with a NULL or uncatalogued
+    hotel id stay among them (they are real reviews) and are also listed in
+    the quarantine table for follow-up.
     """
-    inputs = Inputs(spark, base)
-    current_path = scratch_path(spark, "current_reviews")
-    inputs.reviews.write.mode("overwrite").parquet(current_path)
-    current = spark.read.parquet(current_path)
-    review_source.quarantined(current, inputs.catalogue).write.mode("overwrite").parquet(
-        scratch_path(spark, "quarantined_reviews"))
+    inputs.reviews.write.parquet(f"{root}/current")
+    current = inputs.spark.read.parquet(f"{root}/current")
+    review_source.quarantined(current, inputs.catalogue).write.parquet(f"{root}/quarantine")
     return current
 
 
+def load_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Publish current reviews in a fresh folder below the shared checkpoint folder."""
+    return publish_reviews(Inputs(spark, base), scratch_path(spark, "reviews"))
+
+
 def parse_review_dates(spark: SparkSession, base: str) -> DataFrame:
     return Inputs(spark, base).reviews.select("review_id", "review_day")
 
@@ -92,16 +93,16 @@ def review_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
     All counts come from two aggregations: one over the raw rows (repeats,
     superseded crawls) and one over current reviews; the eight results are
-    unpivoted into rows.
+    unpivoted into rows. Rows equal in review and crawl time are copies, so
+    the first one moves only these two columns.
     """
     inputs = Inputs(spark, base)
     raw = inputs.raw("hotel_comments")
-    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
-    latest = raw.groupBy("review_id").agg(F.max("crawled_at").alias("_latest"))
-    raw_checks = (copies.join(latest, "review_id")
-                  .agg(F.sum(F.col("_n") - 1).alias("repeated_row"),
-                       F.count(F.when(F.col("crawled_at") < F.col("_latest"), 1))
-                       .alias("superseded_crawl")))
+    crawls = raw.where(F.col("review_id").isNotNull()).groupBy("review_id", "crawled_at").agg(F.count("*").alias("_n"))
+    raw_checks = (crawls.groupBy("review_id")
+                  .agg(F.sum(F.col("_n") - 1).alias("_copies"),
+                       F.greatest(F.count("crawled_at") - 1, F.lit(0)).alias("_older"))
+                  .agg(F.sum("_copies").alias("repeated_row"), F.sum("_older").alias("superseded_crawl")))
     known = inputs.catalogue.select("hotel_id", F.lit(True).alias("_known"))
     current = inputs.reviews.join(known, "hotel_id", "left")
     current_checks = current.agg(

@@ -89,3 +89,47 @@ def test_keyword_trends_follow_words_by_month(spark, sf01):
     got = [(r.hotel_id, r.polarity, r["rank"], r.word, r.month.year * 12 + r.month.month - 1, r["count"])
            for r in jobs.keyword_trends(spark, sf01).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def _top_tokens(reviews, group, k=10):
+    """The k most frequent tokens of each group, counted in plain Python."""
+    from collections import Counter, defaultdict
+
+    counts = defaultdict(Counter)
+    for r in reviews:
+        counts[tuple(r[g] for g in group)].update(r.tokens)
+    return {(*key, rank, word, n) for key, words in counts.items()
+            for rank, (word, n) in enumerate(sorted(words.items(), key=lambda item: (-item[1], item[0]))[:k], 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_words_are_counted_per_hotel_and_polarity(spark, request, folder):
+    from stayscope.plans.inputs import Inputs
+    from stayscope.plans.reviews import HIGH_LEVEL, LOW_LEVEL
+
+    base = request.getfixturevalue(folder)
+    inputs = Inputs(spark, base)
+    reviews = [r for r in jobs.review_tokens(inputs, inputs.hotel_reviews).collect() if r.tokens]
+    got = {(r.hotel_id, r["rank"], r.word, r["count"]) for r in jobs.top_words(spark, base).collect()}
+    assert got == _top_tokens(reviews, ["hotel_id"])
+    for polarity, level in (("high", HIGH_LEVEL), ("low", LOW_LEVEL)):
+        got = {(r.hotel_id, r["rank"], r.word, r["count"])
+               for r in jobs.level_keywords(spark, base).collect() if r.polarity == polarity}
+        assert got == _top_tokens([r for r in reviews if r.score_level == level], ["hotel_id"])
+
+
+def test_insight_panels_equal_the_single_breakdowns(spark, odd):
+    table = jobs.hotel_insight(spark, odd).toPandas()
+
+    def panel(name):
+        part = table[table.panel == name]
+        return sorted(zip(part.hotel_id, part.label, part.value.fillna(-1)))
+
+    for name, job in (("nationality", jobs.count_by_nationality), ("group", jobs.count_by_group),
+                      ("room_type", jobs.count_by_room_type), ("score_level", jobs.count_by_score_level)):
+        want = job(spark, odd).toPandas()
+        assert panel(name) == sorted(zip(want.hotel_id, want.value, want.review_count.astype(float)))
+    score = jobs.count_by_score(spark, odd).toPandas()
+    assert panel("score") == sorted(zip(score.hotel_id, score.score.map("{:.1f}".format), score.review_count.astype(float)))
+    means = jobs.monthly_avg_score(spark, odd).toPandas()
+    assert panel("monthly_avg") == pytest.approx(sorted(zip(means.hotel_id, means.month.astype(str), means.avg_score.fillna(-1))))
