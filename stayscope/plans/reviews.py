@@ -10,6 +10,7 @@ from stayscope.plans.inputs import Inputs
 from stayscope.schemas import SCORES
 from stayscope.session import scratch_path
 from stayscope.sources import reviews as review_source
+from stayscope.sources.reviews import RAW_COLUMNS
 
 # Polarity labels of the keyword panels: the top score level is 'high' and the
 # 'satisfied' level is 'low'; other levels are not used.
@@ -121,6 +122,34 @@ def review_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return long(raw_checks).unionByName(long(current_checks))
 
 
+def versions(crawls: DataFrame) -> DataFrame:
+    """Every version of every review, with the time it was valid and the columns that changed.
+
+    A crawl that differs from the review's crawl before in any column starts a
+    version; copies of a crawl never do. All steps share one shuffle by review.
+    """
+    stored = [c for c in RAW_COLUMNS if c not in ("review_id", "crawled_at")]
+    in_order = Window.partitionBy("review_id").orderBy("crawled_at")
+    whole = Window.partitionBy("review_id")
+    before = F.lag(F.struct("crawled_at", *stored)).over(in_order)
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), c) for c in sorted(stored)]))
+    starts = (crawls.select("review_id", "crawled_at", *stored)
+              .withColumns({"_before": before, "_last": F.max("crawled_at").over(whole)})
+              .withColumn("changed", F.when(F.col("_before").isNotNull(), changed).otherwise(F.array().cast("array<string>")))
+              .where(F.col("_before").isNull() | (F.size("changed") > 0)))
+    return starts.select(
+        "review_id", F.row_number().over(in_order).alias("version"), F.col("crawled_at").alias("valid_from"),
+        F.lead("crawled_at").over(in_order).alias("valid_to"),
+        F.coalesce(F.lead("_before.crawled_at").over(in_order), "_last").alias("last_seen_at"), "changed", *stored)
+
+
+def review_history(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the history of all reviews, to see edits and to rebuild reports as of any day."""
+    path = scratch_path(spark, "review_history")
+    versions(Inputs(spark, base).raw("hotel_comments")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per pseudo user: reviews, distinct hotels, mean parsed score, active date range.
 
@@ -200,3 +229,16 @@ REVIEWER_ACTIVITY_SQL = (
 UPSERT_REVIEWS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC) "
     "AS rn FROM hotel_comments) WHERE rn = 1")
+_STORED = [c for c in RAW_COLUMNS if c not in ("review_id", "crawled_at")]
+REVIEW_HISTORY_SQL = (
+    "WITH c AS (SELECT DISTINCT ON (review_id, crawled_at) * FROM hotel_comments), "
+    "d AS (SELECT *, row_number() OVER w AS nth, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in sorted(_STORED))
+    + "], lambda x: x IS NOT NULL) AS diff FROM c WINDOW w AS (PARTITION BY review_id ORDER BY crawled_at)), "
+    "v AS (SELECT *, sum(CASE WHEN nth = 1 OR len(diff) > 0 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY review_id ORDER BY crawled_at) AS version FROM d), "
+    "s AS (SELECT review_id, version, min(crawled_at) AS valid_from, max(crawled_at) AS last_seen_at FROM v GROUP BY ALL) "
+    "SELECT review_id, CAST(version AS INTEGER) AS version, valid_from, lead(valid_from) OVER "
+    "(PARTITION BY review_id ORDER BY version) AS valid_to, last_seen_at, "
+    "CASE WHEN nth = 1 THEN [] ELSE diff END AS changed, " + ", ".join(_STORED)
+    + " FROM s JOIN v USING (review_id, version) WHERE v.crawled_at = s.valid_from")

@@ -21,22 +21,20 @@ from stayscope.sources.tables import table_path
 from stayscope.streaming.reviews import ReviewIngest, table_stream
 from stayscope.streaming.search import SearchAnswers
 from stayscope.streaming.store import ReviewStore, done_names, mark_done
+from stayscope.streaming.volume import MonthlyVolume
 
 
-def _ingest(spark: SparkSession, base: str) -> ReviewIngest:
-    inputs = Inputs(spark, base)
-    ingest = ReviewIngest(spark, scratch_path(spark, "review_ingest"), inputs.catalogue)
+def stream_review_ingest(spark: SparkSession, base: str) -> DataFrame:
+    ingest = ReviewIngest(spark, scratch_path(spark, "review_ingest"), Inputs(spark, base).catalogue)
     stream = table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_files=1)
     ingest.run(stream).awaitTermination()
-    return ingest
-
-
-def stream_review_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).current_reviews()
+    return ingest.current_reviews()
 
 
 def stream_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).monthly_volume()
+    volume = MonthlyVolume(spark, scratch_path(spark, "monthly_volume"), Inputs(spark, base).catalogue)
+    volume.run(table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_files=1)).awaitTermination()
+    return volume.counts()
 
 
 def stream_search_answers(spark: SparkSession, base: str) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Streaming review ingestion and streaming monthly review counts.
+"""Streaming review ingestion.
 
 Scraped reviews arrive as a file stream in micro-batches. Each batch is
 merged into the current-reviews store (see ``store``); a batch that is replayed after a restart merges to the same result, so the checkpointed
 stream plus the idempotent merge give exactly-once results. Rows whose hotel
 is NULL or not catalogued are copied to a quarantine folder keyed by batch.
-
-Monthly counts come from the current rows of the store, of which they read
-four narrow columns: a re-crawl that moves a review to another month or hotel
-moves its count, and late rows are counted like any other.
 """
 
 from __future__ import annotations
@@ -16,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope import schemas
-from stayscope.functions.dates import month_end
 from stayscope.sources.reviews import RAW_COLUMNS, quarantined, with_review_fields
 from stayscope.streaming.store import ReviewStore, is_directory
 
@@ -58,8 +53,3 @@ class ReviewIngest:
 
     def current_reviews(self) -> DataFrame:
         return self.store.current().select(*schemas.CURRENT_REVIEW_COLUMNS)
-
-    def monthly_volume(self) -> DataFrame:
-        """Dated reviews of catalogued hotels per hotel and month."""
-        dated = self.store.current().where(F.col("review_day").isNotNull()).join(self.catalogue_ids, "hotel_id", "left_semi")
-        return dated.groupBy("hotel_id", month_end(F.col("review_day")).alias("month")).agg(F.count("*").alias("review_count"))

@@ -9,10 +9,12 @@ from stayscope import schemas
 from stayscope.plans import reviews as review_jobs
 from stayscope.plans import search, streams
 from stayscope.plans.inputs import Inputs
+from stayscope.plans.insight import monthly
 from stayscope.sources.reviews import RAW_COLUMNS
 from stayscope.streaming.reviews import ReviewIngest, table_stream
 from stayscope.streaming.search import SearchAnswers
 from stayscope.streaming.store import ReviewStore
+from stayscope.streaming.volume import MonthlyVolume
 from tests.conftest import same_values, rows
 
 
@@ -86,10 +88,41 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, odd, tmp_path)
     want = review_jobs.load_reviews(spark, odd)
     cols = schemas.CURRENT_REVIEW_COLUMNS
     assert same_values(tuple(rows(got.toPandas(), cols)), tuple(rows(want.toPandas(), cols)))
-    from stayscope.plans.insight import monthly
-    volume = monthly(inputs.hotel_reviews).where(F.col("review_count") > 0)
+    unknown = want.join(inputs.catalogue, "hotel_id", "left_anti")
+    listed = spark.read.parquet(again.quarantine).select("review_id").distinct()
+    assert {r.review_id for r in unknown.collect()} <= {r.review_id for r in listed.collect()}
+
+
+def test_monthly_volume_restarts_without_counting_twice(spark, odd, tmp_path):
+    landing = str(tmp_path / "landing")
+    total = _landing(spark, odd, landing, 3)
+    inputs = Inputs(spark, odd)
+    for files in (1, 2):
+        volume = MonthlyVolume(spark, str(tmp_path / "volume"), inputs.catalogue)
+        volume.run(table_stream(spark, landing, schemas.HOTEL_COMMENTS, max_files=files)).awaitTermination()
+        _landing(spark, odd, landing, total)
+    want = monthly(inputs.hotel_reviews).where(F.col("review_count") > 0)
     cols = ["hotel_id", "month", "review_count"]
-    assert rows(again.monthly_volume().toPandas(), cols) == rows(volume.select(*cols).toPandas(), cols)
+    assert rows(volume.counts().toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_monthly_volume_follows_moved_reviews(spark, sf01, tmp_path):
+    """Made-up crawls: a later one moves the review, an older one and a copy change nothing."""
+    catalogue = spark.createDataFrame([(1,), (2,)], "hotel_id long")
+    landing = tmp_path / "landing"
+    volume = MonthlyVolume(spark, str(tmp_path / "volume"), catalogue)
+    assert volume.counts().count() == 0
+
+    def crawl(hotel, date, day):
+        return (7, hotel, *_row(7, "text", day)[2:10], date, dt.datetime(2024, 5, day))
+
+    seen = []
+    for batch in ([crawl(1, "1 tháng 1 2024", 10)], [crawl(2, "1 tháng 2 2024", 12)] * 2, [crawl(1, "1 tháng 3 2024", 11)],
+                  [crawl(2, None, 13)], [crawl(None, "1 tháng 3 2024", 14)], [crawl(1, "9 tháng 4 2024", 15)]):
+        _raw(spark, batch).coalesce(1).write.mode("append").parquet(str(landing))
+        volume.run(table_stream(spark, str(landing), schemas.HOTEL_COMMENTS)).awaitTermination()
+        seen.append([(r.hotel_id, r.month.month, r.review_count) for r in volume.counts().collect()])
+    assert seen == [[(1, 1, 1)], [(2, 2, 1)], [(2, 2, 1)], [], [], [(1, 4, 1)]]
 
 
 def test_monthly_upsert_is_resumable(spark, odd, tmp_path):
