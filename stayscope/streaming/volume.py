@@ -41,9 +41,9 @@ def moved(key: tuple, crawls: Iterator[pd.DataFrame], memory: GroupState) -> Ite
         return
     memory.update(latest)
     old = before[1] if before else None
-    changes = [(place, change) for place, change in ((old, -1), (latest[1], 1)) if place is not None]
     if old != latest[1]:
-        yield pd.DataFrame(changes, columns=["place", "change"])
+        changes = {place: change for place, change in ((old, -1), (latest[1], 1)) if place is not None}
+        yield pd.DataFrame({"place": list(changes), "change": list(changes.values())})
 
 
 class MonthlyVolume:

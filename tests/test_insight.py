@@ -1,7 +1,7 @@
 import pytest
 
 from stayscope.plans import insight as jobs
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, same_values
 
 CASES = [
     (jobs.aspect_means, jobs.ASPECT_MEANS_SQL),
@@ -132,4 +132,5 @@ def test_insight_panels_equal_the_single_breakdowns(spark, odd):
     score = jobs.count_by_score(spark, odd).toPandas()
     assert panel("score") == sorted(zip(score.hotel_id, score.score.map("{:.1f}".format), score.review_count.astype(float)))
     means = jobs.monthly_avg_score(spark, odd).toPandas()
-    assert panel("monthly_avg") == pytest.approx(sorted(zip(means.hotel_id, means.month.astype(str), means.avg_score.fillna(-1))))
+    want = sorted(zip(means.hotel_id, means.month.astype(str), means.avg_score.fillna(-1)))
+    assert same_values(tuple(panel("monthly_avg")), tuple(want))
