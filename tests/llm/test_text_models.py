@@ -1,3 +1,4 @@
+import math
 import os
 
 import numpy as np
@@ -58,6 +59,34 @@ def test_learner_keeps_few_weights():
     assert (weights[:5] > 1).all() and np.count_nonzero(weights) < 500
 
 
+def test_learner_equals_plain_loops():
+    """The published update rule for one weight at a time, over readable words and pairs instead of hashes."""
+    draw = np.random.default_rng(3)
+    rows = [(" ".join(draw.choice((WORDS["en"] + " Idiot" * label).split(), 12)), label) for label in draw.integers(0, 2, 300).tolist()]
+    model, sums, squares = toxicity.FollowTheLeader(l1=0.5, l2=0.1, rate=0.3), {}, {}
+
+    def grams(text):
+        words = text.lower().split()
+        return {*words, *zip(words, words[1:]), *zip(words, [None] * len(words), words[2:]), "always"}
+
+    def weight(gram):
+        z, n = sums.get(gram, 0), squares.get(gram, 0)
+        return 0 if abs(z) <= 0.5 else -(z - math.copysign(0.5, z)) / ((1 + math.sqrt(n)) / 0.3 + 0.1)
+
+    for text, label in rows:
+        model.learn(toxicity.text_features(text), label)
+        old = {gram: weight(gram) for gram in grams(text)}
+        error = 1 / (1 + math.exp(-sum(old.values()))) - label
+        for gram, before in old.items():
+            n = squares.get(gram, 0)
+            sums[gram] = sums.get(gram, 0) + error - (math.sqrt(n + error ** 2) - math.sqrt(n)) / 0.3 * before
+            squares[gram] = n + error ** 2
+    weights = model.weights()
+    assert np.count_nonzero(weights) == sum(weight(gram) != 0 for gram in sums) > 10
+    for text, _ in rows[:50]:
+        assert math.isclose(weights[toxicity.text_features(text)].sum() + weights[-1], sum(map(weight, grams(text))), abs_tol=1e-9)
+
+
 def test_toxicity_of_odd_rows(spark):
     clean = [(i, text, 0) for i, text in enumerate(sentences("en", 200, 3))]
     toxic = [(1000 + i, text.replace("with", "zonk", 1) + " zonk", 1) for i, text in enumerate(sentences("en", 100, 4))]
