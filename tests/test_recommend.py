@@ -80,6 +80,38 @@ def test_requests_follow_their_k(spark, sf01):
             assert mine.rating.tolist() == sorted(mine.rating.tolist(), reverse=True)
 
 
+def test_lists_hold_the_best_hotels_under_their_own_names(spark, sf01, monkeypatch):
+    """Both published lists against products of the factors of one fitted model."""
+    inputs = Inputs(spark, sf01)
+    rm = recommend.RatingModel(valid_hotel_reviews(inputs))
+    monkeypatch.setattr(jobs, "rating_model", lambda spark, base: (inputs, rm))
+    names = {row.user_id: row.pseudo_user_id for row in rm.users.collect()}
+    places = {row.hotel_idx: row.hotel_id for row in rm.hotels.collect()}
+    hotels = {places[row.id]: np.array(row.features) for row in rm.model.itemFactors.collect()}
+    scores = {names[row.id]: {hotel: float(np.dot(row.features, vector)) for hotel, vector in hotels.items()}
+              for row in rm.model.userFactors.collect()}
+
+    def is_best(listed, user, k):
+        listed = listed.sort_values("rank")
+        got, want = [scores[user][hotel] for hotel in listed.hotel_id], sorted(scores[user].values(), reverse=True)[:k]
+        return (listed["rank"].tolist() == [*range(1, len(want) + 1)] and np.allclose(got, want, atol=1e-5)
+                and np.allclose(listed.rating, got, atol=0.0501) and listed.hotel_id.is_unique)
+
+    everyone = jobs.recommend_all_users(spark, sf01).toPandas()
+    assert set(everyone.pseudo_user_id) == set(scores)
+    assert all(is_best(listed, user, 5) for user, listed in everyone.groupby("pseudo_user_id"))
+
+    published = jobs.user_recommendations(spark, sf01).toPandas()
+    requests = {row.request_id: row for row in inputs.raw("rec_requests").collect()}
+    answered = {number for number, row in requests.items() if row.user_key in scores and (row.top_k is None or row.top_k > 0)}
+    assert set(published.request_id) == answered and answered
+    for number, listed in published.groupby("request_id"):
+        assert is_best(listed, requests[number].user_key, requests[number].top_k or 5)
+    catalogue = {row.hotel_id: row for row in inputs.raw("hotel_info").collect()}
+    for row in published.itertuples():
+        assert (row.hotel_name, row.hotel_address) == (catalogue[row.hotel_id].hotel_name, catalogue[row.hotel_id].hotel_address)
+
+
 def plain_ranking(users: dict, items: dict, k: int) -> dict:
     """Order all items for each user by score, then id."""
     found = {}
