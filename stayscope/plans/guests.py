@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.scores import EDGE_SPACE
-from stayscope.operators.blocks import pair_frames
+from stayscope.operators.blocks import blocked_pairs, blocked_top_k
 from stayscope.operators.ranking import top_per_group
 from stayscope.operators.similarity import RANK_DIGITS
 from stayscope.operators.text_regression import cross_fitted_scores
@@ -19,28 +19,29 @@ from stayscope.session import materialize
 # The name that the site shows for guests who hide theirs.
 ANONYMOUS = "khách ẩn danh"
 ALSO_REVIEWED = 5
-# A guest's hotels are paired in blocks of about this many.
-HOTEL_BLOCK = 512
+# Hotels are compared in blocks of at most about this many.
+HOTEL_BLOCK = 16384
 
 
-def common_guests(stays: DataFrame) -> DataFrame:
-    """(hotel_id, also_id, common_guests) for hotels that share a guest, both ways round.
+def common_guests(stays: DataFrame, most: int | None = None) -> DataFrame:
+    """(hotel_id, also_id, common_guests, similarity) for hotels that share a guest, both ways round.
 
-    ``stays`` has distinct rows (guest, hotel_id). A guest with very many
-    hotels, such as a common name, is paired block by block in many tasks,
-    and every task adds up its pairs before the shuffle.
+    ``stays`` has distinct rows (guest, hotel_id). ``similarity`` is the number
+    of common guests divided by the square root of the product of both hotels'
+    stays, which is the cosine of their guest lists. With ``most``, only that many
+    most similar hotels of each hotel are returned, and no other pair leaves a task.
     """
-    blocks = stays.groupBy("guest").agg(F.ceil(F.count("*") / HOTEL_BLOCK).cast("int").alias("_n"))
-    placed = stays.join(blocks, "guest").withColumn("_blk", F.pmod(F.xxhash64("hotel_id"), F.col("_n")).cast("int"))
-    left, right = pair_frames(placed, F.col("_n"), ["guest", "hotel_id"])
-    pairs = left.join(right.withColumnRenamed("hotel_id", "also_id"), ["guest", "_lb", "_rb"])
-    # Inside one block each two hotels meet twice.
-    once = pairs.where((F.col("_lb") < F.col("_rb")) | (F.col("hotel_id") < F.col("also_id")))
-    counts = (once.groupBy(F.least("hotel_id", "also_id").alias("a"), F.greatest("hotel_id", "also_id").alias("b"))
-              .agg(F.count("*").alias("common_guests")))
-    ways = F.array(F.struct(F.col("a").alias("hotel_id"), F.col("b").alias("also_id")),
-                   F.struct(F.col("b").alias("hotel_id"), F.col("a").alias("also_id")))
-    return counts.select(F.inline(ways), "common_guests")
+    sizes = materialize(stays.groupBy("hotel_id").agg(F.count("*").alias("_stays")), "hotel-stays")
+    guests = stays.join(sizes, "hotel_id").select("hotel_id", F.col("guest").alias("term"), (1 / F.sqrt("_stays")).alias("weight"))
+    if most is None:
+        near = blocked_pairs(guests, sizes, "hotel_id", "hotel_id", "also_id", HOTEL_BLOCK).where("hotel_id <> also_id")
+    else:
+        near = blocked_top_k(guests, sizes, "hotel_id", "also_id", most, block_size=HOTEL_BLOCK, positive=True)
+    also = sizes.select(F.col("hotel_id").alias("also_id"), F.col("_stays").alias("_also"))
+    scale = F.sqrt(F.col("_stays").cast("double") * F.col("_also"))
+    return (near.join(sizes, "hotel_id").join(also, "also_id")
+            .withColumn("common_guests", F.round(F.col("similarity") * scale).cast("long"))
+            .select("hotel_id", "also_id", "common_guests", (F.col("common_guests") / scale).alias("similarity")))
 
 
 def also_reviewed_hotels(spark: SparkSession, base: str) -> DataFrame:
@@ -48,12 +49,8 @@ def also_reviewed_hotels(spark: SparkSession, base: str) -> DataFrame:
     name = F.lower(F.regexp_replace("reviewer_name", EDGE_SPACE, ""))
     named = Inputs(spark, base).hotel_reviews.where((name != "") & (name != ANONYMOUS))
     stays = materialize(named.select(F.col("pseudo_user_id").alias("guest"), "hotel_id").distinct(), "stays")
-    sizes = stays.groupBy("hotel_id").agg(F.count("*").alias("_stays"))
-    also = sizes.select(F.col("hotel_id").alias("also_id"), F.col("_stays").alias("_also"))
-    scored = (common_guests(stays).join(sizes, "hotel_id").join(also, "also_id")
-              .withColumn("similarity", F.col("common_guests") / F.sqrt(F.col("_stays").cast("double") * F.col("_also"))))
-    ranked = top_per_group(scored, ["hotel_id"], [F.round("similarity", RANK_DIGITS).desc(), F.col("also_id").asc()],
-                           ALSO_REVIEWED)
+    ranked = top_per_group(common_guests(stays, ALSO_REVIEWED), ["hotel_id"],
+                           [F.round("similarity", RANK_DIGITS).desc(), F.col("also_id").asc()], ALSO_REVIEWED)
     return ranked.select("hotel_id", F.col("rank").cast("int").alias("rank"), "also_id", "common_guests", "similarity")
 
 
