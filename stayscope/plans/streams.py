@@ -23,24 +23,27 @@ from stayscope.streaming.search import SearchAnswers
 from stayscope.streaming.store import ReviewStore, done_names, mark_done
 from stayscope.streaming.volume import MonthlyVolume
 
+# Every batch has fixed costs, so many small files are taken together up to this size.
+BATCH_BYTES = 1 << 30
+
 
 def stream_review_ingest(spark: SparkSession, base: str) -> DataFrame:
     ingest = ReviewIngest(spark, scratch_path(spark, "review_ingest"), Inputs(spark, base).catalogue)
-    stream = table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_files=1)
+    stream = table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_bytes=BATCH_BYTES)
     ingest.run(stream).awaitTermination()
     return ingest.current_reviews()
 
 
 def stream_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
     volume = MonthlyVolume(spark, scratch_path(spark, "monthly_volume"), Inputs(spark, base).catalogue)
-    volume.run(table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_files=1)).awaitTermination()
+    volume.run(table_stream(spark, table_path(base, "hotel_comments"), schemas.HOTEL_COMMENTS, max_bytes=BATCH_BYTES)).awaitTermination()
     return volume.counts()
 
 
 def stream_search_answers(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     answers = SearchAnswers(inputs, scratch_path(spark, "search_stream"))
-    stream = table_stream(spark, table_path(base, "search_queries"), schemas.SEARCH_QUERIES, max_files=1)
+    stream = table_stream(spark, table_path(base, "search_queries"), schemas.SEARCH_QUERIES, max_bytes=BATCH_BYTES)
     answers.run(stream).awaitTermination()
     return answers.answers()
 

@@ -16,11 +16,17 @@ from stayscope.sources.reviews import RAW_COLUMNS, quarantined, with_review_fiel
 from stayscope.streaming.store import ReviewStore, is_directory
 
 
-def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over a Parquet table (a folder of files, or one file)."""
+def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None,
+                 max_bytes: int | None = None) -> DataFrame:
+    """A file stream over a Parquet table (a folder of files, or one file).
+
+    A batch has at most ``max_files`` files or about ``max_bytes`` bytes of them.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if not is_directory(spark, path):
         # A single file is streamed through a one-file glob of its own name.
         path = path[:-1] + "[" + path[-1] + "]"
