@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.operators.blocks import numbered_terms, top_k_in_groups, vectors
 from stayscope.operators.similarity import approx_top_k
 from stayscope.plans import insight
 from stayscope.plans.inputs import Inputs
@@ -83,3 +84,18 @@ def test_neighbours_of_a_large_catalogue(spark):
     wanted = {(hotel, other) for hotel in range(hotels) for other in nearest[hotel]}
     recall = len(wanted & set(zip(found.hotel_id, found.similar_id))) / len(wanted)
     assert recall >= 0.9, recall
+
+
+def test_items_that_meet_in_several_groups_are_listed_once(spark):
+    """Vectors go to groups of items, and a pair that shares several groups is one neighbour."""
+    weights = np.random.default_rng(3).uniform(0.1, 1, (12, 4))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    postings = spark.createDataFrame([(i, str(t), float(weights[i, t])) for i in range(12) for t in range(4)], "id long, term string, weight double")
+    groups = {0: range(8), 1: range(4, 12), 2: range(2, 10)}
+    members = spark.createDataFrame([(i, g) for g, ids in groups.items() for i in ids], "id long, place int")
+    rows = vectors(postings, members, "id", numbered_terms(postings))
+    got = {(r.id, r.rank): r.other for r in top_k_in_groups(rows, members, "id", "other", "place", 3).collect()}
+    for i in range(12):
+        near = {j for ids in groups.values() if i in ids for j in ids} - {i}
+        best = sorted(near, key=lambda j: (-round(float(weights[i] @ weights[j]), 6), j))[:3]
+        assert [got[i, rank] for rank in (1, 2, 3)] == best
