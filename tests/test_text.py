@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.dates import review_day
 from stayscope.functions.scores import lenient_score, score_class, strict_score
-from stayscope.functions.text import nfc, pseudo_user, segment
+from stayscope.functions.text import TEXTS_AT_ONCE, lexicon_phrases, nfc, phrase_sizes, pseudo_user, segment
 from stayscope.operators import tfidf, tokens
 from stayscope.operators.similarity import cosine
 from stayscope.plans import catalogue as catalogue_jobs
@@ -307,3 +307,12 @@ def test_search_passes_do_not_change_answers(spark, sf01, monkeypatch):
     a = [tuple(r) for r in one[cols].values.tolist()]
     b = [tuple(r) for r in many[cols].values.tolist()]
     assert same_values(tuple(a), tuple(b))
+
+
+def test_segments_of_more_texts_than_are_held_at_once(spark):
+    """Only syllables that start a phrase are looked up, and tokens stay with their texts across parts of a batch."""
+    phrases = ["sân bay", "sân bay quốc tế", "nhà hàng"]
+    assert phrase_sizes(lexicon_phrases(phrases)) == {"sân": [4, 2], "nhà": [2]}
+    texts = ["Sân bay quốc tế", None, "sân bay lớn", "Nhà hàng sân"] * TEXTS_AT_ONCE
+    got = one_column(spark, texts, lambda c: segment(c, phrases))
+    assert got == [["Sân_bay_quốc_tế"], None, ["sân_bay", "lớn"], ["Nhà_hàng", "sân"]] * TEXTS_AT_ONCE
