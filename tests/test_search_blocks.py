@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from stayscope.operators import search_blocks
@@ -53,3 +55,22 @@ def test_search_equals_plain_version(spark, monkeypatch, formula, chunk):
     expected = plain_search(docs, queries, formula)
     assert {query: [doc for doc, _ in found] for query, found in lists.items()} == {query: [doc for doc, _ in found] for query, found in expected.items()}
     assert lists == expected
+
+
+def test_ranking_in_strips_and_term_chunks_equals_full_product(monkeypatch):
+    monkeypatch.setattr(search_blocks, "STRIP", 3)
+    monkeypatch.setattr(search_blocks, "TERM_CHUNK", 4)
+    rng = np.random.default_rng(2)
+    words = [f"w{n:02}" for n in range(10)]
+    tf, asked, idf = rng.integers(0, 3, (7, 10)), rng.integers(0, 2, (8, 10)), rng.uniform(1, 2, 10)
+    tf[:, 0] = 1
+    docs = pd.DataFrame([(float(d), 1, words[t], float(tf[d, t]), None) for d, t in zip(*tf.nonzero())], columns=["doc", "level", "term", "tf", "idfs"])
+    terms = pd.DataFrame({"doc": np.nan, "level": np.nan, "term": words, "tf": np.nan, "idfs": [np.array([x]) for x in idf]})
+    queries = pd.DataFrame([(q, 0, 1 + q % 3, words[t], 0.1) for q, t in zip(*asked.nonzero())], columns=["query", "corpus", "k", "term", "weight"])
+    found = search_blocks.rank_block(queries, pd.concat([docs, terms], ignore_index=True))
+    similarity = 0.1 * asked @ tf.T / np.linalg.norm(tf * idf, axis=1)
+    for query in queries["query"].unique():
+        best = sorted(range(7), key=lambda d: (-round(similarity[query, d], 6), d))[:1 + query % 3]
+        mine = found[found["query"] == query]
+        assert mine["doc"].tolist() == best
+        assert np.allclose(mine["similarity"], similarity[query, best])
