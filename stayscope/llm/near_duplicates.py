@@ -197,9 +197,9 @@ def shingle_bytes(text: Column | str) -> Column:
 def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside each unit of work, from rows sorted by (``hub``, ``i``, ``j``).
 
-    A unit is a block with its hub (``i`` = ``j``), or what is left of block i
-    with all of block j. The first kind also reports, with a null ``b``, the
-    documents that are left.
+    A unit is a block with its hub (``i`` = ``j``), or part i, below zero, of
+    what is left of other blocks with all of block j. The first kind also
+    reports, with a null ``b``, the documents that are left.
     """
     def rows() -> Iterator[tuple]:
         for batch in batches:
@@ -219,7 +219,7 @@ def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def hub_members(described: DataFrame) -> DataFrame:
-    """(``hub``, ``doc_id``, ``block``, ``blocks``): documents to compare, in blocks of bounded size.
+    """(``hub``, ``doc_id``, ``n_shingles``, ``block``, ``blocks``): documents to compare, in blocks of bounded size.
 
     All documents that share a band have the smallest of them, their hub, in
     common, so each hub's group holds every pair that a band suggests, and a
@@ -229,7 +229,7 @@ def hub_members(described: DataFrame) -> DataFrame:
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = materialize(bands.join(hubs, "band").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "band-members")
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    return members.join(blocks, "hub").select("hub", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "blocks")
+    return members.join(blocks, "hub").select("hub", "doc_id", "n_shingles", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "blocks")
 
 
 def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -237,8 +237,12 @@ def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     Every block is first compared with the hub, and with itself where that
     leaves something. Of different blocks, only what no link leads to the hub
-    must be compared, so a group of near copies takes time in proportion to its size.
+    must be compared. That is gathered from all blocks of a group before it meets
+    each of them, so a group of near copies takes time and space in proportion to its size.
     """
+    # Most documents resemble no other, so their texts are sorted out once, before any comparison.
+    texts = materialize(texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "compared-texts")
+
     def confirm(units: DataFrame) -> DataFrame:
         # The units grow with the corpus, so the plan must not count on broadcasting them.
         packed = units.hint("merge").join(texts, "doc_id").select("hub", "i", "j", "block", "doc_id", shingle_bytes("text").alias("packed"))
@@ -252,8 +256,10 @@ def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     left = links.filter("b is null").select("hub", F.col("a").alias("doc_id")).distinct()
     spread = members.filter("blocks > 1").join(left, ["hub", "doc_id"])
     if not spread.isEmpty():
-        apart = (spread.select("hub", F.col("block").alias("i"), "doc_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
-                 .filter("i != j").select("hub", "i", "j", F.col("i").alias("block"), "doc_id"))
+        parts = spread.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        part = -1 - F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+        apart = (spread.join(parts, "hub").select("hub", part.alias("i"), "block", "doc_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+                 .filter("block != j").select("hub", "i", "j", F.col("i").alias("block"), "doc_id"))
         others = members.select("hub", F.col("block").alias("j"), "block", "doc_id").join(apart.select("hub", "i", "j").distinct(), ["hub", "j"])
         links = links.unionByName(confirm(apart.unionByName(others.select(*apart.columns))))
     return links.filter("b is not null").select("a", "b")

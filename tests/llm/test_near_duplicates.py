@@ -97,3 +97,29 @@ def test_near_copies_are_compared_with_their_leader_only(monkeypatch):
     monkeypatch.setattr(near_duplicates, "similar", lambda *given: checks.append(1) or similar(*given))
     links, left = near_duplicates.Members(list(range(302)), sets).links_within(0)
     assert len(links) == 299 and left == [300, 301] and len(checks) < 350
+
+
+def test_what_is_left_meets_each_block_once(spark, monkeypatch):
+    """Made-up near copies in many blocks, with a few documents that resemble the copies but not their hub."""
+    draw = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(base))]
+    for doc_id in range(1, 81):
+        copy = list(base)
+        # Changes lie close together, more of them in every eighth text.
+        at, n = (0, 30) if doc_id % 8 == 0 else (draw.randrange(15), 20)
+        copy[at:at + n] = [f"x{doc_id % 8}-{i}" if doc_id % 8 == 0 else f"y{i + at}" for i in range(n)]
+        rows.append((doc_id, " ".join(copy)))
+    rows += [(1000 + i, " ".join(f"z{i}-{j}" for j in range(100))) for i in range(50)]
+    stored, materialize = {}, near_duplicates.materialize
+
+    def watched(df, name="table"):
+        table = materialize(df, name)
+        stored.setdefault(name, []).append(table)
+        return table
+
+    monkeypatch.setattr(near_duplicates, "materialize", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == exact_groups(rows)
+    assert stored["compared-texts"][0].where("doc_id >= 1000").isEmpty()
