@@ -74,3 +74,20 @@ def test_ranking_in_strips_and_term_chunks_equals_full_product(monkeypatch):
         mine = found[found["query"] == query]
         assert mine["doc"].tolist() == best
         assert np.allclose(mine["similarity"], similarity[query, best])
+
+
+def test_queries_ranked_in_parts_equal_all_at_once(monkeypatch):
+    """A large block of queries meets its documents part by part; some queries have no known word."""
+    rng = np.random.default_rng(6)
+    words, levels = np.arange(12), rng.integers(1, 4, 30)
+    tf = rng.integers(0, 3, (30, 12))
+    docs = pd.DataFrame([(d, levels[d], t, tf[d, t], None) for d, t in zip(*tf.nonzero())], columns=["doc", "level", "term", "tf", "idfs"])
+    terms = pd.DataFrame({"doc": np.nan, "level": np.nan, "term": words, "tf": np.nan, "idfs": [rng.uniform(1, 2, 3) for _ in words]})
+    queries = pd.DataFrame([(q, q % 4, 1 + q % 5, t, 0.2) for q in range(40) for t in rng.choice(15, 4, replace=False)],
+                           columns=["query", "corpus", "k", "term", "weight"])
+    block = pd.concat([docs, terms], ignore_index=True)
+    whole = search_blocks.rank_block(queries, block)
+    for name, value in {"QUERIES_AT_ONCE": 7, "STRIP": 3, "TERM_CHUNK": 5}.items():
+        monkeypatch.setattr(search_blocks, name, value)
+    pd.testing.assert_frame_equal(search_blocks.rank_block(queries, block).reset_index(drop=True), whole.reset_index(drop=True))
+    assert set(whole["query"]) == {q for q in range(40) if q % 4 < 3}
